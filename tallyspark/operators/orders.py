@@ -127,7 +127,11 @@ def conform_orders(
     join into a broadcast only when its measured size allows it, and splits a
     hot upload's lines across tasks otherwise.
     """
-    plan = batch_plan(uploads, rows, shops, alias_shop, profiles)
+    return conform_lines(rows, batch_plan(uploads, rows, shops, alias_shop, profiles), skus, aliases)
+
+
+def conform_lines(rows: DataFrame, plan: DataFrame, skus=TRACKED_SKUS, aliases=SKU_ALIASES) -> DataFrame:
+    """Detail lines of the uploads named in a batch plan (see ``batch_plan``)."""
     lines = rows.select("upload_id", "row_no", "cells").join(plan, "upload_id")
     # Role cells are computed once; SKU and day are derived from those columns.
     cells = lines.select(

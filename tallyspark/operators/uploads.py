@@ -235,7 +235,16 @@ def batch_plan(
 ) -> DataFrame:
     """One row per usable batch, from its smallest usable upload: shop rules,
     measured time and the bound role positions."""
-    plan = gated_uploads(uploads, rows, profiles).where("chosen")
+    return plan_batches(gated_uploads(uploads, rows, profiles).where("chosen"), shops, alias_shop, profiles)
+
+
+def plan_batches(
+    chosen: DataFrame,
+    shops: DataFrame,
+    alias_shop: str = DEFAULT_ALIAS_SHOP,
+    profiles: OrderProfiles = DEFAULT_PROFILES,
+) -> DataFrame:
+    """Attach shop rules to chosen upload profiles (one per batch)."""
     directory = shops.select(
         F.col("platform").alias("dir_platform"),
         F.col("shop_name").alias("dir_shop_name"),
@@ -243,9 +252,9 @@ def batch_plan(
     )
     # The shop directory is a fixed dimension (one row per shop, it does not
     # grow with the order data), so it is broadcast; unknown shops are kept.
-    with_shop = plan.join(
+    with_shop = chosen.join(
         F.broadcast(directory),
-        (plan.platform == directory.dir_platform) & (plan.shop_name == directory.dir_shop_name),
+        (chosen.platform == directory.dir_platform) & (chosen.shop_name == directory.dir_shop_name),
         "left",
     )
     return with_shop.select(

@@ -22,9 +22,20 @@ from .operators import reports as R
 from .operators import sync as S
 from .operators import uploads as U
 from .operators import videos as V
+from .plans import export as X
+from .plans import materials_job as MJ
+from .plans import orders_job as OJ
+from .plans import sync_job as SJ
+from .plans import videos_job as VJ
+from .session import warehouse_for
 from .sources.tables import Inputs
 
 
+def job_warehouse(spark: SparkSession, source: str, job: str) -> str:
+    """Where a job keeps the tables it writes for one input folder."""
+    return f"{warehouse_for(spark, source)}/{job}"
+
+
 class OrderData:
     """The order pipeline's lazy stages over one input folder."""
 
@@ -366,3 +377,63 @@ def sync_outbox(spark: SparkSession, source: str) -> DataFrame:
 def sync_summary(spark: SparkSession, source: str) -> DataFrame:
     t = Inputs(spark, source)
     return S.sync_summary(t.sync_requests, t.delivery_receipts)
+
+
+# --- jobs that store tables --------------------------------------------------
+
+
+def ingest_order_uploads(spark: SparkSession, source: str) -> DataFrame:
+    """Validate, conform and store every upload; returns the stored snapshots."""
+    t = Inputs(spark, source)
+    return OJ.ingest_order_uploads(
+        spark, t.order_uploads, t.order_export_rows, t.shop_directory, job_warehouse(spark, source, "orders")
+    )
+
+
+def rollback_order_batches(spark: SparkSession, source: str) -> DataFrame:
+    """Store every upload in a scratch warehouse, then roll back the newest batch."""
+    t = Inputs(spark, source)
+    warehouse = job_warehouse(spark, source, "orders-rollback")
+    OJ.process_uploads(spark, t.order_uploads, t.order_export_rows, t.shop_directory, warehouse)
+    newest = OJ.stored_snapshots(spark, warehouse).agg(F.max(F.struct("stat_date", "batch_id")).alias("k")).first()["k"]
+    return OJ.rollback_order_batches(spark, warehouse, [newest["batch_id"] if newest else "<none>"])
+
+
+def export_refund_report(spark: SparkSession, source: str) -> DataFrame:
+    """Write the flagged global report as CSV folders per platform and shop; return the rows written."""
+    path = job_warehouse(spark, source, "exports") + "/refund_report"
+    return X.export_refund_report(spark, OrderData(spark, source).global_report, path)
+
+
+def ingest_material_reports(spark: SparkSession, source: str) -> DataFrame:
+    return MJ.ingest_material_reports(
+        spark, Inputs(spark, source).ad_material_rows, job_warehouse(spark, source, "materials")
+    )
+
+
+def rollback_material_batch(spark: SparkSession, source: str) -> DataFrame:
+    """Store every report in a scratch warehouse, then roll back the newest batch."""
+    rows = Inputs(spark, source).ad_material_rows
+    warehouse = job_warehouse(spark, source, "materials-rollback")
+    stored = MJ.ingest_material_reports(spark, rows, warehouse)
+    pair = M.resolve_batch_pair(stored)
+    return MJ.rollback_material_batch(spark, warehouse, pair[0] if pair else "<none>")
+
+
+def ingest_video_payloads(spark: SparkSession, source: str) -> DataFrame:
+    return VJ.ingest_video_payloads(spark, Inputs(spark, source).video_payloads, job_warehouse(spark, source, "videos"))
+
+
+def deliver_outbox(spark: SparkSession, source: str) -> DataFrame:
+    """Deliver every outbox video with a sender that records success without contacting anything."""
+    v = VideoData(spark, source)
+    outbox = SJ.outbox_with_links(v.inputs.sync_requests, v.inputs.delivery_receipts, v.library)
+    return SJ.deliver_outbox(outbox, SJ.accept_all)
+
+
+def sync_videos(spark: SparkSession, source: str) -> DataFrame:
+    """The delivery job, with the recorded receipts standing for the sender's answers."""
+    v = VideoData(spark, source)
+    return SJ.sync_videos(
+        spark, v.inputs.sync_requests, v.inputs.delivery_receipts, v.library, job_warehouse(spark, source, "sync")
+    )

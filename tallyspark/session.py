@@ -60,3 +60,29 @@ def warehouse_for(spark: SparkSession, source: str) -> str:
     base = spark.conf.get(WAREHOUSE_CONF, None) or f"{shared_dir(spark)}/warehouse"
     tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{base.rstrip('/')}/{tag}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Jobs that run Python inside tasks (``mapInPandas``) need the package on
+    every executor; it is zipped once per session into the shared folder and
+    added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    if spark.conf.get("spark.tallyspark.shipped", "false") == "true":
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = f"{shared_dir(spark)}/tallyspark-{hashlib.sha1(root.encode()).hexdigest()[:8]}.zip"
+    if target.startswith("file:"):
+        target = target[len("file:"):]
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("tallyspark", os.path.relpath(full, root)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set("spark.tallyspark.shipped", "true")
