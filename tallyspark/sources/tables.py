@@ -14,13 +14,38 @@ SYNC_REQUESTS = "sync_requests"
 DELIVERY_RECEIPTS = "delivery_receipts"
 
 
+# Declared schemas of the raw tables, so reading one needs no footer scan to
+# infer it and a drifted file fails loudly instead of changing types.
+SCHEMAS = {
+    SHOP_DIRECTORY: "shop_id bigint, platform string, platform_name string, shop_name string, opened_on date",
+    ORDER_UPLOADS: (
+        "upload_id bigint, batch_id string, platform string, shop_name string, measured_at timestamp_ntz, "
+        "received_at timestamp_ntz, file_name string, file_format string, header array<string>"
+    ),
+    ORDER_EXPORT_ROWS: "upload_id bigint, row_no int, cells array<string>",
+    AD_MATERIAL_ROWS: (
+        "batch_id string, upload_time timestamp_ntz, original_filename string, row_no int, material_id string, "
+        "material_name string, material_eval string, material_duration string, material_create_time string, "
+        "material_source string, tags string, total_cost string, basic_cost string, additional_cost string, "
+        "additional_roi string, total_roi string"
+    ),
+    VIDEO_PAYLOADS: "arrival_seq bigint, received_at timestamp_ntz, body string",
+    SYNC_REQUESTS: "request_id bigint, requested_at timestamp_ntz, video_keys array<string>",
+    DELIVERY_RECEIPTS: (
+        "receipt_id bigint, request_id bigint, ukey string, attempted_at timestamp_ntz, ok boolean, error string"
+    ),
+}
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One input table; Parquet keeps filters and column pruning at the scan."""
-    return spark.read.parquet(table_path(root, name))
+    schema = SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(table_path(root, name))
 
 
 class Inputs:
@@ -30,8 +55,12 @@ class Inputs:
         self.spark = spark
         self.root = root
 
+        self._tables: dict[str, DataFrame] = {}
+
     def _read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.root, name)
+        return self._tables[name]
 
     @property
     def order_uploads(self) -> DataFrame:
