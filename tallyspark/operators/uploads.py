@@ -14,6 +14,23 @@ from ..config import COMMON_ROLE_NAMES, DEFAULT_ALIAS_SHOP, DEFAULT_PROFILES, RO
 from ..functions.text import clean_headers, strip_ws
 
 
+# Per-upload frames (audit, time position, role positions, shop rules) hold one
+# small row per upload. They are broadcast into the joins with export lines
+# only when the manifest has at most this many uploads; beyond it the joins
+# shuffle by upload id, and adaptive execution splits a huge upload's lines.
+MAX_BROADCAST_UPLOADS_CONF = "spark.tallyspark.maxBroadcastUploads"
+DEFAULT_MAX_BROADCAST_UPLOADS = 200_000
+
+
+def per_upload_side(per_upload: DataFrame, uploads: DataFrame) -> DataFrame:
+    """``per_upload`` marked for broadcast when the manifest's row count allows it."""
+    spark = uploads.sparkSession
+    limit = int(spark.conf.get(MAX_BROADCAST_UPLOADS_CONF, str(DEFAULT_MAX_BROADCAST_UPLOADS)))
+    if uploads.limit(limit + 1).count() <= limit:
+        return F.broadcast(per_upload)
+    return per_upload
+
+
 def _lookup(mapping: dict, key: Column, value_type: str = "string") -> Column:
     """A literal dict as a map column, looked up without failing on a miss."""
     if not mapping:
@@ -100,9 +117,9 @@ def upload_profile(uploads: DataFrame, profiles: OrderProfiles = DEFAULT_PROFILE
     return v.select("*", *roles)
 
 
-def _time_counts(profile: DataFrame, rows: DataFrame) -> DataFrame:
+def _time_counts(profile: DataFrame, rows: DataFrame, uploads: DataFrame) -> DataFrame:
     """Lines and non-blank time cells per accepted upload that has lines."""
-    accepted = profile.where("accepted").select("upload_id", "time_pos")
+    accepted = per_upload_side(profile.where("accepted").select("upload_id", "time_pos"), uploads)
     time_cell = strip_ws(F.translate(F.get(F.col("cells"), F.col("time_pos") - 1), "\t\r\n", ""))
     return (
         rows.select("upload_id", "cells")
@@ -121,7 +138,7 @@ def gated_uploads(
     """The upload profile with rows, non_blank and time_ok (null unless accepted),
     usable, and chosen: whether it is its batch's first usable upload."""
     profile = upload_profile(uploads, profiles)
-    gated = profile.join(_time_counts(profile, rows), "upload_id", "left")
+    gated = profile.join(_time_counts(profile, rows, uploads), "upload_id", "left")
     rows_c = F.when(F.col("accepted"), F.coalesce("_rows", F.lit(0))).cast("bigint")
     non_blank = F.when(F.col("accepted"), F.coalesce("_non_blank", F.lit(0))).cast("bigint")
     gated = gated.withColumn("rows", rows_c).withColumn("non_blank", non_blank)
@@ -145,7 +162,7 @@ def check_time_column(
     map-side-combined aggregate, so a huge upload costs one partial row per task.
     """
     profile = upload_profile(uploads, profiles)
-    counted = profile.where("accepted").join(_time_counts(profile, rows), "upload_id", "left")
+    counted = profile.where("accepted").join(_time_counts(profile, rows, uploads), "upload_id", "left")
     return counted.select(
         "upload_id",
         F.coalesce("_rows", F.lit(0)).cast("bigint").alias("rows"),
@@ -235,7 +252,8 @@ def batch_plan(
 ) -> DataFrame:
     """One row per usable batch, from its smallest usable upload: shop rules,
     measured time and the bound role positions."""
-    return plan_batches(gated_uploads(uploads, rows, profiles).where("chosen"), shops, alias_shop, profiles)
+    plan = plan_batches(gated_uploads(uploads, rows, profiles).where("chosen"), shops, alias_shop, profiles)
+    return per_upload_side(plan, uploads)
 
 
 def plan_batches(

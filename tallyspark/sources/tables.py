@@ -37,6 +37,24 @@ SCHEMAS = {
 }
 
 
+# Tables with one row per exported line or pushed record: the per-row work.
+LINE_TABLES = {ORDER_EXPORT_ROWS, AD_MATERIAL_ROWS, VIDEO_PAYLOADS}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give per-row work at least one partition per core.
+
+    A large input already scans as many partitions (one or more per file
+    block), and is returned as it is; a small file with one or two row groups
+    would otherwise put all per-row work in one or two tasks, so it is
+    round-robin repartitioned to the default parallelism.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -59,7 +77,8 @@ class Inputs:
 
     def _read(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = read_table(self.spark, self.root, name)
+            df = read_table(self.spark, self.root, name)
+            self._tables[name] = spread(df) if name in LINE_TABLES else df
         return self._tables[name]
 
     @property
