@@ -279,11 +279,12 @@ def abnormal_orders(
         raise ValueError("scope must be 'batch' or 'all'")
     failing = latest.where(_failing(latest, limit))
     if day is not None:
-        failing = failing.where(F.col("order_date") == F.lit(day).cast("date"))
+        day = day if isinstance(day, Column) else F.lit(day).cast("date")
+        failing = failing.where(F.col("order_date") == day)
     keys = DAY_KEYS + (["batch_id"] if scope == "batch" else [])
     lines = classified_lines.where(F.col("is_pre_refund") & ~F.col("order_id").isin("", "-"))
     if day is not None:
-        lines = lines.where(F.col("order_date") == F.lit(day).cast("date"))
+        lines = lines.where(F.col("order_date") == day)
     picked = lines.join(failing.select(*keys).distinct(), keys, "left_semi")
     return picked.select(*DAY_KEYS, "batch_id", "row_no", "order_id")
 
@@ -300,7 +301,8 @@ def daily_scorecard(
     one entry per line); passing rows list none. The lists are bounded by one
     shop's pre-ship refunds on one day and SKU.
     """
-    day_rows = latest.where(F.col("order_date") == F.lit(day).cast("date"))
+    day = day if isinstance(day, Column) else F.lit(day).cast("date")
+    day_rows = latest.where(F.col("order_date") == day)
     scored = day_rows.select(
         *DAY_KEYS,
         "batch_id",
@@ -313,7 +315,7 @@ def daily_scorecard(
         .alias("pending"),
     ).withColumn("verdict", F.when(F.col("pre_pct") <= limit, PASS_LABEL).otherwise(FAIL_LABEL))
     ids = (
-        abnormal_orders(latest.where(F.col("order_date") == F.lit(day).cast("date")), classified_lines, day=day, limit=limit)
+        abnormal_orders(day_rows, classified_lines, day=day, limit=limit)
         .groupBy(*DAY_KEYS, "batch_id")
         .agg(F.sort_array(F.collect_list("order_id")).alias("ids"))
     )

@@ -22,13 +22,22 @@ MAX_BROADCAST_UPLOADS_CONF = "spark.tallyspark.maxBroadcastUploads"
 DEFAULT_MAX_BROADCAST_UPLOADS = 200_000
 
 
-def per_upload_side(per_upload: DataFrame, uploads: DataFrame) -> DataFrame:
-    """``per_upload`` marked for broadcast when the manifest's row count allows it."""
+_BOUNDED: dict = {}
+
+
+def manifest_is_bounded(uploads: DataFrame) -> bool:
+    """Whether the manifest has at most the broadcast limit of uploads (one bounded count per manifest)."""
     spark = uploads.sparkSession
     limit = int(spark.conf.get(MAX_BROADCAST_UPLOADS_CONF, str(DEFAULT_MAX_BROADCAST_UPLOADS)))
-    if uploads.limit(limit + 1).count() <= limit:
-        return F.broadcast(per_upload)
-    return per_upload
+    key = (uploads.semanticHash(), limit)
+    if key not in _BOUNDED:
+        _BOUNDED[key] = uploads.limit(limit + 1).count() <= limit
+    return _BOUNDED[key]
+
+
+def per_upload_side(per_upload: DataFrame, uploads: DataFrame) -> DataFrame:
+    """``per_upload`` marked for broadcast when the manifest's row count allows it."""
+    return F.broadcast(per_upload) if manifest_is_bounded(uploads) else per_upload
 
 
 def _lookup(mapping: dict, key: Column, value_type: str = "string") -> Column:

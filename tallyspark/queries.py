@@ -91,8 +91,8 @@ class OrderData:
         return None if row is None else row["batch_id"]
 
     def newest_order_day(self):
-        """The latest order day with a snapshot."""
-        return self.snapshots.agg(F.max("order_date").alias("d")).first()["d"]
+        """The latest order day with a snapshot, as a scalar subquery of the same plan."""
+        return self.snapshots.select(F.max("order_date")).scalar()
 
 
 # --- order uploads -----------------------------------------------------------
