@@ -34,9 +34,33 @@ DETAIL = "raw_orders"
 SNAPSHOTS = "daily_snapshots"
 
 
-def _merged_audit(spark: SparkSession, gated: DataFrame, warehouse: str) -> DataFrame:
-    """Audit of every upload of the touched batches: stored verdicts plus arriving ones."""
-    arriving = gated.select(
+# The audit and quarantine tables are manifest-sized; they are stored in a
+# fixed number of hash buckets of batch_id rather than one folder per batch.
+AUDIT_BUCKETS = 16
+
+
+def _bucket(col: str = "batch_id"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(AUDIT_BUCKETS)).cast("int")
+
+
+def _audit_table(spark: SparkSession, warehouse: str) -> DataFrame:
+    return read_table(spark, table_path(warehouse, AUDIT), schemas.struct(spark, schemas.UPLOAD_AUDIT))
+
+
+def _merged_audit(spark: SparkSession, gated: DataFrame, uploads: DataFrame, warehouse: str) -> DataFrame:
+    """The full contents of every audit bucket the arriving uploads touch.
+
+    Verdicts of the touched batches are recomputed from the stored verdicts
+    plus the arriving ones, so a batch's accepted upload is always its
+    smallest usable upload; other batches of those buckets are carried over.
+    """
+    form = uploads.select(
+        "upload_id",
+        "file_name",
+        F.col("platform").alias("form_platform"),
+        F.col("shop_name").alias("form_shop_name"),
+    )
+    arriving = gated.join(form, "upload_id").select(
         "upload_id",
         "batch_id",
         F.when(~F.col("accepted"), F.col("reason"))
@@ -46,10 +70,14 @@ def _merged_audit(spark: SparkSession, gated: DataFrame, warehouse: str) -> Data
         "missing",
         "rows",
         "non_blank",
+        "file_name",
+        "form_platform",
+        "form_shop_name",
     )
-    stored = (
-        read_table(spark, table_path(warehouse, AUDIT), schemas.struct(spark, schemas.UPLOAD_AUDIT))
-        .join(arriving.select("batch_id").distinct(), "batch_id", "left_semi")
+    stored = _audit_table(spark, warehouse)
+    touched = arriving.select("batch_id").distinct()
+    same_batches = (
+        stored.join(touched, "batch_id", "left_semi")
         .join(arriving.select("upload_id"), "upload_id", "left_anti")
         .select(
             "upload_id",
@@ -60,17 +88,26 @@ def _merged_audit(spark: SparkSession, gated: DataFrame, warehouse: str) -> Data
             "missing",
             "rows",
             "non_blank",
+            "file_name",
+            "form_platform",
+            "form_shop_name",
         )
     )
-    both = arriving.unionByName(stored)
+    both = arriving.unionByName(same_batches)
     usable = F.col("failure").isNull()
+    # A batch has a handful of uploads (a file and its replays): a small window.
     first = F.min(F.when(usable, F.col("upload_id"))).over(Window.partitionBy("batch_id"))
     status = (
         F.when(~usable, F.col("failure"))
         .when(F.col("upload_id") == first, F.lit("accepted"))
         .otherwise(F.lit("replay"))
     )
-    return both.select("upload_id", status.alias("status"), "missing", "rows", "non_blank", "batch_id")
+    columns = ["upload_id", "batch_id", "status", "missing", "rows", "non_blank", "file_name", "form_platform",
+               "form_shop_name", "batch_bucket"]
+    recomputed = both.select(*columns[:2], status.alias("status"), *columns[3:-1], _bucket().alias("batch_bucket"))
+    buckets = recomputed.select("batch_bucket").distinct()
+    carried = stored.join(buckets, "batch_bucket", "left_semi").join(touched, "batch_id", "left_anti")
+    return recomputed.unionByName(carried.select(*columns))
 
 
 def process_uploads(
@@ -86,14 +123,12 @@ def process_uploads(
     # Per-upload verdicts are manifest-sized; materializing them once keeps the
     # line scan behind the time gate from running again for every use.
     gated = U.gated_uploads(uploads, rows).checkpoint()
-    # The audit is manifest-sized; cutting its lineage here keeps the later
-    # writes from re-reading the export lines or the table being rewritten.
-    audit = _merged_audit(spark, gated, warehouse).checkpoint()
-    write_partitions(audit, table_path(warehouse, AUDIT))
-    rejected = audit.where(~F.col("status").isin("accepted", "replay"))
+    # Cutting the audit's lineage keeps the bucket rewrite from reading the
+    # files it replaces.
+    audit = _merged_audit(spark, gated, uploads, warehouse).checkpoint()
+    write_partitions(audit, table_path(warehouse, AUDIT), key="batch_bucket")
     write_partitions(
-        rejected.join(uploads.select("upload_id", "file_name", "platform", "shop_name"), "upload_id"),
-        table_path(warehouse, QUARANTINE),
+        audit.where(~F.col("status").isin("accepted", "replay")), table_path(warehouse, QUARANTINE), key="batch_bucket"
     )
 
     chosen_now = audit.where(F.col("status") == "accepted").select("upload_id").join(
@@ -105,7 +140,9 @@ def process_uploads(
     written = batches.count()
     if written == 0:
         return 0
-    detail = O.conform_lines(rows, U.per_upload_side(plan, uploads)).select(*[c for c in O.DETAIL_COLUMNS if c != "batch_id"], "batch_id")
+    detail = O.conform_lines(rows, U.per_upload_side(plan, uploads)).select(
+        *[c for c in O.DETAIL_COLUMNS if c != "batch_id"], "batch_id"
+    )
     write_partitions(detail, table_path(warehouse, DETAIL))
 
     stored_detail = read_table(spark, table_path(warehouse, DETAIL), schemas.struct(spark, schemas.RAW_ORDERS)).join(
@@ -132,9 +169,14 @@ def stored_detail(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def stored_audit(spark: SparkSession, warehouse: str) -> DataFrame:
-    return read_table(spark, table_path(warehouse, AUDIT), schemas.struct(spark, schemas.UPLOAD_AUDIT)).select(
-        "upload_id", "batch_id", "status", "missing", "rows", "non_blank"
-    )
+    return _audit_table(spark, warehouse).select("upload_id", "batch_id", "status", "missing", "rows", "non_blank")
+
+
+def stored_quarantine(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Rejected uploads with their reason and the form values they came with."""
+    table = read_table(spark, table_path(warehouse, QUARANTINE), schemas.struct(spark, schemas.UPLOAD_AUDIT))
+    return table.select("upload_id", "batch_id", F.col("status").alias("reason"), "missing", "file_name",
+                        "form_platform", "form_shop_name")
 
 
 def ingest_order_uploads(

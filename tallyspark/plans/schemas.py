@@ -16,7 +16,8 @@ DAILY_SNAPSHOTS = (
     "uncompleted bigint, pre_refund_rate double, post_refund_rate double, refund_rate double, batch_id string"
 )
 UPLOAD_AUDIT = (
-    "upload_id bigint, status string, missing array<string>, rows bigint, non_blank bigint, batch_id string"
+    "upload_id bigint, batch_id string, status string, missing array<string>, rows bigint, non_blank bigint, "
+    "file_name string, form_platform string, form_shop_name string, batch_bucket int"
 )
 MATERIAL_REPORTS = (
     "row_no int, upload_time timestamp_ntz, original_filename string, material_id string, material_name string, "

@@ -24,11 +24,13 @@ def table_path(warehouse: str, name: str) -> str:
 def write_partitions(df: DataFrame, path: str, key: str = "batch_id") -> None:
     """Replace the partitions of ``key`` present in ``df``; leave the others.
 
-    No shuffle precedes the write: every task writes its own files, so one
-    huge batch is written by many tasks instead of one.
+    A rebalance by the key precedes the write, so each partition folder gets
+    a few well-sized files instead of one per task; adaptive execution splits
+    a huge batch over several tasks and merges small ones.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", key)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(key)
         .parquet(path)

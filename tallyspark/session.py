@@ -8,6 +8,9 @@ import tempfile
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Bumped whenever the stored tables change layout, so new jobs never meet
+# tables written in an older layout under the default warehouse.
+WAREHOUSE_LAYOUT = "layout-2"
 WAREHOUSE_CONF = "spark.tallyspark.warehouse"
 
 
@@ -59,7 +62,7 @@ def warehouse_for(spark: SparkSession, source: str) -> str:
     """
     base = spark.conf.get(WAREHOUSE_CONF, None) or f"{shared_dir(spark)}/warehouse"
     tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{base.rstrip('/')}/{tag}"
+    return f"{base.rstrip('/')}/{WAREHOUSE_LAYOUT}/{tag}"
 
 
 def ship_package(spark: SparkSession) -> None:
