@@ -179,7 +179,8 @@ def converge_weeks(spark: SparkSession, source: str) -> DataFrame:
 
 
 def global_refund_report(spark: SparkSession, source: str) -> DataFrame:
-    return OrderData(spark, source).global_report
+    """The report rows in reading order: shop, SKU, then period."""
+    return OrderData(spark, source).global_report.orderBy(*R.SECTION_KEYS, "period_start")
 
 
 def fold_half_month(spark: SparkSession, source: str) -> DataFrame:
@@ -191,7 +192,7 @@ def snapshot_movement(spark: SparkSession, source: str) -> DataFrame:
 
 
 def order_batch_list(spark: SparkSession, source: str) -> DataFrame:
-    return R.order_batch_list(OrderData(spark, source).snapshots)
+    return R.order_batch_list(OrderData(spark, source).snapshots).orderBy("rank")
 
 
 def rollback_preview(spark: SparkSession, source: str) -> DataFrame:
@@ -202,9 +203,9 @@ def rollback_preview(spark: SparkSession, source: str) -> DataFrame:
 
 
 def daily_scorecard(spark: SparkSession, source: str) -> DataFrame:
-    """Scorecard of the latest order day that has snapshots."""
+    """Scorecard of the latest order day that has snapshots, by platform, shop and SKU."""
     data = OrderData(spark, source)
-    return R.daily_scorecard(data.latest, data.classified, data.newest_order_day())
+    return R.daily_scorecard(data.latest, data.classified, data.newest_order_day()).orderBy(*R.SECTION_KEYS)
 
 
 def abnormal_orders(spark: SparkSession, source: str) -> DataFrame:
@@ -217,7 +218,7 @@ def refund_alerts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def report_history(spark: SparkSession, source: str) -> DataFrame:
-    return OrderData(spark, source).history
+    return OrderData(spark, source).history.orderBy(*R.SECTION_KEYS, "period_start", "snapshot_seq")
 
 
 def flagged_refund_report(spark: SparkSession, source: str) -> DataFrame:
@@ -244,7 +245,7 @@ def conform_materials(spark: SparkSession, source: str) -> DataFrame:
 
 
 def material_batch_list(spark: SparkSession, source: str) -> DataFrame:
-    return M.material_batch_list(Inputs(spark, source).ad_material_rows)
+    return M.material_batch_list(Inputs(spark, source).ad_material_rows).orderBy("rank")
 
 
 def resolve_batches(spark: SparkSession, source: str) -> DataFrame:
@@ -284,11 +285,11 @@ def material_trends(spark: SparkSession, source: str) -> DataFrame:
 
 
 def rank_materials(spark: SparkSession, source: str) -> DataFrame:
-    return M.rank_materials(_diff_previous(spark, source))
+    return M.rank_materials(_diff_previous(spark, source)).orderBy("rank")
 
 
 def material_diff_report(spark: SparkSession, source: str) -> DataFrame:
-    return M.material_diff_report(spark, _materials(spark, source))
+    return M.material_diff_report(spark, _materials(spark, source)).orderBy("rank")
 
 
 def creative_lifecycle(spark: SparkSession, source: str) -> DataFrame:
@@ -351,7 +352,7 @@ def videos_with_tags(spark: SparkSession, source: str) -> DataFrame:
 
 
 def recent_videos(spark: SparkSession, source: str) -> DataFrame:
-    return V.recent_videos(VideoData(spark, source).library)
+    return V.recent_videos(VideoData(spark, source).library).orderBy("rank")
 
 
 def apply_receipts(spark: SparkSession, source: str) -> DataFrame:
@@ -366,7 +367,7 @@ def label_videos(spark: SparkSession, source: str) -> DataFrame:
 
 def video_catalogue(spark: SparkSession, source: str) -> DataFrame:
     v = VideoData(spark, source)
-    return V.video_catalogue(v.library, v.tags, v.inputs.delivery_receipts)
+    return V.video_catalogue(v.library, v.tags, v.inputs.delivery_receipts).orderBy("rank")
 
 
 def sync_outbox(spark: SparkSession, source: str) -> DataFrame:
