@@ -246,16 +246,16 @@ def daily_metrics(reportable: DataFrame, refunding=REFUNDING, no_claim=NO_CLAIM)
 def latest_order_state(detail: DataFrame) -> DataFrame:
     """Keep each order's lines only from the newest batch that lists it.
 
-    The newest batch per (platform, shop, order) is found by an aggregate
-    (partial, so a hot order id does not pile up in one task) and joined back;
-    lines with a blank order id are all kept.
+    The newest batch per (platform, shop, order id) is a window maximum over
+    that order's lines, which are bounded by the uploads that list the order;
+    one pass, no second read of the detail. Lines with a blank order id are
+    all kept.
     """
+    order = Window.partitionBy("platform", "shop_name", "order_id")
     keyed = detail.where(~blank(F.col("order_id")))
-    newest = keyed.groupBy("platform", "shop_name", "order_id").agg(
-        F.max(F.struct("update_at", "batch_id")).alias("newest")
-    )
-    kept = keyed.join(newest, ["platform", "shop_name", "order_id"]).where(
-        (F.col("newest.update_at") == F.col("update_at")) & (F.col("newest.batch_id") == F.col("batch_id"))
+    newest = F.max(F.struct("update_at", "batch_id")).over(order)
+    kept = keyed.withColumn("_newest", newest).where(
+        (F.col("_newest.update_at") == F.col("update_at")) & (F.col("_newest.batch_id") == F.col("batch_id"))
     )
     return kept.select(*DETAIL_COLUMNS).unionByName(
         detail.where(blank(F.col("order_id"))).select(*DETAIL_COLUMNS)
