@@ -49,10 +49,13 @@ def spread(df: DataFrame) -> DataFrame:
     would otherwise put all per-row work in one or two tasks, so it is
     round-robin repartitioned to the default parallelism.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct RDD access plan the scan as they see fit.
         return df
-    return df.repartition(cores)
+    return df if partitions >= cores else df.repartition(cores)
 
 
 def table_path(root: str, name: str) -> str:
