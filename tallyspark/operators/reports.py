@@ -250,7 +250,13 @@ def order_batch_list(snapshots: DataFrame) -> DataFrame:
 
 
 def rollback_preview(snapshots: DataFrame, batch_ids) -> DataFrame:
-    """Latest snapshots as they would be without the chosen batches."""
+    """Latest snapshots as they would be without the chosen batches.
+
+    ``batch_ids`` is a non-empty list of ids, or a column expression naming one
+    batch (such as a scalar subquery for the newest batch).
+    """
+    if isinstance(batch_ids, Column):
+        return latest_snapshots(snapshots.where(F.col("batch_id") != batch_ids))
     ids = list(batch_ids or [])
     if not ids:
         raise ValueError("batch_ids must name at least one batch")

@@ -85,10 +85,9 @@ class OrderData:
     def history(self) -> DataFrame:
         return R.report_history(self.global_report, R.snapshot_report(self.snapshots))
 
-    def newest_batch(self) -> str | None:
-        """The most recently measured batch that produced snapshots."""
-        row = self.snapshots.agg(F.max(F.struct("stat_date", "batch_id")).alias("k")).first()["k"]
-        return None if row is None else row["batch_id"]
+    def newest_batch(self):
+        """The most recently measured batch that produced snapshots, as a scalar subquery."""
+        return self.snapshots.select(F.max(F.struct("stat_date", "batch_id")).getField("batch_id")).scalar()
 
     def newest_order_day(self):
         """The latest order day with a snapshot, as a scalar subquery of the same plan."""
@@ -198,8 +197,7 @@ def order_batch_list(spark: SparkSession, source: str) -> DataFrame:
 def rollback_preview(spark: SparkSession, source: str) -> DataFrame:
     """Latest snapshots as they would be without the newest batch."""
     data = OrderData(spark, source)
-    newest = data.newest_batch()
-    return R.rollback_preview(data.snapshots, [newest] if newest else ["<none>"])
+    return R.rollback_preview(data.snapshots, data.newest_batch())
 
 
 def daily_scorecard(spark: SparkSession, source: str) -> DataFrame:
