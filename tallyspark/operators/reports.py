@@ -106,6 +106,17 @@ def snapshot_report(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def latest_report_rows(snapshot_rows: DataFrame) -> DataFrame:
+    """The newest row per shop, SKU and day of snapshots already in report form.
+
+    Equal to ``snapshot_report(latest_snapshots(...))``; taking it from the
+    report form lets a job that also needs every snapshot (the history) share
+    one computation of the snapshots.
+    """
+    w = Window.partitionBy(*DAY_KEYS).orderBy(F.col("update_time").desc(), F.col("batch_id").desc())
+    return snapshot_rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
 def _week_start(day: Column) -> Column:
     return F.date_trunc("week", day).cast("date")
 

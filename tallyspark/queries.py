@@ -73,9 +73,14 @@ class OrderData:
     def latest(self) -> DataFrame:
         return R.latest_snapshots(self.snapshots)
 
+    @cached_property
+    def snapshot_rows(self) -> DataFrame:
+        """Every snapshot in report form."""
+        return R.snapshot_report(self.snapshots)
+
     @cached_property
     def report_rows(self) -> DataFrame:
-        return R.snapshot_report(self.latest)
+        return R.latest_report_rows(self.snapshot_rows)
 
     @cached_property
     def global_report(self) -> DataFrame:
@@ -83,7 +88,7 @@ class OrderData:
 
     @cached_property
     def history(self) -> DataFrame:
-        return R.report_history(self.global_report, R.snapshot_report(self.snapshots))
+        return R.report_history(self.global_report, self.snapshot_rows)
 
     def newest_batch(self):
         """The most recently measured batch that produced snapshots, as a scalar subquery."""
