@@ -35,3 +35,28 @@ def test_dedupe_videos_keeps_first_arrival(spark, data_root, folder):
     expected = sorted(zip(first["ukey"], first["arrival_seq"], first["play_count"]))
     got = sorted((r.ukey, r.first_arrival_seq, r.play_count) for r in q.dedupe_videos(spark, source).collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sync_outbox(spark, data_root, folder):
+    source = str(data_root / folder)
+    library = {r.ukey for r in q.dedupe_videos(spark, source).select("ukey").collect()}
+    requests = spark.read.parquet(f"{source}/sync_requests.parquet").toPandas()
+    receipts = spark.read.parquet(f"{source}/delivery_receipts.parquet").toPandas()
+    when = {r.request_id: (r.requested_at, r.request_id) for r in requests.itertuples()}
+    first_ok = {}
+    for r in receipts[receipts["ok"]].itertuples():
+        if r.request_id in when:
+            first_ok[r.ukey] = min(first_ok.get(r.ukey, when[r.request_id]), when[r.request_id])
+    expected = set()
+    for r in requests.itertuples():
+        for key in set(k for k in r.video_keys if k is not None):
+            if key not in library:
+                status = "unknown"
+            elif key in first_ok and first_ok[key] < when[r.request_id]:
+                status = "already_synced"
+            else:
+                status = "send"
+            expected.add((r.request_id, key, status))
+    got = {(r.request_id, r.ukey, r.status) for r in q.sync_outbox(spark, source).collect()}
+    assert got == expected
