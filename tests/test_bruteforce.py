@@ -60,3 +60,23 @@ def test_sync_outbox(spark, data_root, folder):
             expected.add((r.request_id, key, status))
     got = {(r.request_id, r.ukey, r.status) for r in q.sync_outbox(spark, source).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_video_tags_match_python_regex(spark, data_root, folder):
+    import re
+
+    source = str(data_root / folder)
+    keyed = q.VideoData(spark, source).keyed.select("arrival_seq", "items").collect()
+    expected = set()
+    for r in keyed:
+        items = r["items"]
+        for pos, tag in enumerate(re.findall(r"#([^\W]+)", items[0] or ""), start=1):
+            expected.add((r.arrival_seq, "TOPIC", pos, tag))
+        lines = [line.strip() for line in (items[2] or "").strip().split("\n") if line.strip()]
+        if not (lines and all(re.fullmatch(r"[0-9]+", line) for line in lines)):
+            parts = [p for p in re.split(r"[、\s]+", (items[2] or "").strip()) if p]
+            for pos, tag in enumerate(parts, start=1):
+                expected.add((r.arrival_seq, "BIZ", pos, tag))
+    got = {(r.arrival_seq, r.attr_type, r.pos, r.attr_value) for r in q.video_tags(spark, source).collect()}
+    assert got == expected
