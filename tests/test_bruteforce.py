@@ -80,3 +80,36 @@ def test_video_tags_match_python_regex(spark, data_root, folder):
                 expected.add((r.arrival_seq, "BIZ", pos, tag))
     got = {(r.arrival_seq, r.attr_type, r.pos, r.attr_value) for r in q.video_tags(spark, source).collect()}
     assert got == expected
+
+
+def _plays(text) -> int:
+    from decimal import Decimal, InvalidOperation
+
+    s = str(text or "").strip().replace(",", "")
+    if "亿" in s:
+        return 0
+    scale = 1
+    if "万" in s:
+        s, scale = s.split("万", 1)[0].strip(), 10000
+    try:
+        return int(Decimal(s) * scale) if s and s.lstrip("+-").replace(".", "", 1).isdigit() else 0
+    except InvalidOperation:
+        return 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_video_keys_and_plays_match_python(spark, data_root, folder):
+    import hashlib
+    import re
+
+    source = str(data_root / folder)
+    keyed = q.VideoData(spark, source).keyed.select("arrival_seq", "items").collect()
+    expected = {}
+    for r in keyed:
+        items = r["items"]
+        text = items[3] if items[3] not in (None, "") else "".join("None" if i is None else i for i in items)
+        found = re.search(r"v\.clip\.example/(\w+)/", text)
+        ukey = found.group(1) if found else hashlib.md5(text.encode("utf-8")).hexdigest()
+        expected[r.arrival_seq] = (ukey, _plays(items[1]))
+    got = {r.arrival_seq: (r.ukey, r.play_count) for r in q.conform_videos(spark, source).collect()}
+    assert got == expected
