@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -65,27 +67,23 @@ def warehouse_for(spark: SparkSession, source: str) -> str:
     return f"{base.rstrip('/')}/{WAREHOUSE_LAYOUT}/{tag}"
 
 
+_shipped: set[str] = set()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers.
 
-    Jobs that run Python inside tasks (``mapInPandas``) need the package on
-    every executor; it is zipped once per session into the shared folder and
-    added with ``addPyFile``.
+    Jobs that run Python inside tasks need the package on every executor. It is
+    zipped once per application on the driver, and Spark's own file server hands
+    the archive to each executor, so no folder has to be shared for it.
     """
-    import os
-    import zipfile
-
-    if spark.conf.get("spark.tallyspark.shipped", "false") == "true":
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
         return
-    root = os.path.dirname(os.path.abspath(__file__))
-    target = f"{shared_dir(spark)}/tallyspark-{hashlib.sha1(root.encode()).hexdigest()[:8]}.zip"
-    if target.startswith("file:"):
-        target = target[len("file:"):]
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(root):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.join("tallyspark", os.path.relpath(full, root)))
-    spark.sparkContext.addPyFile(target)
-    spark.conf.set("spark.tallyspark.shipped", "true")
+    root = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="tallyspark-package-")) / "tallyspark.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for file in sorted(root.rglob("*.py")):
+            zf.write(file, Path("tallyspark") / file.relative_to(root))
+    spark.sparkContext.addPyFile(str(archive))
+    _shipped.add(app)
