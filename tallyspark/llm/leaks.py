@@ -23,8 +23,11 @@ from tallyspark.session import ship_package
 
 # Items with fewer words say nothing about where a text comes from.
 LEAST_WORDS = 8
-# With one word in ten changed, a sampled place agrees in about 4 of 5 cases: 4 places in 41 %, 12 repetitions miss 1 in 500.
-PLACES, REPETITIONS = 4, 12
+# With one word in ten changed, a sampled place agrees in about 4 of 5 cases: 4 places in 41 %, 12 samples miss 1 in 500.
+# Each of the WALKS copies is sampled SAMPLES times.
+PLACES, WALKS, SAMPLES = 4, 3, 4
+# The first two places are among the first steps of the walk, and are looked at for every window.
+EARLY = 5
 # Items looked for in one pass over the documents; a longer list takes more passes.
 ITEMS_PER_PASS = 20_000
 REMEMBERED = 600_000
@@ -49,82 +52,109 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
 
 
-def sampled_places(repetition: int, words: int) -> np.ndarray:
-    """Places of the copy that a repetition compares for items of a size class (``words`` is its smallest size).
+def early_places(walk: int) -> np.ndarray:
+    """The two early places of each sample of a walk, in order."""
+    pairs = np.column_stack(np.triu_indices(EARLY, 1))
+    return np.random.default_rng(walk).permutation(pairs)[:SAMPLES]
 
-    The first two are early and alike for all classes, so one walk over the
-    text serves them all; the others are spread over the rest of the item.
-    """
-    rng = np.random.default_rng([repetition, words])
-    early = np.random.default_rng(repetition).choice(5, 2, replace=False)
-    late = 5 + np.arange(PLACES - 2) * (words * 3 // 2 - 5) // (PLACES - 2) + rng.integers(0, max(1, (words * 3 // 2 - 5) // (PLACES - 2)), PLACES - 2)
-    return np.concatenate([np.sort(early), late])
+
+def late_places(walk: int, sample: int, words: int) -> np.ndarray:
+    """The other places of a sample, spread over items of a size class (``words`` is its smallest size)."""
+    span = max(1, (words * 3 // 2 - EARLY) // (PLACES - 2))
+    return EARLY + np.arange(PLACES - 2) * span + np.random.default_rng([walk, sample, words]).integers(0, span, PLACES - 2)
 
 
-def _walk(x: np.ndarray, at: np.ndarray, step: int, to: int, repetition: int) -> np.ndarray:
+def _walk(x: np.ndarray, at: np.ndarray, step: int, to: int, walk: int) -> np.ndarray:
     """Positions after the walk goes from ``step`` to ``to``."""
     for j in range(step, to):
-        odd = np.uint64(xxhash.xxh3_64_intdigest(f"{repetition} {j}".encode()) | 1)
+        odd = np.uint64(xxhash.xxh3_64_intdigest(f"{walk} {j}".encode()) | 1)
         at = at + ((x[at] * odd) >> np.uint64(63)).astype(at.dtype)
     return at
 
 
 def _mix(key: np.ndarray, word: np.ndarray) -> np.ndarray:
-    key = (key ^ word) * np.uint64(0x9E3779B97F4A7C15)
-    return key ^ (key >> np.uint64(29))
+    return key * np.uint64(0x9E3779B97F4A7C15) + word * np.uint64(0xC2B2AE3D27D4EB4F)
+
+
+def _late_keys(x: np.ndarray, at: np.ndarray, key: np.ndarray, places: np.ndarray, walk: int, known: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of whole samples, from the early part of the key and the position at the last early step.
+
+    After each place only keys that some item has, as ``known`` tells, are followed on.
+    Returns which rows are left, and their keys.
+    """
+    left, step = np.arange(len(at)), EARLY - 1
+    for n, place in enumerate(places):
+        at, step = _walk(x, at, step, int(place), walk), int(place)
+        key = _mix(key, x[at])
+        if known:
+            kept = np.flatnonzero(known[n][np.searchsorted(known[n], key).clip(max=len(known[n]) - 1)] == key)
+            left, at, key = left[kept], at[kept], key[kept]
+    return left, key
+
+
+def _early_steps(x: np.ndarray, at: np.ndarray, walk: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The words copied at the first steps, and the position at the last of them."""
+    words = [x[at]]
+    for j in range(EARLY - 1):
+        at = _walk(x, at, j, j + 1, walk)
+        words.append(x[at])
+    return words, at
 
 
 class Items:
     """Benchmark items with the keys of their sampled copies."""
 
-    def __init__(self, ids: list, texts: list[str]):
+    def __init__(self, ids: list, texts: list[str], tolerance: float = 0.2):
         hashed = [(i, word_hashes(t)) for i, t in zip(ids, texts, strict=True)]
-        kept = [(i, w) for i, w in hashed if len(w) >= LEAST_WORDS]
+        kept = sorted(((i, w) for i, w in hashed if len(w) >= LEAST_WORDS), key=lambda r: len(r[1]))
         self.ids, self.words = [i for i, _ in kept], [w for _, w in kept]
-        classes: dict[int, list[int]] = {}
-        for k, w in enumerate(self.words):
-            classes.setdefault(1 << (len(w).bit_length() - 1), []).append(k)
+        self.allowed = [int(tolerance * len(w)) for w in self.words]
+        self.longest = max(map(len, self.words), default=0)
+        if not kept:
+            return
+        x = np.concatenate([np.append(w, np.zeros(2 * len(w), np.uint64)) for w in self.words])
+        begins = np.cumsum([0] + [3 * len(w) for w in self.words[:-1]])
+        least = 1 << (np.floor(np.log2([len(w) for w in self.words])).astype(int))
         self.tables = []
-        for r in range(REPETITIONS if kept else 0):
-            pairs, full = [], []
-            for least, members in sorted(classes.items()):
-                places, keys = sampled_places(r, least), []
-                for k in members:
-                    x, at, key, step = np.append(self.words[k], np.zeros(2 * least, np.uint64)), np.zeros(1, np.int64), np.zeros(1, np.uint64), 0
-                    for n, place in enumerate(places):
-                        at, step = _walk(x, at, step, int(place), r), int(place)
-                        key = _mix(key, x[at])
-                        if n == 1:
-                            pairs.append(key[0])
-                    keys.append(key[0])
-                order = np.argsort(np.array(keys, np.uint64), kind="stable")
-                full.append((places, np.array(keys, np.uint64)[order], np.array(members)[order]))
-            short = np.zeros(1 << 16, bool)
-            short[(np.array(pairs, np.uint64) >> np.uint64(48)).astype(np.int64)] = True
-            self.tables.append((short, np.unique(np.array(pairs, np.uint64)), full))
+        for walk in range(WALKS):
+            words, at = _early_steps(x, begins, walk)
+            for sample, (i, j) in enumerate(early_places(walk)):
+                pair, full = _mix(words[i], words[j]), []
+                for size in np.unique(least):
+                    of, places = np.flatnonzero(least == size), late_places(walk, sample, int(size))
+                    known = [np.unique(_late_keys(x, at[of], pair[of], places[:n], walk, [])[1]) for n in range(1, PLACES - 1)]
+                    keys = _late_keys(x, at[of], pair[of], places, walk, [])[1]
+                    order = np.argsort(keys, kind="stable")
+                    full.append((places, known, keys[order], of[order]))
+                short = np.zeros(1 << 16, bool)
+                short[(pair >> np.uint64(48)).astype(np.int64)] = True
+                self.tables.append((short, np.unique(pair), full))
 
     def candidates(self, x: np.ndarray, starts: int) -> np.ndarray:
-        """``start, item`` pairs whose copies agree in all places of some repetition."""
+        """``start, item`` pairs whose copies agree in all places of some sample, and that share enough words."""
         found = [np.zeros((0, 2), np.int64)]
-        for r, (short, pairs, full) in enumerate(self.tables):
-            first, second = (int(p) for p in full[0][0][:2])
-            at = _walk(x, np.arange(starts, dtype=np.int32), 0, first, r)
-            key = _mix(np.uint64(0), x[at])
-            at = _walk(x, at, first, second, r)
-            key = _mix(key, x[at])
-            start = np.flatnonzero(short[(key >> np.uint64(48)).astype(np.int32)])
-            start = start[pairs[np.searchsorted(pairs, key[start]).clip(max=len(pairs) - 1)] == key[start]]
-            for places, keys, members in full:
-                here, now, k, step = start, at[start], key[start], second
-                for place in places[2:]:
-                    now, step = _walk(x, now, step, int(place), r), int(place)
-                    k = _mix(k, x[now])
-                low, high = np.searchsorted(keys, k, "left"), np.searchsorted(keys, k, "right")
-                many = high - low
-                row = np.repeat(np.arange(len(k)), many)
-                item = members[np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many) + low[row]]
-                found.append(np.column_stack([here[row], item]))
-        return np.unique(np.concatenate(found), axis=0)
+        for walk in range(WALKS):
+            words, at = _early_steps(x, np.arange(starts, dtype=np.int32), walk)
+            for sample, (i, j) in enumerate(early_places(walk)):
+                short, pairs, full = self.tables[walk * SAMPLES + sample]
+                key = _mix(words[i], words[j])
+                start = np.flatnonzero(short[(key >> np.uint64(48)).astype(np.int32)])
+                start = start[pairs[np.searchsorted(pairs, key[start]).clip(max=len(pairs) - 1)] == key[start]]
+                for places, known, keys, members in full:
+                    hit, k = _late_keys(x, at[start], key[start], places, walk, known)
+                    low = np.searchsorted(keys, k, "left")
+                    many = np.searchsorted(keys, k, "right") - low
+                    row = np.repeat(np.arange(len(hit)), many)
+                    item = members[np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many) + low[row]]
+                    found.append(np.column_stack([start[hit][row], item]))
+        pairs = np.unique(np.concatenate(found)[:, ::-1], axis=0)
+        near = []
+        for of in np.split(pairs, np.flatnonzero(np.diff(pairs[:, 0])) + 1) if len(pairs) else ():
+            # An edit can replace one word only, so most words near the window have to be the item's.
+            item, spare = of[0, 0], self.allowed[of[0, 0]]
+            around = x[(of[:, 1:] + np.arange(-spare, len(self.words[item]) + spare)).clip(min=0)]
+            near.append(of[np.isin(around, self.words[item]).sum(axis=1) >= len(self.words[item]) - spare])
+        return np.concatenate(near)[:, ::-1] if near else pairs
 
 
 def edit_distance_within(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -157,11 +187,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
     found = None
     for n in range(passes):
         some = items.filter(F.pmod(F.xxhash64("text"), F.lit(passes)) == n).toPandas()
-        shared = spark.sparkContext.broadcast((some["item_id"].tolist(), some["text"].tolist()))
+        shared = spark.sparkContext.broadcast((some["item_id"].tolist(), some["text"].tolist(), tolerance))
 
         def look(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             wanted = Items(*shared.value)
-            longest = max(map(len, wanted.words), default=0)
+            longest = wanted.longest
             gap = np.arange(1, 3 * longest + 8, dtype=np.uint64)
             for whole in batches:
                 for at in range(0, whole.num_rows, 500):
@@ -174,8 +204,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
                         doc = int(np.searchsorted(ends, start, "right"))
                         if doc >= len(texts) or start < ends[doc] - len(texts[doc]):
                             continue
-                        begin, words = int(start - ends[doc] + len(texts[doc])), wanted.words[item]
-                        allowed = int(tolerance * len(words))
+                        begin, words, allowed = int(start - ends[doc] + len(texts[doc])), wanted.words[item], wanted.allowed[item]
                         if best.get((doc, item), (allowed + 1,))[0] == 0:
                             continue
                         low = max(0, begin - allowed)
