@@ -109,16 +109,19 @@ def _needed(n: Column) -> Column:
 def with_company(sets: DataFrame) -> DataFrame:
     """The sets that some other set may resemble, as ``id``.
 
-    A set with a partner shares at least three quarters of its n-grams, so of
-    the drawn ones, a hash-random part, a third or more are shared as well
-    (a miss has odds under one in a billion). Most texts of a corpus stop here.
+    A set with a partner shares at least three quarters of its n-grams. Where
+    all are drawn, that is asked for; where a hash-random part is, six and a
+    half standard deviations less (a miss has odds under one in a billion).
+    Most texts of a corpus stop here.
     """
     drawn = sets.select("id", "level", F.explode("drawn").alias("gram"))
     shared = drawn.groupBy("gram").count().filter("count > 1").select("gram")
     judged = F.expr("(gram & (shiftleft(1L, level) - 1)) = 0")
     own = F.size(F.filter("drawn", lambda g: g.bitwiseAND(F.expr("shiftleft(1L, level) - 1")) == 0))
     counted = drawn.filter(judged).join(shared, "gram", "left_semi").groupBy("id").agg(F.count("*").alias("met"))
-    return sets.select("id", own.alias("own")).join(counted, "id").filter("met * 3 >= own").select("id")
+    share = PERCENT / 100
+    slack = F.when(F.col("level") > 0, 6.5 * F.sqrt(F.col("own") * share * (1 - share))).otherwise(0.0)
+    return sets.select("id", "level", own.alias("own")).join(counted, "id").filter(F.col("met") >= F.col("own") * share - slack).select("id")
 
 
 def rare_grams(sets: DataFrame) -> DataFrame:
@@ -142,9 +145,10 @@ def rare_grams(sets: DataFrame) -> DataFrame:
 def size_boundary(rare: DataFrame) -> int:
     """The set size from which scanning lists costs less than enumerating pairs of n-grams.
 
-    Both costs are summed per power of two of the size, so a few dozen numbers reach the driver.
+    A pair costs one row. A scan costs a row and, as groups of copies are
+    joined at one pivot, comparisons that grow with the logarithm of the list. Both costs are summed per power of two of the size, so a few dozen numbers reach the driver.
     """
-    per_set = rare.groupBy("id", "n").agg(F.count("*").alias("k"), F.sum("lists").alias("scan"))
+    per_set = rare.groupBy("id", "n").agg(F.count("*").alias("k"), F.sum(F.log2("lists")).alias("scan"))
     power = F.floor(F.log2("n")).cast("int")
     costs = per_set.groupBy(power.alias("power")).agg(F.sum(F.expr("k * (k - 1) / 2")).alias("pairs"), F.sum("scan").alias("scan")).collect()
     costs = sorted((r["power"], r["pairs"], r["scan"]) for r in costs)
@@ -221,7 +225,9 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     sketched = cut(texts.mapInArrow(_sketch, f"doc_id {kind}, n long, fingerprint binary, level int, drawn array<long>"))
     filled = sketched.filter("n > 0 and doc_id is not null")
     sets = cut(filled.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "level", "drawn")).alias("s")).select("fingerprint", F.col("s.doc_id").alias("id"), "s.level", "s.drawn"))
-    chosen = cut(sets.select("id", "fingerprint").join(with_company(sets), "id"))
+    # Texts that only share lines with texts now dropped go in a second round.
+    some = cut(sets.join(with_company(sets), "id"))
+    chosen = cut(some.join(with_company(some), "id").select("id", "fingerprint"))
     picked = F.broadcast(chosen) if chosen.count() <= BROADCAST_KEYS else chosen
     grams = texts.join(picked, texts.doc_id == picked.id).select("id", "fingerprint", "text")
     grams = cut(grams.mapInArrow(_whole, f"id {kind}, n int, grams array<long>").dropDuplicates(["id"]))
