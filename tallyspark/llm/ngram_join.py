@@ -157,17 +157,30 @@ def size_boundary(rare: DataFrame) -> int:
 
 
 def posting_lists(rare: DataFrame, boundary: int) -> DataFrame:
-    """``key, id, n, large``: sets below the boundary under each pair of their rare n-grams, and all sets under single ones."""
+    """``key, id, n, most, large``: sets below the boundary under each pair of their rare n-grams, and all sets under single ones.
+
+    ``most`` bounds what a set can share with one it first meets here: the
+    n-grams of the key, and those that come later in its order.
+    """
     single = rare.filter(F.col("place") <= F.col("n") - _needed(F.col("n")) + 1)
-    lists = single.select("gram", "id", "n", (F.col("n") >= boundary).alias("large"), F.lit(False).alias("paired"))
-    small = rare.filter(F.col("n") < boundary).groupBy("id", "n").agg(F.sort_array(F.collect_list("gram")).alias("g"))
-    pairs = F.flatten(F.transform("g", lambda a, i: F.transform(F.slice("g", i + 2, F.size("g")), lambda b: F.xxhash64(a, b))))
-    subsets = small.select(F.explode(pairs).alias("gram"), "id", "n", F.lit(True).alias("large"), F.lit(True).alias("paired"))
-    return lists.unionByName(subsets).select(F.struct("gram", "paired").alias("key"), "id", "n", "large")
+    lists = single.select("gram", "id", "n", (F.col("n") - F.col("place") + 1).alias("most"), (F.col("n") >= boundary).alias("large"), F.lit(False).alias("paired"))
+    small = rare.filter(F.col("n") < boundary).groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("place", "gram"))).alias("g"))
+    pairs = F.flatten(
+        F.transform(
+            "g",
+            lambda a, i: F.transform(
+                F.slice("g", i + 2, F.size("g")),
+                lambda b: F.struct(F.xxhash64(F.least(a.gram, b.gram), F.greatest(a.gram, b.gram)).alias("gram"), b.place.alias("place")),
+            ),
+        )
+    )
+    subsets = small.select("id", "n", F.inline(pairs)).select("gram", "id", "n", (F.col("n") - F.col("place") + 2).alias("most"), F.lit(True).alias("large"), F.lit(True).alias("paired"))
+    return lists.unionByName(subsets).select(F.struct("gram", "paired").alias("key"), "id", "n", "most", "large")
 
 
-def _fits(a: str, b: str) -> Column:
-    return F.expr(f"100 * least({a}, {b}) >= {PERCENT} * greatest({a}, {b})")
+def _may_link(x: str, y: str) -> Column:
+    """Whether two sets that first meet in a list can share enough to link."""
+    return F.expr(f"{100 + PERCENT} * least({x}most, {y}most) >= {PERCENT} * ({x}n + {y}n)")
 
 
 def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -189,21 +202,21 @@ def link_sets(sets: DataFrame) -> DataFrame:
     """
     rare = cut(rare_grams(sets))
     lists = cut(posting_lists(rare, size_boundary(rare)))
-    pivots = lists.filter("large").groupBy("key").agg(F.min(F.struct("id", "n")).alias("p")).select("key", F.col("p.id").alias("pivot"))
-    listed = lists.join(pivots, "key")
-    stars = listed.filter("id <> pivot").select(F.greatest("id", "pivot").alias("a"), F.least("id", "pivot").alias("b")).distinct()
+    pivots = lists.filter("large").groupBy("key").agg(F.min(F.struct("id", "n", "most")).alias("p"))
+    listed = lists.join(pivots, "key").select(
+        "key", "id", "n", "most", "large", F.greatest("id", "p.id").alias("a"), F.least("id", "p.id").alias("b"), F.col("p.n").alias("pivot_n"), F.col("p.most").alias("pivot_most")
+    )
+    stars = listed.filter(F.col("a") != F.col("b")).filter(_may_link("", "pivot_")).select("a", "b").distinct()
     checked = cut(compare(stars, sets))
     links = checked.filter("linked").select("a", "b")
     groups = connected_components(links, "a", "b")
-    measured = listed.withColumn("a", F.greatest("id", "pivot")).withColumn("b", F.least("id", "pivot")).join(checked, ["a", "b"], "left")
-    placed = measured.join(groups, measured.id == groups.node, "left").select(
-        "key", "id", "n", "large", F.coalesce("component", "id").alias("part"), F.coalesce("distance", F.lit(0.0)).alias("distance")
-    )
-    mixed = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low <> high").select("key")
-    placed = cut(placed.join(mixed, "key", "left_semi"))
+    parted = listed.join(groups, listed.id == groups.node, "left").withColumn("part", F.coalesce("component", "id"))
+    mixed = parted.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low <> high").select("key")
+    placed = parted.join(mixed, "key", "left_semi").join(checked, ["a", "b"], "left").select("key", "id", "n", "most", "large", "part", "distance")
+    placed = cut(placed)
     x, y = placed.alias("x"), placed.alias("y")
-    near = (F.col("x.part") != F.col("y.part")) & (F.col("x.id") > F.col("y.id")) & (F.col("x.large") | F.col("y.large"))
-    near &= _fits("x.n", "y.n") & (F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - PERCENT / 100 + 1e-9)
+    near = (F.col("x.part") != F.col("y.part")) & (F.col("x.id") > F.col("y.id")) & (F.col("x.large") | F.col("y.large")) & _may_link("x.", "y.")
+    near &= F.coalesce(F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - PERCENT / 100 + 1e-9, F.lit(True))
     across = x.join(y, (F.col("x.key") == F.col("y.key")) & near).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
     across = across.join(checked, ["a", "b"], "left_anti")
     more = compare(across, sets).filter("linked").select("a", "b")
