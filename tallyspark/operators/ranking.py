@@ -3,7 +3,9 @@
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Here rows are range-partitioned on the sort key, numbered within each range,
 and shifted by the row counts of the ranges before it; only one count per
-range (a few hundred rows at most) ever meets in a single task.
+range (a few hundred rows at most) ever meets in a single task. Range bounds
+come from a sample and differ from run to run, so the ranges are written once
+and both numbers are taken from that copy.
 """
 
 from __future__ import annotations
@@ -11,11 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... in ``order``, which must be a total order."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    shared_dir(df.sparkSession)
+    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
     sizes = local.groupBy("_range").agg(F.max("_local").alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -14,31 +14,6 @@ from ..config import COMMON_ROLE_NAMES, DEFAULT_ALIAS_SHOP, DEFAULT_PROFILES, RO
 from ..functions.text import clean_headers, strip_ws
 
 
-# Per-upload frames (audit, time position, role positions, shop rules) hold one
-# small row per upload. They are broadcast into the joins with export lines
-# only when the manifest has at most this many uploads; beyond it the joins
-# shuffle by upload id, and adaptive execution splits a huge upload's lines.
-MAX_BROADCAST_UPLOADS_CONF = "spark.tallyspark.maxBroadcastUploads"
-DEFAULT_MAX_BROADCAST_UPLOADS = 200_000
-
-
-_BOUNDED: dict = {}
-
-
-def manifest_is_bounded(uploads: DataFrame) -> bool:
-    """Whether the manifest has at most the broadcast limit of uploads (one bounded count per manifest)."""
-    spark = uploads.sparkSession
-    limit = int(spark.conf.get(MAX_BROADCAST_UPLOADS_CONF, str(DEFAULT_MAX_BROADCAST_UPLOADS)))
-    key = (uploads.semanticHash(), limit)
-    if key not in _BOUNDED:
-        _BOUNDED[key] = uploads.limit(limit + 1).count() <= limit
-    return _BOUNDED[key]
-
-
-def per_upload_side(per_upload: DataFrame, uploads: DataFrame) -> DataFrame:
-    """``per_upload`` marked for broadcast when the manifest's row count allows it."""
-    return F.broadcast(per_upload) if manifest_is_bounded(uploads) else per_upload
-
 
 def _lookup(mapping: dict, key: Column, value_type: str = "string") -> Column:
     """A literal dict as a map column, looked up without failing on a miss."""
@@ -128,7 +103,7 @@ def upload_profile(uploads: DataFrame, profiles: OrderProfiles = DEFAULT_PROFILE
 
 def _time_counts(profile: DataFrame, rows: DataFrame, uploads: DataFrame) -> DataFrame:
     """Lines and non-blank time cells per accepted upload that has lines."""
-    accepted = per_upload_side(profile.where("accepted").select("upload_id", "time_pos"), uploads)
+    accepted = profile.where("accepted").select("upload_id", "time_pos")
     time_cell = strip_ws(F.translate(F.get(F.col("cells"), F.col("time_pos") - 1), "\t\r\n", ""))
     return (
         rows.select("upload_id", "cells")
@@ -262,7 +237,7 @@ def batch_plan(
     """One row per usable batch, from its smallest usable upload: shop rules,
     measured time and the bound role positions."""
     plan = plan_batches(gated_uploads(uploads, rows, profiles).where("chosen"), shops, alias_shop, profiles)
-    return per_upload_side(plan, uploads)
+    return plan
 
 
 def plan_batches(

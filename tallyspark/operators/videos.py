@@ -62,9 +62,11 @@ def read_video_payloads(payloads: DataFrame) -> DataFrame:
         as_object.alias("_obj"),
         as_array.alias("_arr"),
         items.alias("_items"),
+        # The parser stops at the end of the first value; as the only element of a list, nothing may follow it.
+        F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")).alias("_values"),
     )
     reason = (
-        F.when(F.col("_obj").isNull() & F.col("_arr").isNull(), F.lit("bad_json"))
+        F.when((F.col("_obj").isNull() & F.col("_arr").isNull()) | (F.coalesce("_values", F.lit(0)) != 1), F.lit("bad_json"))
         .when(F.col("_items").isNull(), F.lit("no_raw_data"))
         .when(F.size("_items") < 5, F.lit("too_few_items"))
         .otherwise(F.lit(None).cast("string"))
@@ -103,9 +105,12 @@ def play_count(text: Column) -> Column:
     s = F.regexp_replace(strip_ws(F.coalesce(text, F.lit(""))), ",", "")
     head = F.when(s.contains(WAN), strip_ws(F.substring_index(s, WAN, 1))).otherwise(s)
     scale = F.when(s.contains(WAN), F.lit(10000)).otherwise(F.lit(1))
-    value = F.when(head.rlike(DECIMAL_TEXT), head.try_cast("decimal(38,6)") * scale)
-    # Casting a decimal to bigint truncates toward zero, exactly.
-    whole = value.try_cast("bigint")
+    # Digits past the scale are cut from the text: a decimal type would round them first.
+    sign = F.when(head.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
+    units = F.regexp_extract(head, r"^[+-]?([0-9]*)", 1)
+    shifted = F.substr(F.rpad(F.regexp_extract(head, r"\.([0-9]*)", 1), 4, "0"), F.lit(1), F.lit(4))
+    digits = F.when(scale == 1, F.concat(F.lit("0"), units)).otherwise(F.concat(units, shifted))
+    whole = F.when(head.rlike(DECIMAL_TEXT), digits.try_cast("bigint") * sign)
     return F.when(s.contains(YI), F.lit(0)).otherwise(F.coalesce(whole, F.lit(0))).cast("bigint")
 
 

@@ -140,7 +140,7 @@ def process_uploads(
     written = batches.count()
     if written == 0:
         return 0
-    detail = O.conform_lines(rows, U.per_upload_side(plan, uploads)).select(
+    detail = O.conform_lines(rows, plan).select(
         *[c for c in O.DETAIL_COLUMNS if c != "batch_id"], "batch_id"
     )
     write_partitions(detail, table_path(warehouse, DETAIL))

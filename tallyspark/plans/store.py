@@ -49,7 +49,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
     """Read a stored table with the given schema; an absent table reads as empty."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -85,3 +87,9 @@ def drop_partitions(spark: SparkSession, path: str, schema: StructType, key: str
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     return removed
+
+
+def content_name(rows: DataFrame, *columns: str) -> str:
+    """A load's name from its content: equal rows in any order give the same name."""
+    found = rows.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64(*columns)).alias("h")).first()
+    return f"load-{found.n}-{(found.h or 0) & (2**64 - 1):016x}"

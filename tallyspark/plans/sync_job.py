@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from ..operators import sync as S
 from ..operators import videos as V
-from ..session import ship_package
+from ..session import shared_dir, ship_package
 from . import schemas
-from .store import read_table, table_path, write_partitions
+from .store import content_name, read_table, table_path, write_partitions
 
 OUTBOX = "sync_outbox"
 RECEIPTS = "delivery_receipts"
@@ -86,7 +86,10 @@ def sync_videos(
         requests.select("request_id", F.to_date("requested_at").cast("string").alias("request_day")), "request_id"
     )
     write_partitions(outbox, table_path(warehouse, OUTBOX), key="request_day")
-    stored = answers.dropDuplicates(["receipt_id"]).withColumn("load_id", F.lit("answers"))
+    shared_dir(spark)
+    earlier = stored_receipts(spark, warehouse).select("receipt_id")
+    new = answers.dropDuplicates(["receipt_id"]).join(earlier, "receipt_id", "left_anti")
+    stored = new.withColumn("load_id", F.lit(content_name(answers, "receipt_id"))).checkpoint()
     write_partitions(stored, table_path(warehouse, RECEIPTS), key="load_id")
     return S.sync_summary(requests, stored_receipts(spark, warehouse))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..operators import videos as V
 from ..session import shared_dir
 from . import schemas
-from .store import read_table, table_path, write_partitions
+from .store import content_name, drop_partitions, read_table, table_path, write_partitions
 
 LIBRARY = "video_library"
 TAGS = "video_tags"
@@ -89,6 +89,10 @@ def _drop_superseded(spark: SparkSession, warehouse: str, superseded: DataFrame)
             .checkpoint()
         )
         write_partitions(kept, table_path(warehouse, name), key="load_id")
+        # A load that lost all its keys has no rows to write, so its old rows are removed.
+        emptied = [r.load_id for r in loads.join(kept, "load_id", "left_anti").collect()]
+        if emptied:
+            drop_partitions(spark, table_path(warehouse, name), reader(spark, warehouse).schema, "load_id", emptied)
 
 
 def library_view(spark: SparkSession, warehouse: str, receipts: DataFrame | None = None) -> DataFrame:
@@ -100,7 +104,11 @@ def library_view(spark: SparkSession, warehouse: str, receipts: DataFrame | None
     return lib.join(synced, "ukey", "left").withColumn("synced", F.coalesce("synced", F.lit(False)))
 
 
-def ingest_video_payloads(spark: SparkSession, payloads: DataFrame, warehouse: str, load_id: str = "batch") -> DataFrame:
-    """Store every new video of ``payloads`` once; return the library (synced false before delivery)."""
-    process_payloads(spark, payloads, warehouse, load_id)
+def ingest_video_payloads(spark: SparkSession, payloads: DataFrame, warehouse: str, load_id: str | None = None) -> DataFrame:
+    """Store every new video of ``payloads`` once; return the library (synced false before delivery).
+
+    A load without a name is named after its content, so a replay replaces
+    only itself and other loads stay as they are.
+    """
+    process_payloads(spark, payloads, warehouse, load_id or content_name(payloads, "arrival_seq", "body"))
     return library_view(spark, warehouse)

@@ -27,6 +27,8 @@ def local_session(cores: int = 8, app_name: str = "tallyspark", shuffle_partitio
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Small splits keep all cores busy on sample tables.
+        .config("spark.sql.files.maxPartitionBytes", "2m")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
     )

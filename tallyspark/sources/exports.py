@@ -6,8 +6,8 @@ Both readers return one long-form row per data line:
 order_export_rows table with its upload's header, so the conforming jobs bind
 cells by header name per file and never by position across files.
 
-Sniffing (encoding, delimiter, header) reads only the first block of each
-file, inside tasks. CSV bodies are then read by Spark's CSV source, one read
+A first pass decodes each whole file in blocks, inside tasks, to find its
+encoding, delimiter, header and widest line. CSV bodies are then read by Spark's CSV source, one read
 per distinct (encoding, delimiter, header) layout, so files that share a
 layout are read in parallel and reordered columns are never mixed up.
 Workbooks are zip archives; they are parsed inside tasks, one file per task.
@@ -18,6 +18,7 @@ from __future__ import annotations
 import codecs
 import csv
 import io
+import itertools
 import re
 import zipfile
 from xml.etree import ElementTree
@@ -29,9 +30,9 @@ from pyspark.sql import functions as F
 from ..functions.text import clean_headers
 from ..session import ship_package
 
-SNIFF_BYTES = 64 * 1024
+BLOCK_BYTES = 1024 * 1024
 ENCODINGS = ["utf-8", "gb18030", "latin-1"]
-SNIFF_SCHEMA = "source_file string, encoding string, delimiter string, header array<string>"
+SNIFF_SCHEMA = "source_file string, encoding string, delimiter string, header array<string>, width int"
 LINES_SCHEMA = "source_file string, row_no int, header array<string>, cells array<string>"
 
 
@@ -43,27 +44,40 @@ def _open(path: str):
     return filesystem.open_input_stream(inner)
 
 
-def sniff_bytes(head: bytes) -> tuple:
-    """(encoding, delimiter, header cells) from the first bytes of a CSV file."""
-    encoding = "latin-1"
-    for candidate in ENCODINGS:
+def file_encoding(blocks) -> str:
+    """The first encoding that all blocks of a file decode in."""
+    decoders = {name: codecs.getincrementaldecoder(name)() for name in ENCODINGS}
+    for block in blocks:
+        for name in list(decoders):
+            try:
+                decoders[name].decode(block)
+            except UnicodeDecodeError:
+                del decoders[name]
+    for name, decoder in decoders.items():
         try:
-            codecs.getincrementaldecoder(candidate)().decode(head, final=False)
-            encoding = candidate
-            break
+            decoder.decode(b"", final=True)
+            return name
         except UnicodeDecodeError:
             continue
-    text = codecs.getincrementaldecoder(encoding)(errors="replace").decode(head, final=False)
-    if encoding == "utf-8" and text.startswith("﻿"):
-        encoding = "utf-8-sig"
-    first = text.lstrip("﻿").split("\n", 1)[0].rstrip("\r")
-    delimiter = "\t" if first.count("\t") > first.count(",") else ","
-    header = next(csv.reader([first], delimiter=delimiter), [])
-    return encoding, delimiter, header
+    return ENCODINGS[-1]
+
+
+def file_layout(open_file) -> tuple:
+    """(encoding, delimiter, header cells, widest line) of a whole CSV file, read in blocks twice."""
+    with open_file() as stream:
+        encoding = file_encoding(iter(lambda: stream.read(BLOCK_BYTES), b""))
+    with open_file() as stream:
+        text = io.TextIOWrapper(stream, "utf-8-sig" if encoding == "utf-8" else encoding, newline="")
+        first = text.readline()
+        delimiter = "\t" if first.count("\t") > first.count(",") else ","
+        csv.field_size_limit(2**31 - 1)
+        rows = csv.reader(itertools.chain([first], text), delimiter=delimiter)
+        header = next(rows, [])
+        return encoding, delimiter, header, max(map(len, rows), default=0)
 
 
 def sniff_exports(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """Per CSV file: encoding, delimiter and cleaned header, read from its first block."""
+    """Per CSV file: encoding, delimiter and cleaned header and widest line, from the whole file."""
     ship_package(spark)
     files = (
         spark.read.format("binaryFile")
@@ -77,10 +91,8 @@ def sniff_exports(spark: SparkSession, folder: str, pattern: str = "*.csv") -> D
         for pdf in batches:
             out = []
             for path in pdf["source_file"]:
-                with _open(path) as stream:
-                    head = stream.read(SNIFF_BYTES)
-                out.append((path, *sniff_bytes(head)))
-            yield pd.DataFrame(out, columns=["source_file", "encoding", "delimiter", "header"])
+                out.append((path, *file_layout(lambda path=path: _open(path))))
+            yield pd.DataFrame(out, columns=["source_file", "encoding", "delimiter", "header", "width"])
 
     sniffed = files.mapInPandas(sniff, SNIFF_SCHEMA)
     return sniffed.withColumn("header", clean_headers(F.col("header")))
@@ -91,19 +103,19 @@ def read_csv_exports(spark: SparkSession, folder: str, pattern: str = "*.csv") -
     layouts = (
         sniff_exports(spark, folder, pattern)
         .groupBy("encoding", "delimiter", "header")
-        .agg(F.collect_list("source_file").alias("files"))
+        .agg(F.collect_list("source_file").alias("files"), F.max("width").alias("width"))
         .collect()
     )
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     parts = []
     for layout in layouts:
-        names = [f"c{i}" for i in range(len(layout.header))]
+        names = [f"c{i}" for i in range(max(len(layout.header), layout.width))]
         reader = (
             spark.read.schema(", ".join(f"{n} string" for n in names))
             .option("header", "true")
             .option("enforceSchema", "true")
             .option("sep", layout.delimiter)
-            .option("encoding", "UTF-8" if layout.encoding == "utf-8-sig" else layout.encoding.upper())
+            .option("encoding", layout.encoding.upper())
             .option("multiLine", "true")
             .option("quote", '"')
             .option("escape", '"')
@@ -113,6 +125,9 @@ def read_csv_exports(spark: SparkSession, folder: str, pattern: str = "*.csv") -
             F.col("_metadata.file_path").alias("source_file"),
             F.array(*[F.col(n) for n in names]).alias("cells"),
         )
+        # Cells past the header stay, up to the last one that the line has.
+        filled = F.array_max(F.transform("cells", lambda c, i: F.when(c.isNotNull(), i + 1).otherwise(0)))
+        df = df.withColumn("cells", F.slice("cells", F.lit(1), F.greatest(F.lit(len(layout.header)), filled)))
         parts.append(df.withColumn("header", F.array(*[F.lit(h) for h in layout.header])))
     if not parts:
         return spark.createDataFrame([], LINES_SCHEMA)

@@ -15,7 +15,8 @@ DELIVERY_RECEIPTS = "delivery_receipts"
 
 
 # Declared schemas of the raw tables, so reading one needs no footer scan to
-# infer it and a drifted file fails loudly instead of changing types.
+# infer it. A column missing from the file reads as null; material reports must
+# be rejected then, so they are read with the columns they have.
 SCHEMAS = {
     SHOP_DIRECTORY: "shop_id bigint, platform string, platform_name string, shop_name string, opened_on date",
     ORDER_UPLOADS: (
@@ -23,12 +24,6 @@ SCHEMAS = {
         "received_at timestamp_ntz, file_name string, file_format string, header array<string>"
     ),
     ORDER_EXPORT_ROWS: "upload_id bigint, row_no int, cells array<string>",
-    AD_MATERIAL_ROWS: (
-        "batch_id string, upload_time timestamp_ntz, original_filename string, row_no int, material_id string, "
-        "material_name string, material_eval string, material_duration string, material_create_time string, "
-        "material_source string, tags string, total_cost string, basic_cost string, additional_cost string, "
-        "additional_roi string, total_roi string"
-    ),
     VIDEO_PAYLOADS: "arrival_seq bigint, received_at timestamp_ntz, body string",
     SYNC_REQUESTS: "request_id bigint, requested_at timestamp_ntz, video_keys array<string>",
     DELIVERY_RECEIPTS: (
@@ -37,27 +32,6 @@ SCHEMAS = {
 }
 
 
-# Tables with one row per exported line or pushed record: the per-row work.
-LINE_TABLES = {ORDER_EXPORT_ROWS, AD_MATERIAL_ROWS, VIDEO_PAYLOADS}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give per-row work at least one partition per core.
-
-    A large input already scans as many partitions (one or more per file
-    block), and is returned as it is; a small file with one or two row groups
-    would otherwise put all per-row work in one or two tasks, so it is
-    round-robin repartitioned to the default parallelism.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct RDD access plan the scan as they see fit.
-        return df
-    return df if partitions >= cores else df.repartition(cores)
-
-
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -80,8 +54,7 @@ class Inputs:
 
     def _read(self, name: str) -> DataFrame:
         if name not in self._tables:
-            df = read_table(self.spark, self.root, name)
-            self._tables[name] = spread(df) if name in LINE_TABLES else df
+            self._tables[name] = read_table(self.spark, self.root, name)
         return self._tables[name]
 
     @property
