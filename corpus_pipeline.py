@@ -44,8 +44,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without a passage of any benchmark item."""
-    leaks = find_leaks(docs, corpus_table(spark, folder, "benchmark")).select("doc_id").distinct()
+    """Documents without a passage of any benchmark item; items under 8 words are common phrases and prove no leak."""
+    leaks = find_leaks(docs, corpus_table(spark, folder, "benchmark")).filter("n_words >= 8").select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -1,15 +1,16 @@
 """Find passages of benchmark items in documents, also where some words were changed.
 
-Words are the symbols. A random walk (Chakraborty, Goldenberg, Koucký) copies a
-word and then stays or steps on, by a random bit of that word; two texts at a
-small edit distance give copies that differ in few places. Each repetition
-samples a few places of the copy: an item and a window of its size that agree
-in all of them become candidates, and their edit distance is then computed.
+Words are the symbols, and an item may differ from the passage in so many of
+them. Cut into one part more than that, an item has at least one part that no
+edit touched: every document that contains the item has this part word for
+word. Parts are looked up by hashes, and around each the edit distance of the
+whole item is computed, so no passage within the tolerance is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -21,16 +22,13 @@ from pyspark.sql import functions as F
 from tallyspark.llm.tables import corpus_table
 from tallyspark.session import ship_package
 
-# Items with fewer words say nothing about where a text comes from.
-LEAST_WORDS = 8
-# With one word in ten changed, a sampled place agrees in about 4 of 5 cases: 4 places in 41 %, 12 samples miss 1 in 500.
-# Each of the WALKS copies is sampled SAMPLES times.
-PLACES, WALKS, SAMPLES = 4, 3, 4
-# The first two places are among the first steps of the walk, and are looked at for every window.
-EARLY = 5
+# Words of a part that its hash covers; the edit distance looks at the rest.
+PART_WORDS = 8
 # Items looked for in one pass over the documents; a longer list takes more passes.
 ITEMS_PER_PASS = 20_000
 REMEMBERED = 600_000
+# Words of text compared with an item at once.
+BLOCK_WORDS = 200_000
 _EDGES = b".,;:!?\"'()[]*#&%$|"
 
 
@@ -52,121 +50,93 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
 
 
-def early_places(walk: int) -> np.ndarray:
-    """The two early places of each sample of a walk, in order."""
-    pairs = np.column_stack(np.triu_indices(EARLY, 1))
-    return np.random.default_rng(walk).permutation(pairs)[:SAMPLES]
+def run_keys(x: np.ndarray, sizes: set[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each size, in order, a key of every run of so many words."""
+    key = x
+    for n in range(1, max(sizes, default=0) + 1):
+        if n > 1:
+            key = key[:-1] * np.uint64(0x9E3779B97F4A7C15) + x[n - 1 :] * np.uint64(0xC2B2AE3D27D4EB4F)
+        if n in sizes:
+            yield n, key
 
 
-def late_places(walk: int, sample: int, words: int) -> np.ndarray:
-    """The other places of a sample, spread over items of a size class (``words`` is its smallest size)."""
-    span = max(1, (words * 3 // 2 - EARLY) // (PLACES - 2))
-    return EARLY + np.arange(PLACES - 2) * span + np.random.default_rng([walk, sample, words]).integers(0, span, PLACES - 2)
-
-
-def _walk(x: np.ndarray, at: np.ndarray, step: int, to: int, walk: int) -> np.ndarray:
-    """Positions after the walk goes from ``step`` to ``to``."""
-    for j in range(step, to):
-        odd = np.uint64(xxhash.xxh3_64_intdigest(f"{walk} {j}".encode()) | 1)
-        at = at + ((x[at] * odd) >> np.uint64(63)).astype(at.dtype)
-    return at
-
-
-def _mix(key: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return key * np.uint64(0x9E3779B97F4A7C15) + word * np.uint64(0xC2B2AE3D27D4EB4F)
-
-
-def _late_keys(x: np.ndarray, at: np.ndarray, key: np.ndarray, places: np.ndarray, walk: int, known: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of whole samples, from the early part of the key and the position at the last early step.
-
-    After each place only keys that some item has, as ``known`` tells, are followed on.
-    Returns which rows are left, and their keys.
-    """
-    left, step = np.arange(len(at)), EARLY - 1
-    for n, place in enumerate(places):
-        at, step = _walk(x, at, step, int(place), walk), int(place)
-        key = _mix(key, x[at])
-        if known:
-            kept = np.flatnonzero(known[n][np.searchsorted(known[n], key).clip(max=len(known[n]) - 1)] == key)
-            left, at, key = left[kept], at[kept], key[kept]
-    return left, key
-
-
-def _early_steps(x: np.ndarray, at: np.ndarray, walk: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The words copied at the first steps, and the position at the last of them."""
-    words = [x[at]]
-    for j in range(EARLY - 1):
-        at = _walk(x, at, j, j + 1, walk)
-        words.append(x[at])
-    return words, at
+def edit_distances_within(item: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of ``texts``, the smallest edit distance of the item to any stretch of it, and where that stretch ends."""
+    reach = np.arange(texts.shape[1] + 1, dtype=np.int32)
+    row = np.zeros((len(texts), len(reach)), np.int32)
+    for n, word in enumerate(item, 1):
+        new = np.full_like(row, n)
+        np.minimum(row[:, 1:] + 1, row[:, :-1] + (texts != word), out=new[:, 1:])
+        # An inserted word costs one more than the cell to its left.
+        row = np.minimum.accumulate(new - reach, axis=1) + reach
+    return row.min(axis=1), row.argmin(axis=1)
 
 
 class Items:
-    """Benchmark items with the keys of their sampled copies."""
+    """Benchmark items with the keys of their parts."""
 
     def __init__(self, ids: list, texts: list[str], tolerance: float = 0.2):
-        hashed = [(i, word_hashes(t)) for i, t in zip(ids, texts, strict=True)]
-        kept = sorted(((i, w) for i, w in hashed if len(w) >= LEAST_WORDS), key=lambda r: len(r[1]))
+        kept = [(i, w) for i, w in zip(ids, map(word_hashes, texts), strict=True) if len(w)]
         self.ids, self.words = [i for i, _ in kept], [w for _, w in kept]
         self.allowed = [int(tolerance * len(w)) for w in self.words]
-        self.longest = max(map(len, self.words), default=0)
-        if not kept:
-            return
-        x = np.concatenate([np.append(w, np.zeros(2 * len(w), np.uint64)) for w in self.words])
-        begins = np.cumsum([0] + [3 * len(w) for w in self.words[:-1]])
-        least = 1 << (np.floor(np.log2([len(w) for w in self.words])).astype(int))
-        self.tables = []
-        for walk in range(WALKS):
-            words, at = _early_steps(x, begins, walk)
-            for sample, (i, j) in enumerate(early_places(walk)):
-                pair, full = _mix(words[i], words[j]), []
-                for size in np.unique(least):
-                    of, places = np.flatnonzero(least == size), late_places(walk, sample, int(size))
-                    known = [np.unique(_late_keys(x, at[of], pair[of], places[:n], walk, [])[1]) for n in range(1, PLACES - 1)]
-                    keys = _late_keys(x, at[of], pair[of], places, walk, [])[1]
-                    order = np.argsort(keys, kind="stable")
-                    full.append((places, known, keys[order], of[order]))
-                short = np.zeros(1 << 16, bool)
-                short[(pair >> np.uint64(48)).astype(np.int64)] = True
-                self.tables.append((short, np.unique(pair), full))
-
-    def candidates(self, x: np.ndarray, starts: int) -> np.ndarray:
-        """``start, item`` pairs whose copies agree in all places of some sample, and that share enough words."""
-        found = [np.zeros((0, 2), np.int64)]
-        for walk in range(WALKS):
-            words, at = _early_steps(x, np.arange(starts, dtype=np.int32), walk)
-            for sample, (i, j) in enumerate(early_places(walk)):
-                short, pairs, full = self.tables[walk * SAMPLES + sample]
-                key = _mix(words[i], words[j])
-                start = np.flatnonzero(short[(key >> np.uint64(48)).astype(np.int32)])
-                start = start[pairs[np.searchsorted(pairs, key[start]).clip(max=len(pairs) - 1)] == key[start]]
-                for places, known, keys, members in full:
-                    hit, k = _late_keys(x, at[start], key[start], places, walk, known)
-                    low = np.searchsorted(keys, k, "left")
-                    many = np.searchsorted(keys, k, "right") - low
-                    row = np.repeat(np.arange(len(hit)), many)
-                    item = members[np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many) + low[row]]
-                    found.append(np.column_stack([start[hit][row], item]))
-        pairs = np.unique(np.concatenate(found)[:, ::-1], axis=0)
-        near = []
+        parts, begin = [], 0
+        for item, (words, spare) in enumerate(zip(self.words, self.allowed, strict=True)):
+            ends = [n * len(words) // (spare + 1) for n in range(spare + 2)]
+            parts += [(min(high - low, PART_WORDS), begin + low, item, low) for low, high in pairwise(ends)]
+            begin += len(words)
+        size, at, item, offset = np.array(parts, np.int64).reshape(-1, 4).T
+        self.tables = {}
+        for n, key in run_keys(np.concatenate([*self.words, np.zeros(0, np.uint64)]), set(size.tolist())):
+            of = np.flatnonzero(size == n)
+            of = of[np.argsort(key[at[of]], kind="stable")]
+            keys, short = key[at[of]], np.zeros(1 << 20, bool)
+            short[(keys >> np.uint64(44)).astype(np.int64)] = True
+            self.tables[n] = short, keys, item[of], offset[of]
+
+    def candidates(self, x: np.ndarray) -> np.ndarray:
+        """``item, start, at`` in order: the text has a part of the item at ``at``, so the item would begin about at ``start``."""
+        found = [np.zeros((0, 3), np.int64)]
+        for n, key in run_keys(x, set(self.tables)):
+            short, keys, item, offset = self.tables[n]
+            at = np.flatnonzero(short[(key >> np.uint64(44)).astype(np.int32)])
+            low = np.searchsorted(keys, key[at], "left")
+            many = np.searchsorted(keys, key[at], "right") - low
+            part = np.arange(many.sum()) + np.repeat(low - np.cumsum(many) + many, many)
+            at = np.repeat(at, many)
+            found.append(np.column_stack([item[part], at - offset[part], at]))
+        found = np.concatenate(found)
+        return found[np.lexsort(found.T[::-1])]
+
+    def find(self, texts: list[np.ndarray]) -> np.ndarray:
+        """``text, item, word_at, distance``: the nearest, then first, passage of each item in each text that contains it."""
+        # A word that no item has keeps runs from reaching into the next text.
+        x = np.concatenate([w for t in texts for w in (t, np.zeros(1, np.uint64))])
+        ends = np.cumsum([len(t) + 1 for t in texts]) - 1
+        begins = ends - [len(t) for t in texts]
+        hits = [np.zeros((0, 4), np.int64)]
+        pairs = self.candidates(x)
         for of in np.split(pairs, np.flatnonzero(np.diff(pairs[:, 0])) + 1) if len(pairs) else ():
-            # An edit can replace one word only, so most words near the window have to be the item's.
-            item, spare = of[0, 0], self.allowed[of[0, 0]]
-            around = x[(of[:, 1:] + np.arange(-spare, len(self.words[item]) + spare)).clip(min=0)]
-            near.append(of[np.isin(around, self.words[item]).sum(axis=1) >= len(self.words[item]) - spare])
-        return np.concatenate(near)[:, ::-1] if near else pairs
-
-
-def edit_distance_within(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
-    """The smallest edit distance of the item to any stretch of the text, and where that stretch ends."""
-    reach = np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, np.int64)
-    for n, word in enumerate(item, 1):
-        new = np.minimum(row[1:] + 1, row[:-1] + (text != word))
-        new = np.concatenate([[n], new])
-        # An inserted word costs one more than the cell to its left.
-        row = np.minimum.accumulate(new - reach) + reach
-    return int(row.min()), int(row.argmin())
+            item, text = of[0, 0], np.searchsorted(ends, of[:, 2], "right")
+            # Several parts found in place give the same start.
+            kept = np.flatnonzero(np.append(True, (np.diff(of[:, 1]) != 0) | (np.diff(text) != 0)))
+            start, text = of[kept, 1], text[kept]
+            words, spare = self.words[item], self.allowed[item]
+            around, own = np.arange(-spare, len(words) + spare), np.sort(words)
+            rows = max(1, BLOCK_WORDS // len(around))
+            for n in range(0, len(start), rows):
+                s, t = start[n : n + rows], text[n : n + rows]
+                at = s[:, None] + around
+                near = np.where((at >= begins[t, None]) & (at < ends[t, None]), x[at.clip(0, len(x) - 1)], np.uint64(0))
+                # An edit can replace one word only, so most words have to be the item's.
+                known = own[np.searchsorted(own, near).clip(max=len(own) - 1)] == near
+                likely = np.flatnonzero(known.sum(axis=1) >= len(words) - spare)
+                distance, end = edit_distances_within(words, near[likely])
+                s, t = s[likely], t[likely]
+                word_at = (s - spare + end - len(words) - begins[t]).clip(min=0)
+                hits.append(np.column_stack([t, np.full_like(t, item), word_at, distance])[distance <= spare])
+        found = np.concatenate(hits)
+        found = found[np.lexsort((found[:, 2], found[:, 3], found[:, 1], found[:, 0]))]
+        return found[np.unique(found[:, :2], axis=0, return_index=True)[1]]
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", tolerance: float = 0.2) -> DataFrame:
@@ -176,7 +146,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
     by changing, adding or dropping at most ``tolerance`` of its words;
     ``distance`` is their number and ``word_at`` about where the stretch begins. Case
     and punctuation at word edges do not matter. One row per document row and item.
-    Null texts contain nothing; items of fewer than 8 words are not looked for.
+    Null texts contain nothing, and items without a word are in no text. Short
+    items are common phrases as well; ``n_words`` tells them apart.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -191,33 +162,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
 
         def look(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             wanted = Items(*shared.value)
-            longest = wanted.longest
-            gap = np.arange(1, 3 * longest + 8, dtype=np.uint64)
             for whole in batches:
                 for at in range(0, whole.num_rows, 500):
                     batch = whole.slice(at, 500)
-                    texts = [word_hashes(t.as_py()) for t in batch.column("text")]
-                    x = np.concatenate([w for t in texts for w in (t, gap[:longest])] + [gap])
-                    ends = np.cumsum([len(t) + longest for t in texts]) - longest
-                    best: dict[tuple[int, int], tuple[int, int, int]] = {}
-                    for start, item in wanted.candidates(x, len(x) - len(gap)) if wanted.words else ():
-                        doc = int(np.searchsorted(ends, start, "right"))
-                        if doc >= len(texts) or start < ends[doc] - len(texts[doc]):
-                            continue
-                        begin, words, allowed = int(start - ends[doc] + len(texts[doc])), wanted.words[item], wanted.allowed[item]
-                        if best.get((doc, item), (allowed + 1,))[0] == 0:
-                            continue
-                        low = max(0, begin - allowed)
-                        distance, end = edit_distance_within(words, texts[doc][low : begin + len(words) + allowed])
-                        if distance <= allowed:
-                            hit = (distance, max(0, low + end - len(words)), len(words))
-                            best[doc, item] = min(best.get((doc, item), hit), hit)
-                    docs = pa.array([d for d, _ in best], pa.int64())
+                    text, item, word_at, distance = wanted.find([word_hashes(t.as_py()) for t in batch.column("text")]).T
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").take(docs), pa.array([wanted.ids[i] for _, i in best])]
-                        + [pa.array([h[k] for h in best.values()], pa.int32()) for k in (1, 2, 0)],
-                        ["doc_id", "item_id", "word_at", "n_words", "distance"],
-                    ) if best else pa.RecordBatch.from_pylist([], out)
+                        [batch.column("doc_id").take(pa.array(text)), pa.array([wanted.ids[i] for i in item], out.field("item_id").type)]
+                        + [pa.array(v, pa.int32()) for v in (word_at, [len(wanted.words[i]) for i in item], distance)],
+                        schema=out,
+                    )
 
         out = pa.schema([("doc_id", rows.limit(0).toArrow().schema.field("doc_id").type), ("item_id", items.limit(0).toArrow().schema.field("item_id").type), ("word_at", pa.int32()), ("n_words", pa.int32()), ("distance", pa.int32())])
         part = rows.mapInArrow(look, f"doc_id {kind}, item_id {item_kind}, word_at int, n_words int, distance int")

@@ -93,6 +93,21 @@ def test_leaks_are_found_through_changed_words(spark):
     assert found <= planted and len(found) >= 0.95 * len(planted)
 
 
+def test_leaks_are_found_with_every_fifth_word_edited(spark):
+    rng = random.Random(6)
+    items = [words(rng, n) for n in (3, 5, 8, 10, 15, 20, 35, 60) for _ in range(25)]
+    texts = []
+    for item in items:
+        copy = list(item)
+        for at in sorted(rng.sample(range(len(item)), len(item) // 5), reverse=True):
+            copy[at : at + 1] = rng.choice([["changed"], [], [copy[at], "added"]])
+        texts.append(" ".join(words(rng, 30) + copy + words(rng, 30)))
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r for r in leaks.find_leaks(docs(spark, texts), benchmark).collect()}
+    assert set(found) == {(i, i) for i in range(len(items))}
+    assert all(r.n_words == len(items[i]) and r.distance <= r.n_words // 5 and abs(r.word_at - 30) <= r.n_words // 5 for (i, _), r in found.items())
+
+
 def test_chats_read_back_and_the_best_branch_is_kept(spark):
     text = "</s>[INST] ok [/INST] <\\s> \\"
     flat = spark.createDataFrame([(1, 0, "user", text), (1, 1, "assistant", text), (2, None, None, None)], "conv_id long, turn long, role string, text string")
