@@ -1,7 +1,7 @@
 """Find which licence each file of a source tree is under.
 
-Licence notices are compared with known wordings by the cosine of their TF-IDF
-vectors. A notice in a file holds for that file. A licence file holds for its
+Each stretch of a notice line is compared with known wordings of its length, by
+the cosine of their weighted sets of words. A notice in a file holds for that file. A licence file holds for its
 directory and all below it, unless a nearer directory has one of its own.
 """
 
@@ -14,16 +14,21 @@ from pyspark.sql import functions as F
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."),
+    ("Apache-2.0", "Released under the Apache License 2.0"),
+    ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("GPL-3.0", "Released under the GNU General Public License v3.0"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version."),
     ("MIT", "Released under the MIT License."),
+    ("MIT", "Licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("MPL-2.0", "Released under the Mozilla Public License 2.0"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
 _NOTICE_LINE = r"(?i)licen[sc]e|SPDX|redistribut|permission is hereby"
@@ -35,27 +40,43 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), 0)
 
 
+def _total(words: Column) -> Column:
+    return F.aggregate(words, F.lit(0.0), lambda total, x: total + x.w)
+
+
 def match_notices(notices: DataFrame, known: DataFrame, least: float = 0.6) -> DataFrame:
     """The best known licence of each distinct ``notice``: ``notice, licence, similarity``.
 
-    ``known`` has ``licence, text``. Term weights come from all notices and all
-    known wordings. Similarities below ``least`` do not count; ties go to the
-    licence that is first by name.
+    ``known`` has ``licence, text`` and is small. A word weighs less the more
+    known wordings have it; words that none has weigh most. So a notice's
+    similarity depends neither on the other notices nor on the text around it.
+    Similarities below ``least`` do not count; ties go to the licence that is
+    first by name.
     """
-    mine = notices.select("notice").distinct().select(F.lit(0).alias("side"), F.col("notice").alias("name"), F.lit("").alias("licence"), "notice")
-    theirs = known.select(F.lit(1).alias("side"), F.concat_ws("\n", "licence", "text").alias("name"), "licence", F.col("text").alias("notice")).distinct()
-    texts = mine.unionByName(theirs)
-    counts = texts.select("side", "name", "licence", F.explode(terms(F.col("notice"))).alias("term")).groupBy("side", "name", "licence", "term").agg(F.count("*").alias("tf"))
-    seen = counts.groupBy("term").agg(F.count("*").alias("df"))
-    # Weights fall with the number of texts a term is in; one in many has still a little.
-    weighed = counts.join(seen, "term").withColumn("w", (1 + F.log("tf")) / (1 + F.log("df")))
-    length = weighed.groupBy("side", "name").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
-    vectors = weighed.join(length, ["side", "name"]).select("side", "name", "licence", "term", (F.col("w") / F.col("length")).alias("w"))
-    ours = vectors.filter("side = 0").select("name", "term", F.col("w").alias("a"))
-    wordings = vectors.filter("side = 1").select(F.col("name").alias("wording"), "licence", "term", F.col("w").alias("b"))
-    near = ours.join(wordings, "term").groupBy("name", "wording", "licence").agg(F.round(F.sum(F.col("a") * F.col("b")), 9).alias("similarity")).filter(F.col("similarity") >= least)
-    best = near.groupBy("name").agg(F.min(F.struct((-F.col("similarity")).alias("s"), "licence")).alias("m"))
-    return best.select(F.col("name").alias("notice"), "m.licence", (-F.col("m.s")).alias("similarity"))
+    wordings = known.select("licence", terms(F.col("text")).alias("all")).filter(F.size("all") > 0).distinct()
+    seen = wordings.select(F.explode(F.array_distinct("all")).alias("t")).groupBy("t").agg(F.count("*").alias("df"))
+    # Squares of the weights, as the cosine adds up only these.
+    weights = seen.agg(F.map_from_entries(F.collect_list(F.struct("t", F.pow(1 + F.log("df"), F.lit(-2.0))))).alias("weights"))
+
+    def weighed(words: str) -> Column:
+        return F.transform(words, lambda t: F.struct(t.alias("t"), F.coalesce(F.col("weights")[t], F.lit(1.0)).alias("w")))
+
+    theirs = wordings.crossJoin(F.broadcast(weights)).select("licence", F.size("all").alias("n"), F.array_distinct(weighed("all")).alias("wording"))
+    lines = notices.select("notice").distinct().withColumn("all", terms(F.col("notice")))
+    ours = lines.crossJoin(F.broadcast(weights)).select("notice", weighed("all").alias("words"))
+    # No stretch of a line is similar enough if the whole line lacks too much of the wording.
+    there = F.filter("wording", lambda x: F.array_contains(F.col("words.t"), x.t))
+    pairs = ours.join(F.broadcast(theirs), _total(there) >= least * least * _total(F.col("wording")) - 1e-9)
+
+    def similarity(stretch: Column) -> Column:
+        shared = F.filter(stretch, lambda x: F.array_contains(F.col("wording.t"), x.t))
+        return _total(shared) / F.sqrt(_total(stretch) * _total(F.col("wording")))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - F.col("n") + 1))
+    each = F.transform(starts, lambda at: F.transform(F.array(F.array_distinct(F.slice("words", at, F.col("n")))), similarity)[0])
+    near = pairs.select("notice", "licence", F.round(F.array_max(each), 9).alias("similarity")).filter(F.col("similarity") >= least)
+    best = near.groupBy("notice").agg(F.min(F.struct((-F.col("similarity")).alias("s"), "licence")).alias("m"))
+    return best.select("notice", "m.licence", (-F.col("m.s")).alias("similarity"))
 
 
 def scan_licences(files: DataFrame, known: DataFrame) -> DataFrame:

@@ -162,6 +162,16 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     }
 
 
+def test_notices_count_in_long_lines_and_large_corpora(spark):
+    rng = random.Random(8)
+    named = [(f"n{i}", f"Copyright {name}. Released under the MIT License.") for i, name in enumerate(words(rng, 300))]
+    around = " ".join(words(rng, 200))
+    tree = [*named, ("long", f"{around} Licensed under the Apache License, Version 2.0 {around}"), ("other", "Released under the Unheard License."), ("talk", f"the license {around}")]
+    files = spark.createDataFrame(tree, "path string, text string")
+    got = {r.path: (r.licence, r.similarity) for r in licences.scan_licences(files, licences.known_notices(spark)).collect()}
+    assert got == {path: ("MIT", 1.0) for path, _ in named} | {"long": ("Apache-2.0", 1.0), "other": (None, None), "talk": (None, None)}
+
+
 def test_urls_follow_rules_then_aliases(spark):
     link = '<link rel="canonical" href="https://bad.example.net/es/1">'
     pages = spark.createDataFrame(
