@@ -1,7 +1,8 @@
 """Find which licence each file of a source tree is under.
 
 Each stretch of a notice line is compared with known wordings of its length, by
-the cosine of their weighted sets of words. A notice in a file holds for that file. A licence file holds for its
+the cosine of their weighted sets of words; an SPDX header names its licence
+itself. A notice in a file holds for that file. A licence file holds for its
 directory and all below it, unless a nearer directory has one of its own.
 """
 
@@ -32,6 +33,8 @@ NOTICES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
 _NOTICE_LINE = r"(?i)licen[sc]e|SPDX|redistribut|permission is hereby"
+# An identifier, or several joined as in ``(MIT OR Apache-2.0)``.
+_SPDX = r"(?i:SPDX-License-Identifier):\s*(\(*[\w.:+-]*\w\+?\)*(?:\s+(?i:AND|OR|WITH)\s+\(*[\w.:+-]*\w\+?\)*)*)"
 _LICENCE_FILE = r"(?i)(^|/)([^/]*\.)?(licen[sc]e|copying|notice)(\.[a-z]+)?$"
 
 
@@ -51,8 +54,11 @@ def match_notices(notices: DataFrame, known: DataFrame, least: float = 0.6) -> D
     known wordings have it; words that none has weigh most. So a notice's
     similarity depends neither on the other notices nor on the text around it.
     Similarities below ``least`` do not count; ties go to the licence that is
-    first by name.
+    first by name. An SPDX header gives what it names, known or not, with
+    similarity 1; ``GPL-3.0-only`` and ``GPL-3.0-or-later`` are ``GPL-3.0``.
     """
+    lines = notices.select("notice", F.regexp_extract("notice", _SPDX, 1).alias("header")).distinct()
+    headed = lines.filter("header <> ''").select("notice", F.regexp_replace("header", r"(?i)-only\b|-or-later\b|\+", "").alias("licence"), F.lit(1.0).alias("similarity"))
     wordings = known.select("licence", terms(F.col("text")).alias("all")).filter(F.size("all") > 0).distinct()
     seen = wordings.select(F.explode(F.array_distinct("all")).alias("t")).groupBy("t").agg(F.count("*").alias("df"))
     # Squares of the weights, as the cosine adds up only these.
@@ -62,8 +68,7 @@ def match_notices(notices: DataFrame, known: DataFrame, least: float = 0.6) -> D
         return F.transform(words, lambda t: F.struct(t.alias("t"), F.coalesce(F.col("weights")[t], F.lit(1.0)).alias("w")))
 
     theirs = wordings.crossJoin(F.broadcast(weights)).select("licence", F.size("all").alias("n"), F.array_distinct(weighed("all")).alias("wording"))
-    lines = notices.select("notice").distinct().withColumn("all", terms(F.col("notice")))
-    ours = lines.crossJoin(F.broadcast(weights)).select("notice", weighed("all").alias("words"))
+    ours = lines.filter("header = ''").withColumn("all", terms(F.col("notice"))).crossJoin(F.broadcast(weights)).select("notice", weighed("all").alias("words"))
     # No stretch of a line is similar enough if the whole line lacks too much of the wording.
     there = F.filter("wording", lambda x: F.array_contains(F.col("words.t"), x.t))
     pairs = ours.join(F.broadcast(theirs), _total(there) >= least * least * _total(F.col("wording")) - 1e-9)
@@ -76,7 +81,7 @@ def match_notices(notices: DataFrame, known: DataFrame, least: float = 0.6) -> D
     each = F.transform(starts, lambda at: F.transform(F.array(F.array_distinct(F.slice("words", at, F.col("n")))), similarity)[0])
     near = pairs.select("notice", "licence", F.round(F.array_max(each), 9).alias("similarity")).filter(F.col("similarity") >= least)
     best = near.groupBy("notice").agg(F.min(F.struct((-F.col("similarity")).alias("s"), "licence")).alias("m"))
-    return best.select("notice", "m.licence", (-F.col("m.s")).alias("similarity"))
+    return best.select("notice", "m.licence", (-F.col("m.s")).alias("similarity")).unionByName(headed)
 
 
 def scan_licences(files: DataFrame, known: DataFrame) -> DataFrame:

@@ -172,6 +172,16 @@ def test_notices_count_in_long_lines_and_large_corpora(spark):
     assert got == {path: ("MIT", 1.0) for path, _ in named} | {"long": ("Apache-2.0", 1.0), "other": (None, None), "talk": (None, None)}
 
 
+def test_spdx_headers_hold_against_the_directory(spark):
+    headers = {
+        "GPL-3.0-only": "GPL-3.0", "Apache-2.0": "Apache-2.0", "MPL-2.0": "MPL-2.0", "BSD-3-Clause": "BSD-3-Clause", "LGPL-2.1-or-later": "LGPL-2.1", "GPL-2.0+": "GPL-2.0",
+        "(MIT OR Apache-2.0)": "(MIT OR Apache-2.0)", "GPL-2.0-only WITH Classpath-exception-2.0": "GPL-2.0 WITH Classpath-exception-2.0",
+    }
+    tree = [("LICENSE", "Released under the MIT License."), ("plain", "code"), *((f"src/{h}", f"/* SPDX-License-Identifier: {h} */\ncode") for h in headers)]
+    got = licences.scan_licences(spark.createDataFrame(tree, "path string, text string"), licences.known_notices(spark)).collect()
+    assert {r.path: (r.licence, r.basis) for r in got} == {"LICENSE": ("MIT", "notice"), "plain": ("MIT", "directory")} | {f"src/{h}": (name, "notice") for h, name in headers.items()}
+
+
 def test_urls_follow_rules_then_aliases(spark):
     link = '<link rel="canonical" href="https://bad.example.net/es/1">'
     pages = spark.createDataFrame(
