@@ -13,11 +13,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.languages import UNKNOWN, predict_languages, train_languages
+from tallyspark.llm.languages import predict_languages, train_languages
 from tallyspark.llm.leaks import find_leaks
 from tallyspark.llm.ngram_join import near_duplicates
 from tallyspark.llm.piece_codec import encode_texts
-from tallyspark.llm.tables import corpus_table, held_out
+from tallyspark.llm.tables import corpus_table, cut, held_out
 from tallyspark.llm.toxicity import score_toxicity, train_toxicity
 from tallyspark.session import ship_package, shared_dir
 
@@ -29,11 +29,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 
-def drop_wordless(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the corpus knows; texts without any letter are in none."""
+def drop_foreign(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents in a language that the corpus knows; texts without any letter are in none.
+
+    A score nearer to chance than to certainty means that no known language is
+    likely. The limit is lower where more than one in 10,000 documents of the
+    held-out fold would fall below it though their language was told rightly.
+    Where no language can be learned or checked, every text with letters stays.
+    """
     ship_package(spark)
+    docs = docs.filter(F.col("text").rlike(r"\p{L}"))
     model = train_languages(docs, ~held_out(F.col("doc_id")))
-    rejected = predict_languages(docs, model).filter(F.col("lang_pred") == UNKNOWN).select("doc_id")
+    if model is None:
+        return docs
+    found = cut(predict_languages(docs, model))
+    clean = docs.filter(held_out(F.col("doc_id"))).select("doc_id", F.col("lang").alias("lang_pred"))
+    lowest = found.join(clean, ["doc_id", "lang_pred"]).agg(F.percentile_approx("score", 0.0001, 100_000)).first()[0]
+    halfway = (1 + 1 / len(model["names"])) / 2
+    rejected = found.filter(F.col("score") < min(halfway, lowest or 0.0)).select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 
@@ -56,7 +69,7 @@ def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 STAGES = [
     ("toxicity", drop_toxic),
-    ("language", drop_wordless),
+    ("language", drop_foreign),
     ("near duplicates", drop_copies),
     ("benchmark leaks", drop_leaks),
     ("encoding", encode),
