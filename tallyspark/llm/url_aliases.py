@@ -45,8 +45,9 @@ def url_path(url: Column) -> Column:
 
 
 def address(url: Column) -> Column:
-    """One name for all spellings of an address: host and path without scheme, query, fragment or closing slash."""
-    return F.when(url_host(url) != "", F.concat(url_host(url), F.regexp_replace(url_path(url), "/+$", "")))
+    """One name for all spellings of an address: host, path and query without scheme, fragment or the path's closing slash."""
+    query = F.regexp_extract(_rest(url), r"^[^?#]*(\?[^#]+)", 1)
+    return F.when(url_host(url) != "", F.concat(url_host(url), F.regexp_replace(url_path(url), "/+$", ""), query))
 
 
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -57,6 +58,7 @@ def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     """
     own = address(F.col(url))
     named = F.array(F.regexp_extract(html, _CANONICAL, 1), F.regexp_extract(html, _REFRESH, 1))
+    named = F.transform(named, lambda link: F.regexp_replace(link, "(?i)&(amp|#38|#x26);", "&"))
     linked = pages.select(own.alias("source"), F.explode(named).alias("link")).select("source", address(F.col("link")).alias("target"))
     plain = pages.select(own.alias("source"), F.regexp_replace(own, r"^(www|m)\.", "").alias("target"))
     return linked.unionByName(plain).filter("source <> target").distinct()
@@ -97,7 +99,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, page_id: st
     at = pages.select(
         F.col(page_id).alias("page_id"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"), address(F.col(url)).alias("address")
     )
-    places = at.select("host", "path", "address").distinct().withColumn("place", F.struct("host", "path"))
+    at = at.withColumn("place", F.struct("host", "path", F.coalesce("address", F.lit("")).alias("address")))
+    places = at.select("host", "path", "address", "place").distinct()
     ruled = match_rules(places, rules, "place")
     judged = places.join(ruled, "place", "left")
     groups = connected_components(links, "source", "target")
@@ -105,9 +108,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, page_id: st
     judged = judged.join(groups, judged.address == groups.node, "left").withColumn("alias_group", group)
     decided = judged.filter("action is not null and alias_group is not null").groupBy("alias_group").agg(F.min("action").alias("shared"))
     verdicts = judged.join(decided, "alias_group", "left").select(
-        F.col("host").alias("h"), F.col("path").alias("p"), "rule", F.coalesce("action", "shared", F.lit("allow")).alias("verdict")
+        "place", "rule", F.coalesce("action", "shared", F.lit("allow")).alias("verdict")
     )
-    return at.join(verdicts, (at.host == verdicts.h) & (at.path == verdicts.p), "left").select("page_id", "host", "path", "rule", "verdict")
+    return at.join(verdicts, "place", "left").select("page_id", "host", "path", "rule", "verdict")
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
