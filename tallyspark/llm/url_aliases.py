@@ -26,6 +26,7 @@ DEFAULT_RULES = [
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*["']?([^"'\s>]+)"""
+_BASE = r"""(?is)<base\b[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)"""
 
 
 def _rest(url: Column) -> Column:
@@ -50,6 +51,24 @@ def address(url: Column) -> Column:
     return F.when(url_host(url) != "", F.concat(url_host(url), F.regexp_replace(url_path(url), "/+$", ""), query))
 
 
+def resolve(link: Column, page: Column) -> Column:
+    """The full url that a link on a page leads to, also where it leaves out the scheme, host or folder."""
+    path, rest = F.regexp_extract(link, r"^[^?#]*", 0), F.regexp_extract(link, r"^[^?#]*(.*)", 1)
+    folder = F.concat(F.regexp_replace(url_path(page), r"/?[^/]*$", ""), F.lit("/"))
+    whole = F.when(path == "", url_path(page)).when(F.startswith(path, F.lit("/")), path).otherwise(F.concat(folder, path))
+    # '..' takes back the step before it, but never the empty one before the first slash.
+    steps = F.aggregate(
+        F.split(whole, "/"), F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).when(step == ".", done).otherwise(F.concat(done, F.array(step))),
+    )
+    return (
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+        .when(link.rlike("^(#|$)"), page)
+        .when(F.startswith(link, F.lit("//")), F.concat(F.regexp_extract(page, "^[^:/?#]*:", 0), link))
+        .otherwise(F.concat(F.regexp_extract(page, "^[^:/?#]*://[^/?#]*", 0), F.array_join(steps, "/"), rest))
+    )
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Alias edges ``source, target`` between addresses.
 
@@ -59,7 +78,9 @@ def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     own = address(F.col(url))
     named = F.array(F.regexp_extract(html, _CANONICAL, 1), F.regexp_extract(html, _REFRESH, 1))
     named = F.transform(named, lambda link: F.regexp_replace(link, "(?i)&(amp|#38|#x26);", "&"))
-    linked = pages.select(own.alias("source"), F.explode(named).alias("link")).select("source", address(F.col("link")).alias("target"))
+    base = resolve(F.regexp_extract(html, _BASE, 1), F.col(url))
+    linked = pages.select(own.alias("source"), base.alias("base"), F.explode(named).alias("link")).filter("link <> ''")
+    linked = linked.select("source", address(resolve(F.col("link"), F.col("base"))).alias("target"))
     plain = pages.select(own.alias("source"), F.regexp_replace(own, r"^(www|m)\.", "").alias("target"))
     return linked.unionByName(plain).filter("source <> target").distinct()
 
@@ -101,9 +122,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, page_id: st
     )
     at = at.withColumn("place", F.struct("host", "path", F.coalesce("address", F.lit("")).alias("address")))
     places = at.select("host", "path", "address", "place").distinct()
+    groups = connected_components(links, "source", "target")
+    # Rules also decide addresses that pages only link to; these have lost their closing slash.
+    full = F.concat(F.lit("://"), "address")
+    unseen = groups.select(F.col("node").alias("address")).join(places, "address", "left_anti").select(url_host(full).alias("host"), F.concat(url_path(full), F.lit("/")).alias("path"), "address")
+    places = places.unionByName(unseen.withColumn("place", F.struct("host", "path", "address")))
     ruled = match_rules(places, rules, "place")
     judged = places.join(ruled, "place", "left")
-    groups = connected_components(links, "source", "target")
     group = F.coalesce("component", "address")
     judged = judged.join(groups, judged.address == groups.node, "left").withColumn("alias_group", group)
     decided = judged.filter("action is not null and alias_group is not null").groupBy("alias_group").agg(F.min("action").alias("shared"))
