@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.orders_job import process_uploads, stored_snapshots
+from ..plans.store import read_table
+from ..sources.tables import ORDER_EXPORT_ROWS, SCHEMAS
 
 MANIFEST_SCHEMA = (
     "upload_id bigint, batch_id string, platform string, shop_name string, measured_at timestamp_ntz, "
@@ -25,7 +27,7 @@ MANIFEST_SCHEMA = (
 def start_upload_stream(
     spark: SparkSession,
     landing: str,
-    lines: DataFrame,
+    lines: str,
     shops: DataFrame,
     warehouse: str,
     checkpoint: str,
@@ -34,9 +36,11 @@ def start_upload_stream(
 ):
     """Start the stream; returns the StreamingQuery.
 
-    ``lines`` holds export lines (upload_id, row_no, cells); each micro-batch
-    reads only the lines of its own uploads, so a table partitioned by
-    upload_id is pruned to those partitions.
+    ``lines`` is a Parquet folder of export lines (upload_id, row_no, cells).
+    Each micro-batch lists it anew, so lines may land while the stream runs, but
+    an upload's lines have to be there before its manifest. Only the lines of
+    the batch's own uploads are read: a folder partitioned by upload_id is
+    pruned to those partitions.
     """
     manifests = (
         spark.readStream.schema(MANIFEST_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
@@ -47,7 +51,7 @@ def start_upload_stream(
         ids = [r.upload_id for r in arrived.select("upload_id").collect()]
         if not ids:
             return
-        own_lines = lines.where(F.col("upload_id").isin(ids))
+        own_lines = read_table(spark, lines, SCHEMAS[ORDER_EXPORT_ROWS]).where(F.col("upload_id").isin(ids))
         process_uploads(spark, arrived, own_lines, shops, warehouse)
 
     writer = manifests.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
@@ -58,7 +62,7 @@ def start_upload_stream(
 def stream_order_uploads(
     spark: SparkSession,
     landing: str,
-    lines: DataFrame,
+    lines: str,
     shops: DataFrame,
     warehouse: str,
     checkpoint: str,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from tallyspark.plans import export as X
 from tallyspark.plans import materials_job as MJ
 from tallyspark.plans import orders_job as OJ
 from tallyspark.plans import videos_job as VJ
-from tallyspark.streaming.uploads_stream import stream_order_uploads
+from tallyspark.streaming.uploads_stream import start_upload_stream, stream_order_uploads
 from tallyspark.streaming.videos_stream import stream_video_payloads
 
 from .test_order_rules import DOUYIN_HEADER, ROWS_SCHEMA, UPLOAD_SCHEMA, _shops
@@ -70,12 +71,13 @@ def test_ingest_is_idempotent_and_rollback_restores(spark, scratch):
 def test_stream_matches_batch_across_restarts(spark, scratch):
     uploads, rows, shops = _tables(spark)
     batch = _sorted(OJ.ingest_order_uploads(spark, uploads, rows, shops, f"{scratch}/batch"))
-    landing = f"{scratch}/landing"
+    landing, lines = f"{scratch}/landing", f"{scratch}/lines"
+    rows.write.partitionBy("upload_id").parquet(lines)
     # Later uploads land first; the stream stops and restarts between the two drops.
     uploads.where("upload_id >= 3").write.option("maxRecordsPerFile", 1).mode("append").parquet(landing)
-    stream_order_uploads(spark, landing, rows, shops, f"{scratch}/wh", f"{scratch}/ckpt", files_per_batch=1)
+    stream_order_uploads(spark, landing, lines, shops, f"{scratch}/wh", f"{scratch}/ckpt", files_per_batch=1)
     uploads.where("upload_id < 3").write.option("maxRecordsPerFile", 1).mode("append").parquet(landing)
-    streamed = stream_order_uploads(spark, landing, rows, shops, f"{scratch}/wh", f"{scratch}/ckpt", files_per_batch=1)
+    streamed = stream_order_uploads(spark, landing, lines, shops, f"{scratch}/wh", f"{scratch}/ckpt", files_per_batch=1)
     assert _sorted(streamed) == batch
     audit = {r.upload_id: r.status for r in OJ.stored_audit(spark, f"{scratch}/wh").collect()}
     assert audit[1] == "accepted" and audit[3] == "replay"
@@ -83,6 +85,23 @@ def test_stream_matches_batch_across_restarts(spark, scratch):
     assert detail_uploads == {1, 2}
 
 
+def test_running_stream_sees_lines_that_land_later(spark, scratch):
+    uploads, rows, shops = _tables(spark)
+    landing, lines = f"{scratch}/landing", f"{scratch}/lines"
+    uploads.limit(0).write.parquet(landing)
+    query = start_upload_stream(spark, landing, lines, shops, f"{scratch}/wh", f"{scratch}/ckpt", available_now=False)
+    try:
+        query.processAllAvailable()
+        rows.where("upload_id = 1").write.mode("append").partitionBy("upload_id").parquet(lines)
+        uploads.where("upload_id = 1").write.mode("append").parquet(landing)
+        deadline = time.monotonic() + 150
+        while not (audit := OJ.stored_audit(spark, f"{scratch}/wh").collect()) and query.isActive and time.monotonic() < deadline:
+            time.sleep(1)
+    finally:
+        query.stop()
+    assert [(r.upload_id, r.status, r.rows) for r in audit] == [(1, "accepted", 3)]
+
+
 def test_export_round_trip(spark, scratch):
     uploads, rows, shops = _tables(spark)
     snaps = OJ.ingest_order_uploads(spark, uploads, rows, shops, f"{scratch}/wh")
