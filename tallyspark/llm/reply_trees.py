@@ -32,7 +32,7 @@ def chain_turns(turns: DataFrame, conv: str = "conv_id", turn: str = "turn", rol
     """Flat conversations as reply trees: each row answers the row before it.
 
     Rows of one conversation are put in order of turn (null first), then role and text,
-    so repeated rows stay and ties have one order.
+    so repeated rows stay and ties have one order. Rows without a conversation id make up one conversation.
     Returns ``tree, node, parent, role, text, score``.
     """
     order = Window.partitionBy("tree").orderBy(F.col(turn).asc_nulls_first(), "role", "text")
@@ -53,8 +53,10 @@ def best_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
     doubles how far every node sees towards its root, so a tree of depth d
     takes log2(d) joins. Only the chosen leaves are then expanded, down the
     same steps. Messages whose parent is missing, or that reply to themselves
-    in a circle, hang on no root and are left out.
+    in a circle, hang on no root and are left out. A null tree is a tree like others.
     """
+    # Two nulls are not equal, but two structs that hold null are.
+    messages = messages.withColumn("tree", F.struct("tree"))
     score = F.coalesce(F.col("score").cast("double"), F.lit(0.0))
     step = cut(
         messages.select("tree", "node", F.col("parent").alias("up"), score.alias("total"), F.lit(1).cast("long").alias("seen"))
@@ -82,7 +84,7 @@ def best_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
         jump = hop.filter("up is not null")
         higher = path.join(jump, ["tree", "node"]).select("tree", "leaf", (F.col("place") - F.col("seen")).alias("place"), F.col("up").alias("node"))
         path = path.unionByName(higher)
-    return path
+    return path.withColumn("tree", F.col("tree.tree"))
 
 
 def format_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
@@ -94,9 +96,9 @@ def format_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
     as empty; line feeds in a role become spaces; extra columns are not read.
     """
     text = messages.select(
-        "tree", "node", F.translate(F.coalesce("role", F.lit("")), "\n", " ").alias("role"), F.coalesce("text", F.lit("")).alias("text")
+        F.struct("tree").alias("tree"), "node", F.translate(F.coalesce("role", F.lit("")), "\n", " ").alias("role"), F.coalesce("text", F.lit("")).alias("text")
     )
-    turns = best_paths(messages, keep).join(text, ["tree", "node"])
+    turns = best_paths(messages, keep).withColumn("tree", F.struct("tree")).join(text, ["tree", "node"]).withColumn("tree", F.col("tree.tree"))
     pieces = F.array(
         F.struct(F.concat(F.lit(BEGIN), escape(F.col("role")), F.lit("\n")).alias("text"), F.lit(False).alias("in_loss")),
         F.struct(escape(F.col("text")).alias("text"), (F.col("role") == "assistant").alias("in_loss")),
