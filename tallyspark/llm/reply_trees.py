@@ -61,14 +61,16 @@ def best_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
     step = cut(
         messages.select("tree", "node", F.col("parent").alias("up"), score.alias("total"), F.lit(1).cast("long").alias("seen"))
     )
+    largest = step.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
     steps = []
     while True:
         steps.append(step.select("tree", "node", "up", "seen"))
+        # A way longer than the largest tree has messages goes round in a circle.
+        if 2 ** (len(steps) - 1) >= largest or step.filter("up is not null").isEmpty():
+            break
         further = step.select("tree", F.col("node").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("seen").alias("beyond"))
         # A missing parent leaves no match: such nodes drop out here.
         open_ends = step.filter("up is not null").join(further, ["tree", "up"])
-        if len(steps) > 62 or open_ends.isEmpty():
-            break
         step = cut(
             step.filter("up is null").unionByName(
                 open_ends.select("tree", "node", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"), (F.col("seen") + F.col("beyond")).alias("seen"))
@@ -79,11 +81,12 @@ def best_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
     leaves = rooted.join(answered, ["tree", "node"], "left_anti").withColumn("mean", F.col("total") / F.col("seen"))
     # Ranking keeps one running list of `keep` leaves per tree, however many leaves there are.
     ranked = leaves.withColumn("rank", F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("mean"), "node"))).filter(F.col("rank") <= keep)
-    path = ranked.select("tree", F.col("node").alias("leaf"), F.col("seen").alias("place"), "node")
+    path = cut(ranked.select("tree", F.col("node").alias("leaf"), F.col("seen").alias("place"), "node"))
     for hop in reversed(steps):
         jump = hop.filter("up is not null")
         higher = path.join(jump, ["tree", "node"]).select("tree", "leaf", (F.col("place") - F.col("seen")).alias("place"), F.col("up").alias("node"))
-        path = path.unionByName(higher)
+        # Cut each time: the next pass reads these rows twice, and plans would double.
+        path = cut(path.unionByName(higher))
     return path.withColumn("tree", F.col("tree.tree"))
 
 
