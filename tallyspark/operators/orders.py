@@ -247,16 +247,10 @@ def latest_order_state(detail: DataFrame) -> DataFrame:
     """Keep each order's lines only from the newest batch that lists it.
 
     The newest batch per (platform, shop, order id) is a window maximum over
-    that order's lines, which are bounded by the uploads that list the order;
-    one pass, no second read of the detail. Lines with a blank order id are
-    all kept.
+    that order's lines, which are bounded by the uploads that list the order.
+    Lines with a blank order id are all kept: each is an order of its own.
     """
-    order = Window.partitionBy("platform", "shop_name", "order_id")
-    keyed = detail.where(~blank(F.col("order_id")))
-    newest = F.max(F.struct("update_at", "batch_id")).over(order)
-    kept = keyed.withColumn("_newest", newest).where(
-        (F.col("_newest.update_at") == F.col("update_at")) & (F.col("_newest.batch_id") == F.col("batch_id"))
-    )
-    return kept.select(*DETAIL_COLUMNS).unionByName(
-        detail.where(blank(F.col("order_id"))).select(*DETAIL_COLUMNS)
-    )
+    alone = F.when(blank(F.col("order_id")), F.struct("batch_id", "row_no"))
+    order = Window.partitionBy("platform", "shop_name", "order_id", alone)
+    batch = F.struct("update_at", "batch_id")
+    return detail.withColumn("_newest", F.max(batch).over(order)).where(F.col("_newest") == batch).select(*DETAIL_COLUMNS)

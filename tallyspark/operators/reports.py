@@ -138,55 +138,40 @@ def _fold(report: DataFrame, period: Column, fold_when: Column) -> DataFrame:
     """Fold rows whose period qualifies into one row per section and period.
 
     ``period`` names the bucket a day belongs to; ``fold_when`` is evaluated
-    over the bucket's window and says whether the bucket folds. Folded buckets
-    are aggregated, the others pass through day by day, in one grouped plan.
+    over the bucket's window and says whether the bucket folds. Days that do not
+    fold are buckets of their own, so one aggregate gives both kinds of rows.
     """
     tagged = report.withColumn("_period", period).withColumn("_fold", F.coalesce(fold_when, F.lit(False)))
-    folded = (
-        tagged.where("_fold")
-        .groupBy(*SECTION_KEYS, "_period")
-        .agg(
-            *[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS],
-            F.min("order_date").alias("period_start"),
-            F.max("order_date").alias("period_end"),
-            F.max_by("update_time", "order_date").alias("update_time"),
-        )
-        .select(
-            *SECTION_KEYS,
-            "period_start",
-            "period_end",
-            F.when(
-                F.col("period_start") == F.col("period_end"), F.date_format("period_start", "yyyy-MM-dd")
-            )
-            .otherwise(
-                F.concat(
-                    F.date_format("period_start", "yyyy-MM-dd"),
-                    F.lit(FOLD_SEPARATOR),
-                    F.date_format("period_end", "yyyy-MM-dd"),
-                )
-            )
-            .alias("period_label"),
-            *COUNT_COLUMNS,
-            pct(F.col("pre_refund"), F.col("paid_count")).alias("pre_pct"),
-            pct(F.col("post_refund"), F.col("paid_count")).alias("post_pct"),
-            pct(F.col("pre_refund") + F.col("post_refund"), F.col("paid_count")).alias("total_pct"),
-            "update_time",
-            F.lit(True).alias("is_converged"),
-        )
+    rows = tagged.groupBy(*SECTION_KEYS, "_period", "_fold", F.when(~F.col("_fold"), F.col("order_date")).alias("_day")).agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS],
+        *[F.max(c).alias(f"_{c}") for c in ("pre_pct", "post_pct", "total_pct")],
+        F.min("order_date").alias("period_start"),
+        F.max("order_date").alias("period_end"),
+        F.max(F.struct("order_date", "update_time"))["update_time"].alias("update_time"),
     )
-    open_days = tagged.where(~F.col("_fold")).select(
+    first, last = (F.date_format(c, "yyyy-MM-dd") for c in ("period_start", "period_end"))
+
+    def percentage(name: str, refunds: Column) -> Column:
+        return F.when(F.col("_fold"), pct(refunds, F.col("paid_count"))).otherwise(F.col(f"_{name}")).alias(name)
+
+    return rows.select(
         *SECTION_KEYS,
-        F.col("order_date").alias("period_start"),
-        F.col("order_date").alias("period_end"),
-        F.date_format("order_date", "yyyy-MM-dd").alias("period_label"),
+        "period_start",
+        "period_end",
+        F.when(F.col("period_start") == F.col("period_end"), first).otherwise(F.concat(first, F.lit(FOLD_SEPARATOR), last)).alias("period_label"),
         *COUNT_COLUMNS,
-        "pre_pct",
-        "post_pct",
-        "total_pct",
+        percentage("pre_pct", F.col("pre_refund")),
+        percentage("post_pct", F.col("post_refund")),
+        percentage("total_pct", F.col("pre_refund") + F.col("post_refund")),
         "update_time",
-        F.lit(False).alias("is_converged"),
+        F.col("_fold").alias("is_converged"),
     )
-    return folded.select(*FOLDED_COLUMNS).unionByName(open_days.select(*FOLDED_COLUMNS))
+
+
+def _settled(threshold: float) -> Column:
+    w = Window.partitionBy(*SECTION_KEYS, "_period")
+    paid, open_lines = F.sum("paid_count").over(w), F.sum("uncompleted").over(w)
+    return F.col("_period").isNotNull() & (paid > 0) & ((open_lines / paid.cast("double")) < threshold)
 
 
 def converge_weeks(report: DataFrame, threshold: float = SETTLED_UNCOMPLETED_SHARE) -> DataFrame:
@@ -196,11 +181,7 @@ def converge_weeks(report: DataFrame, threshold: float = SETTLED_UNCOMPLETED_SHA
     (exactly 1% stays open). Per section the six totals are preserved. A row
     without a readable day never folds.
     """
-    w = Window.partitionBy(*SECTION_KEYS, "_period")
-    paid = F.sum("paid_count").over(w)
-    unc = F.sum("uncompleted").over(w)
-    settled = F.col("_period").isNotNull() & (paid > 0) & ((unc / paid.cast("double")) < threshold)
-    return _fold(report, _week_start(F.col("order_date")), settled)
+    return _fold(report, _week_start(F.col("order_date")), _settled(threshold))
 
 
 def fold_half_month(
@@ -210,15 +191,10 @@ def fold_half_month(
 ) -> DataFrame:
     """For chosen platforms fold days 1-14 of each month, settled or not; others fold weekly."""
     chosen = F.col("platform").isin(list(platforms))
-    half = report.where(chosen)
-    rest = report.where(~chosen)
     early = F.dayofmonth("order_date") <= 14
-    month_fold = _fold(
-        half,
-        F.when(early, F.trunc("order_date", "month")).otherwise(F.col("order_date")),
-        F.coalesce(early, F.lit(False)),
-    )
-    return month_fold.unionByName(converge_weeks(rest, threshold))
+    half = F.when(early, F.trunc("order_date", "month")).otherwise(F.col("order_date"))
+    period = F.when(chosen, half).otherwise(_week_start(F.col("order_date")))
+    return _fold(report, period, F.when(chosen, early).otherwise(_settled(threshold)))
 
 
 def global_refund_report(report_rows: DataFrame, shop: str | None = None, threshold: float = SETTLED_UNCOMPLETED_SHARE) -> DataFrame:

@@ -45,6 +45,13 @@ LIBRARY_COLUMNS = [
 COUNT_NAMES = ["digg_count", "comment_count", "share_count", "collect_count"]
 
 
+# Up to the next bare number of a JSON text, strings skipped whole; then the number.
+BARE_NUMBER = (
+    r"""\G((?:[^"'0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|'[^'\\]*+(?:\\.[^'\\]*+)*+')*+)"""
+    r"""(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,\]}])"""
+)
+
+
 def read_video_payloads(payloads: DataFrame) -> DataFrame:
     """Accept or reject each pushed body, keeping its items as text.
 
@@ -55,7 +62,9 @@ def read_video_payloads(payloads: DataFrame) -> DataFrame:
     body = F.col("body")
     as_object = F.from_json(body, "map<string,string>")
     as_array = F.from_json(body, "array<string>")
-    items = F.from_json(body, "raw_data array<string>").getField("raw_data")
+    # The parser would rewrite a number such as 1.50, so bare numbers are put in quotes first.
+    quoted = F.when(body.rlike(r"[\[,]\s*-?[0-9]"), F.regexp_replace(body, BARE_NUMBER, '$1"$2"')).otherwise(body)
+    items = F.from_json(quoted, "raw_data array<string>").getField("raw_data")
     parsed = payloads.select(
         "arrival_seq",
         "received_at",

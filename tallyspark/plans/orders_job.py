@@ -26,12 +26,15 @@ from ..operators import orders as O
 from ..operators import uploads as U
 from . import schemas
 from ..session import shared_dir
-from .store import drop_partitions, read_table, table_path, write_partitions
+from .store import drop_partitions, exists, read_table, replace_table, table_path, write_partitions
 
 AUDIT = "upload_audit"
 QUARANTINE = "upload_quarantine"
 DETAIL = "raw_orders"
 SNAPSHOTS = "daily_snapshots"
+COMPLETE = "complete"
+EXPORT_AUDIT = "export_audit"
+EXPORT_QUARANTINE = "export_quarantine"
 
 
 # The audit and quarantine tables are manifest-sized; they are stored in a
@@ -59,6 +62,7 @@ def _merged_audit(spark: SparkSession, gated: DataFrame, uploads: DataFrame, war
         "file_name",
         F.col("platform").alias("form_platform"),
         F.col("shop_name").alias("form_shop_name"),
+        "received_at",
     )
     arriving = gated.join(form, "upload_id").select(
         "upload_id",
@@ -73,6 +77,7 @@ def _merged_audit(spark: SparkSession, gated: DataFrame, uploads: DataFrame, war
         "file_name",
         "form_platform",
         "form_shop_name",
+        "received_at",
     )
     stored = _audit_table(spark, warehouse)
     touched = arriving.select("batch_id").distinct()
@@ -91,6 +96,7 @@ def _merged_audit(spark: SparkSession, gated: DataFrame, uploads: DataFrame, war
             "file_name",
             "form_platform",
             "form_shop_name",
+            "received_at",
         )
     )
     both = arriving.unionByName(same_batches)
@@ -103,7 +109,7 @@ def _merged_audit(spark: SparkSession, gated: DataFrame, uploads: DataFrame, war
         .otherwise(F.lit("replay"))
     )
     columns = ["upload_id", "batch_id", "status", "missing", "rows", "non_blank", "file_name", "form_platform",
-               "form_shop_name", "batch_bucket"]
+               "form_shop_name", "received_at", "batch_bucket"]
     recomputed = both.select(*columns[:2], status.alias("status"), *columns[3:-1], _bucket().alias("batch_bucket"))
     buckets = recomputed.select("batch_bucket").distinct()
     carried = stored.join(buckets, "batch_bucket", "left_semi").join(touched, "batch_id", "left_anti")
@@ -192,6 +198,32 @@ def ingest_order_uploads(
     return stored_snapshots(spark, warehouse)
 
 
+def order_store(
+    spark: SparkSession,
+    uploads: DataFrame,
+    rows: DataFrame,
+    shops: DataFrame,
+    warehouse: str,
+    alias_shop: str = DEFAULT_ALIAS_SHOP,
+) -> str:
+    """The warehouse, with every given upload stored; one that was filled before is left as it is.
+
+    The last step writes a mark, so a run that broke off is done again from the start.
+    """
+    mark = table_path(warehouse, COMPLETE)
+    if not exists(spark, mark):
+        process_uploads(spark, uploads, rows, shops, warehouse, alias_shop)
+        spark.range(1).write.mode("overwrite").parquet(mark)
+    return warehouse
+
+
+def store_export_audit(spark: SparkSession, uploads: DataFrame, warehouse: str) -> DataFrame:
+    """Store the header audit of every upload, and the rejected ones with their reason; return the audit as stored."""
+    audit = replace_table(U.validate_exports(uploads), table_path(warehouse, EXPORT_AUDIT))
+    replace_table(audit.where(~F.col("accepted")), table_path(warehouse, EXPORT_QUARANTINE))
+    return audit
+
+
 def rollback_order_batches(spark: SparkSession, warehouse: str, batch_ids) -> DataFrame:
     """Delete batches from the stored snapshots, then from the detail; report rows removed.
 

@@ -17,7 +17,7 @@ DAILY_SNAPSHOTS = (
 )
 UPLOAD_AUDIT = (
     "upload_id bigint, batch_id string, status string, missing array<string>, rows bigint, non_blank bigint, "
-    "file_name string, form_platform string, form_shop_name string, batch_bucket int"
+    "file_name string, form_platform string, form_shop_name string, received_at timestamp_ntz, batch_bucket int"
 )
 MATERIAL_REPORTS = (
     "row_no int, upload_time timestamp_ntz, original_filename string, material_id string, material_name string, "

@@ -90,6 +90,19 @@ def drop_partitions(spark: SparkSession, path: str, schema: StructType, key: str
 
 
 def content_name(rows: DataFrame, *columns: str) -> str:
-    """A load's name from its content: equal rows in any order give the same name."""
-    found = rows.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64(*columns)).alias("h")).first()
-    return f"load-{found.n}-{(found.h or 0) & (2**64 - 1):016x}"
+    """A load's name from its content: equal rows in any order give the same name, repeats included."""
+    total = F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))
+    found = rows.agg(F.count("*").alias("n"), total.alias("h")).first()
+    return f"load-{found.n}-{int(found.h or 0) & (2**64 - 1):016x}"
+
+
+def files_name(spark: SparkSession, paths: list[str]) -> str:
+    """A name for the present state of input files, from their paths, sizes and times of change; contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return content_name(files.select("path", "length", "modificationTime"), "path", "length", "modificationTime")
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a small table whole in place of an earlier one; return the rows as stored."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

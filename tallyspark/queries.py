@@ -27,8 +27,9 @@ from .plans import materials_job as MJ
 from .plans import orders_job as OJ
 from .plans import sync_job as SJ
 from .plans import videos_job as VJ
+from .plans.store import files_name
 from .session import warehouse_for
-from .sources.tables import Inputs
+from .sources.tables import ORDER_EXPORT_ROWS, ORDER_UPLOADS, SHOP_DIRECTORY, Inputs, table_path
 
 
 def job_warehouse(spark: SparkSession, source: str, job: str) -> str:
@@ -37,24 +38,22 @@ def job_warehouse(spark: SparkSession, source: str, job: str) -> str:
 
 
 class OrderData:
-    """The order pipeline's lazy stages over one input folder."""
+    """The order reports' stages over one input folder.
+
+    Every upload is stored first, once for each state of the input files; the
+    reports then read the stored detail and snapshots, not the raw lines.
+    """
 
     def __init__(self, spark: SparkSession, source: str, alias_shop: str = DEFAULT_ALIAS_SHOP):
         self.spark = spark
-        self.inputs = Inputs(spark, source)
-        self.alias_shop = alias_shop
-
-    @property
-    def uploads(self) -> DataFrame:
-        return self.inputs.order_uploads
-
-    @property
-    def rows(self) -> DataFrame:
-        return self.inputs.order_export_rows
+        self.inputs = t = Inputs(spark, source)
+        state = files_name(spark, [table_path(source, n) for n in (ORDER_UPLOADS, ORDER_EXPORT_ROWS, SHOP_DIRECTORY)])
+        place = f"{job_warehouse(spark, source, 'order-reports')}/{state}"
+        self.warehouse = OJ.order_store(spark, t.order_uploads, t.order_export_rows, t.shop_directory, place, alias_shop)
 
     @cached_property
     def detail(self) -> DataFrame:
-        return O.conform_orders(self.uploads, self.rows, self.inputs.shop_directory, self.alias_shop)
+        return OJ.stored_detail(self.spark, self.warehouse)
 
     @cached_property
     def reportable(self) -> DataFrame:
@@ -67,7 +66,7 @@ class OrderData:
 
     @cached_property
     def snapshots(self) -> DataFrame:
-        return O.daily_metrics(self.reportable)
+        return OJ.stored_snapshots(self.spark, self.warehouse)
 
     @cached_property
     def latest(self) -> DataFrame:
@@ -103,9 +102,7 @@ class OrderData:
 
 
 def validate_exports(spark: SparkSession, source: str) -> DataFrame:
-    return U.validate_exports(Inputs(spark, source).order_uploads).select(
-        "upload_id", "batch_id", "platform", "headers", "missing", "accepted", "reason"
-    )
+    return OJ.store_export_audit(spark, Inputs(spark, source).order_uploads, job_warehouse(spark, source, "audits"))
 
 
 def check_time_column(spark: SparkSession, source: str) -> DataFrame:
