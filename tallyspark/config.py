@@ -98,6 +98,21 @@ MATERIAL_TEXT_COLUMNS = [
     "tags",
 ]
 MATERIAL_MEASURES = ["total_cost", "basic_cost", "additional_cost", "additional_roi", "total_roi"]
+# Headers of the material report files.
+MATERIAL_HEADERS = {
+    "material_name": "素材名称",
+    "material_id": "素材ID",
+    "material_eval": "素材评估",
+    "material_duration": "素材时长",
+    "material_create_time": "素材创建时间",
+    "material_source": "素材来源",
+    "tags": "标签",
+    "total_cost": "整体消耗",
+    "basic_cost": "基础消耗",
+    "additional_cost": "追投调控消耗",
+    "additional_roi": "追投调控支付ROI",
+    "total_roi": "整体支付ROI",
+}
 MATERIAL_REQUIRED = ["material_id", "material_name"] + MATERIAL_MEASURES
 
 # Video records.

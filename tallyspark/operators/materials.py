@@ -243,6 +243,40 @@ def creative_lifecycle(materials: DataFrame) -> DataFrame:
     )
 
 
+def material_batch_summary(materials: DataFrame) -> DataFrame:
+    """Per report batch: spend, blended return, and creatives that are new, continued, back after a gap or gone.
+
+    Batches are numbered in order of time. Each creative then looks at the numbers
+    of its own batches before and after this one, so a gap is a jump in them; one
+    that is gone counts for the batch in which it is first missing. The blended
+    return weighs each creative's by its cost, and is null without any cost.
+    """
+    reduced = one_per_batch(materials)
+    times = materials.groupBy("batch_id").agg(F.max("upload_time").alias("upload_time"))
+    batches = global_row_number(times, [F.col("upload_time"), F.col("batch_id")], "seq")
+    own = Window.partitionBy("material_id").orderBy("seq")
+    seen = reduced.select("batch_id", "material_id", "total_cost", "total_roi").join(batches.select("batch_id", "seq"), "batch_id")
+    seen = seen.withColumn("before", F.lag("seq").over(own)).withColumn("after", F.lead("seq").over(own))
+    here, spent = F.struct("seq", F.lit(True).alias("present")), F.col("total_cost")
+    missing = F.when(F.col("after").isNull() | (F.col("after") > F.col("seq") + 1), F.struct((F.col("seq") + 1).alias("seq"), F.lit(False).alias("present")))
+    events = seen.select("before", "total_cost", "total_roi", F.explode(F.array(here, missing)).alias("at")).select("*", "at.*").where("seq is not null")
+    present = F.col("present")
+    sums = events.groupBy("seq").agg(
+        F.count_if(present).alias("creatives"),
+        F.count_if(present & F.col("before").isNull()).alias("new_count"),
+        F.count_if(present & (F.col("before") == F.col("seq") - 1)).alias("continued_count"),
+        F.count_if(present & (F.col("before") < F.col("seq") - 1)).alias("returned_count"),
+        F.count_if(~present).alias("gone_count"),
+        F.sum(F.when(present, 0.0).otherwise(spent)).alias("gone_cost"),
+        F.sum(F.when(present, spent).otherwise(0.0)).alias("total_cost"),
+        F.sum(F.when(present, spent * F.col("total_roi"))).alias("_returned"),
+    )
+    return batches.join(sums, "seq").select(
+        "batch_id", "upload_time", "creatives", "new_count", "continued_count", "returned_count", "gone_count", "gone_cost", "total_cost",
+        F.try_divide("_returned", "total_cost").alias("blended_roi"),
+    )
+
+
 REPORT_COLUMNS = (
     DIFF_COLUMNS[:5] + ["baseline_batch_id", "prev_batch"] + DIFF_COLUMNS[5:] + ["rank"]
 )

@@ -30,3 +30,28 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", pa
     return numbered.withColumn(name, (F.col("_local") + F.col("_offset")).cast("int")).drop(
         "_range", "_local", "_offset"
     )
+
+
+LOW_VALUES = 1 << 16
+
+
+def exact_median(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """``keys, median``: the middle whole number of each group, or the mean of the two middle ones.
+
+    Values are first counted by their quotient by 65,536. Only those that share the
+    middle's quotient are then counted one by one, so no task gathers a large group:
+    it sees at most one row for each quotient, or for each value with that quotient.
+    """
+    high = F.floor(F.col(value) / LOW_VALUES).alias("_high")
+    whole = Window.partitionBy(*keys)
+    coarse = df.groupBy(*keys, high).agg(F.count(F.lit(1)).alias("_n"))
+    coarse = coarse.withColumn("_upto", F.sum("_n").over(whole.orderBy("_high"))).withColumn("_all", F.sum("_n").over(whole))
+    middles = F.array(F.floor((F.col("_all") + 1) / 2), F.floor(F.col("_all") / 2) + 1)
+    places = coarse.select(*keys, "_high", (F.col("_upto") - F.col("_n")).alias("_below"), "_upto", F.explode(middles).alias("_place"))
+    places = places.where((F.col("_place") > F.col("_below")) & (F.col("_place") <= F.col("_upto")))
+    wanted = places.groupBy(*keys, "_high", "_below").agg(F.collect_list("_place").alias("_places"))
+    named = df.withColumn("_high", F.floor(F.col(value) / LOW_VALUES)).join(wanted, [*keys, "_high"])
+    fine = named.groupBy(*keys, "_high", "_below", "_places", F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    upto = F.col("_below") + F.sum("_n").over(Window.partitionBy(*keys, "_high").orderBy("_value"))
+    found = fine.withColumn("_upto", upto).withColumn("_hits", F.filter("_places", lambda p: (p > F.col("_upto") - F.col("_n")) & (p <= F.col("_upto"))))
+    return found.groupBy(*keys).agg((F.sum(F.col("_value") * F.size("_hits")) / 2).alias("median"))

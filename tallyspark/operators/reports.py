@@ -285,17 +285,18 @@ def abnormal_orders(
 def daily_scorecard(
     latest: DataFrame,
     classified_lines: DataFrame,
-    day,
+    day=None,
     limit: float = PRE_REFUND_LIMIT,
 ) -> DataFrame:
-    """Score one order day's newest snapshots against the pre-ship refund limit.
+    """Score the newest snapshots of one order day, or of all, against the pre-ship refund limit.
 
     Failing rows list their offending order ids (from their own batch, sorted,
     one entry per line); passing rows list none. The lists are bounded by one
     shop's pre-ship refunds on one day and SKU.
     """
-    day = day if isinstance(day, Column) else F.lit(day).cast("date")
-    day_rows = latest.where(F.col("order_date") == day)
+    if day is not None and not isinstance(day, Column):
+        day = F.lit(day).cast("date")
+    day_rows = latest if day is None else latest.where(F.col("order_date") == day)
     scored = day_rows.select(
         *DAY_KEYS,
         "batch_id",

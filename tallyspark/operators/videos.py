@@ -21,6 +21,8 @@ from ..config import (
     UNSYNCED_LABEL,
 )
 from ..functions.text import WHITESPACE_CLASS, strip_ws
+from ..session import shared_dir
+from .ranking import exact_median, global_row_number
 
 WORD = r"[\p{L}\p{N}_]"
 TOPIC = "#(" + WORD + "+)"
@@ -150,8 +152,8 @@ def conform_videos(keyed: DataFrame) -> DataFrame:
     )
 
 
-def video_tags(keyed: DataFrame) -> DataFrame:
-    """Topic hashtags (all records) and business tags (local videos), in order, repeats kept."""
+def _tag_lists() -> tuple[Column, Column]:
+    """Topic hashtags (all records) and business tags (local videos) of a record's items."""
     lines = _stat_lines(_item(3))
     is_profile = (F.size(lines) > 0) & F.forall(lines, lambda line: line.rlike("^[0-9]+$"))
     topics = F.regexp_extract_all(F.coalesce(_item(1), F.lit("")), F.lit(TOPIC), 1)
@@ -159,6 +161,12 @@ def video_tags(keyed: DataFrame) -> DataFrame:
         ~is_profile,
         F.filter(F.split(F.coalesce(_item(3), F.lit("")), BIZ_SPLIT), lambda t: t != ""),
     ).otherwise(F.array().cast("array<string>"))
+    return topics, biz
+
+
+def video_tags(keyed: DataFrame) -> DataFrame:
+    """Topic hashtags (all records) and business tags (local videos), in order, repeats kept."""
+    topics, biz = _tag_lists()
     tagged = keyed.select(
         "arrival_seq",
         "ukey",
@@ -173,6 +181,36 @@ def video_tags(keyed: DataFrame) -> DataFrame:
     ).select("arrival_seq", "ukey", "attr_type", (F.col("_p") + 1).cast("int").alias("pos"), "attr_value")
 
 
+def tagged_library(keyed: DataFrame) -> DataFrame:
+    """Every video with the tag lists of its first arrival, in one pass: ``ukey, topics, biz_tags, most_plays``.
+
+    ``most_plays`` is the greatest play count over all arrivals of the video.
+    """
+    topics, biz = _tag_lists()
+    first = F.min(F.struct("arrival_seq", topics.alias("topics"), biz.alias("biz_tags"))).alias("_f")
+    videos = keyed.groupBy("ukey").agg(first, F.max(play_count(_item(2))).alias("most_plays"))
+    return videos.select("ukey", "_f.topics", "_f.biz_tags", "most_plays")
+
+
+def tag_performance(tagged: DataFrame) -> DataFrame:
+    """How many videos carry each topic and business tag, and how many plays they reach.
+
+    A tag counts once for a video, with the video's ``most_plays``. Ranks count
+    within topics and within business tags, by total plays, then by the tag.
+    """
+    shared_dir(tagged.sparkSession)
+    lists = F.array(*[F.struct(F.lit(kind).alias("attr_type"), F.array_distinct(tags).alias("values")) for kind, tags in (("TOPIC", "topics"), ("BIZ", "biz_tags"))])
+    uses = tagged.select("ukey", "most_plays", F.inline(lists)).select("ukey", "most_plays", "attr_type", F.explode("values").alias("attr_value")).checkpoint()
+    keys = ["attr_type", "attr_value"]
+    tags = uses.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("videos"), F.sum("most_plays").alias("total_plays"), F.min(F.struct(-F.col("most_plays"), "ukey"))["ukey"].alias("top_ukey")
+    )
+    tags = tags.join(exact_median(uses, keys, "most_plays").withColumnRenamed("median", "median_plays"), keys)
+    ranked = global_row_number(tags, [F.col("attr_type"), F.col("total_plays").desc(), F.col("attr_value")], "_row")
+    starts = ranked.groupBy("attr_type").agg(F.min("_row").alias("_first"))
+    return ranked.join(starts, "attr_type").select(*keys, "videos", "total_plays", "median_plays", "top_ukey", (F.col("_row") - F.col("_first") + 1).alias("rank"))
+
+
 def dedupe_videos(conformed: DataFrame) -> DataFrame:
     """First arrival per key wins; later pushes of a key change nothing."""
     rest = [c for c in LIBRARY_COLUMNS if c not in ("ukey", "first_arrival_seq")]
@@ -224,12 +262,12 @@ def apply_receipts(library: DataFrame, receipts: DataFrame) -> DataFrame:
 
 def label_videos(library: DataFrame, receipts: DataFrame) -> DataFrame:
     """Engagement text for profile videos ('-' otherwise) and the delivery label."""
-    synced = apply_receipts(library, receipts)
+    delivered = receipts.where(F.col("ok")).select("ukey").distinct().withColumn("synced", F.lit(True))
     engagement = F.when(
         F.col("video_source") == PROFILE_VIDEO,
         F.concat_ws(" / ", *[F.coalesce(F.col(c), F.lit(0)).cast("string") for c in COUNT_NAMES]),
     ).otherwise(F.lit("-"))
-    return library.join(synced, "ukey", "left").select(
+    return library.join(delivered, "ukey", "left").select(
         "ukey",
         engagement.alias("engagement"),
         F.when(F.coalesce(F.col("synced"), F.lit(False)), SYNCED_LABEL).otherwise(UNSYNCED_LABEL).alias("sync_label"),

@@ -178,6 +178,13 @@ def stored_audit(spark: SparkSession, warehouse: str) -> DataFrame:
     return _audit_table(spark, warehouse).select("upload_id", "batch_id", "status", "missing", "rows", "non_blank")
 
 
+def stored_arrivals(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per stored batch, the first of its usable uploads to arrive: ``batch_id, upload_id, alerted_at``."""
+    usable = _audit_table(spark, warehouse).where(F.col("status").isin("accepted", "replay"))
+    first = usable.groupBy("batch_id").agg(F.min(F.struct("received_at", "upload_id")).alias("_a"))
+    return first.select("batch_id", "_a.upload_id", F.col("_a.received_at").alias("alerted_at"))
+
+
 def stored_quarantine(spark: SparkSession, warehouse: str) -> DataFrame:
     """Rejected uploads with their reason and the form values they came with."""
     table = read_table(spark, table_path(warehouse, QUARANTINE), schemas.struct(spark, schemas.UPLOAD_AUDIT))

@@ -19,6 +19,10 @@ UPLOAD_AUDIT = (
     "upload_id bigint, batch_id string, status string, missing array<string>, rows bigint, non_blank bigint, "
     "file_name string, form_platform string, form_shop_name string, received_at timestamp_ntz, batch_bucket int"
 )
+REFUND_ALERTS = (
+    "platform string, shop_name string, sku_code string, order_date date, batch_id string, total_pct double, "
+    "threshold double, alerted_at timestamp_ntz, upload_id bigint, load_id string"
+)
 MATERIAL_REPORTS = (
     "row_no int, upload_time timestamp_ntz, original_filename string, material_id string, material_name string, "
     "material_eval string, material_duration string, material_create_time string, material_source string, "

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from .config import DEFAULT_ALIAS_SHOP
 from .operators import materials as M
+from .operators import order_history as H
 from .operators import orders as O
+from .operators import refund_risk as K
 from .operators import reports as R
 from .operators import sync as S
 from .operators import uploads as U
@@ -233,6 +235,35 @@ def report_layout(spark: SparkSession, source: str) -> DataFrame:
     return R.report_layout(OrderData(spark, source).history)
 
 
+def order_line_movement(spark: SparkSession, source: str) -> DataFrame:
+    """The orders behind every snapshot movement."""
+    data = OrderData(spark, source)
+    return H.order_line_movement(data.reportable, data.snapshots)
+
+
+def report_completeness(spark: SparkSession, source: str) -> DataFrame:
+    """Order days that their newest upload covers in part only."""
+    data = OrderData(spark, source)
+    return H.report_completeness(data.latest, data.detail)
+
+
+def refund_maturity(spark: SparkSession, source: str) -> DataFrame:
+    """How refund shares grow with the age of an order day."""
+    return H.refund_maturity(OrderData(spark, source).snapshots)
+
+
+def refund_risk(spark: SparkSession, source: str) -> DataFrame:
+    """Orders under way halfway through the uploads, by how likely they are to end in a refund."""
+    data = OrderData(spark, source)
+    return K.refund_risk(data.reportable, K.halfway(data.detail))
+
+
+def export_scorecards(spark: SparkSession, source: str) -> DataFrame:
+    """Write the scorecard of every order day as CSV; return the rows read back."""
+    data = OrderData(spark, source)
+    return X.export_scorecards(spark, R.daily_scorecard(data.latest, data.classified), job_warehouse(spark, source, "exports") + "/scorecards")
+
+
 # --- ad materials ------------------------------------------------------------
 
 
@@ -292,6 +323,11 @@ def material_diff_report(spark: SparkSession, source: str) -> DataFrame:
     return M.material_diff_report(spark, _materials(spark, source)).orderBy("rank")
 
 
+def material_batch_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Spend, return and coming and going of creatives per report batch."""
+    return M.material_batch_summary(_materials(spark, source))
+
+
 def creative_lifecycle(spark: SparkSession, source: str) -> DataFrame:
     return M.creative_lifecycle(_materials(spark, source))
 
@@ -347,8 +383,12 @@ def dedupe_videos(spark: SparkSession, source: str) -> DataFrame:
 
 
 def videos_with_tags(spark: SparkSession, source: str) -> DataFrame:
-    v = VideoData(spark, source)
-    return V.videos_with_tags(v.library, v.tags)
+    return V.tagged_library(VideoData(spark, source).keyed).select("ukey", "topics", "biz_tags")
+
+
+def tag_performance(spark: SparkSession, source: str) -> DataFrame:
+    """What works in the video library: videos and plays per tag."""
+    return V.tag_performance(V.tagged_library(VideoData(spark, source).keyed))
 
 
 def recent_videos(spark: SparkSession, source: str) -> DataFrame:

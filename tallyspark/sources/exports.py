@@ -1,16 +1,15 @@
 """Raw export files from a landing folder: CSV (any of three encodings, comma or
 tab separated) and workbooks (first sheet), every cell read as text.
 
-Both readers return one long-form row per data line:
-``source_file, row_no, header (cleaned), cells`` — the same shape as the
-order_export_rows table with its upload's header, so the conforming jobs bind
-cells by header name per file and never by position across files.
-
-A first pass decodes each whole file in blocks, inside tasks, to find its
-encoding, delimiter, header and widest line. CSV bodies are then read by Spark's CSV source, one read
-per distinct (encoding, delimiter, header) layout, so files that share a
-layout are read in parallel and reordered columns are never mixed up.
-Workbooks are zip archives; they are parsed inside tasks, one file per task.
+The readers return one row per data line: ``source_file, row_no, header (cleaned),
+cells``, the same shape as the order_export_rows table with its upload's header, so
+the conforming jobs bind cells by header name per file and never by position
+across files. With ``headers=True`` each file also gives a row 0 without cells, so
+that files without any line are seen too.
+
+A CSV file is first scanned for its encoding and for places between two records,
+and is then parsed in ranges of bytes, each in a task of its own. A workbook is a
+zip archive, which cannot be split; it is parsed in one task, row by row.
 """
 
 from __future__ import annotations
@@ -18,30 +17,35 @@ from __future__ import annotations
 import codecs
 import csv
 import io
-import itertools
+import posixpath
 import re
 import zipfile
+from collections.abc import Iterator
+from itertools import chain
 from xml.etree import ElementTree
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_headers
 from ..session import ship_package
 
 BLOCK_BYTES = 1024 * 1024
+RANGE_BYTES = 32 * BLOCK_BYTES
+ROWS_AT_ONCE = 10_000
 ENCODINGS = ["utf-8", "gb18030", "latin-1"]
-SNIFF_SCHEMA = "source_file string, encoding string, delimiter string, header array<string>, width int"
+RANGE_SCHEMA = "source_file string, encoding string, delimiter string, header array<string>, begin long, end long, first_row long"
 LINES_SCHEMA = "source_file string, row_no int, header array<string>, cells array<string>"
 
 
 def _open(path: str):
-    """Open a file named by a Spark path (file:, hdfs:, s3a: ...) for reading bytes."""
+    """Open a file named by a Spark path (file:, hdfs:, s3a: ...) for reading bytes from any place."""
     from pyarrow import fs
 
     filesystem, inner = fs.FileSystem.from_uri(path if "://" in path else "file://" + path.removeprefix("file:"))
-    return filesystem.open_input_stream(inner)
+    return filesystem.open_input_file(inner)
 
 
 def file_encoding(blocks) -> str:
@@ -62,89 +66,103 @@ def file_encoding(blocks) -> str:
     return ENCODINGS[-1]
 
 
-def file_layout(open_file) -> tuple:
-    """(encoding, delimiter, header cells, widest line) of a whole CSV file, read in blocks twice."""
-    with open_file() as stream:
-        encoding = file_encoding(iter(lambda: stream.read(BLOCK_BYTES), b""))
-    with open_file() as stream:
-        text = io.TextIOWrapper(stream, "utf-8-sig" if encoding == "utf-8" else encoding, newline="")
+def record_ranges(blocks, most: int = RANGE_BYTES) -> list[tuple[int, int, int]]:
+    """Cut a CSV file between records: ``begin, end, first_row`` of stretches of about ``most`` bytes.
+
+    A line feed ends a record where the quotes before it come in pairs; none of the
+    encodings uses the bytes of a quote or a line feed within another character.
+    Rows are numbered from the header, which is 0; empty lines are none.
+    """
+    cuts, at, open_quote, record, rows, before = [(0, 0)], 0, 0, 0, 0, b""
+    for block in blocks:
+        data = np.frombuffer(before + block, np.uint8)[len(before) :]
+        within = (np.cumsum(data == ord('"')) + open_quote) % 2
+        ends = np.flatnonzero((data == ord("\n")) & (within == 0))
+        if len(ends):
+            lengths = np.diff(ends, prepend=record - at - 1) - 1
+            returns = np.where(ends > 0, data[ends - 1], before[-1] if before else 0) == ord("\r")
+            rows += int(np.count_nonzero(lengths > returns))
+            record = at + int(ends[-1]) + 1
+            if record - cuts[-1][0] >= most:
+                cuts.append((record, rows))
+        open_quote, at, before = int(within[-1]), at + len(data), block[-1:]
+    stops = [begin for begin, _ in cuts[1:]] + [at]
+    return [(begin, end, row) for (begin, row), end in zip(cuts, stops, strict=True) if end > begin or not begin]
+
+
+def _blocks(stream) -> Iterator[bytes]:
+    return iter(lambda: stream.read(BLOCK_BYTES), b"")
+
+
+def csv_layout(path: str) -> list[tuple]:
+    """Each range of a CSV file with the file's encoding, delimiter and header."""
+    with _open(path) as stream:
+        encoding = file_encoding(_blocks(stream))
+    encoding = "utf-8-sig" if encoding == "utf-8" else encoding
+    with _open(path) as stream:
+        ranges = record_ranges(_blocks(stream))
+    with _open(path) as stream:
+        text = io.TextIOWrapper(stream, encoding, newline="")
         first = text.readline()
         delimiter = "\t" if first.count("\t") > first.count(",") else ","
+        text.seek(0)
         csv.field_size_limit(2**31 - 1)
-        rows = csv.reader(itertools.chain([first], text), delimiter=delimiter)
-        header = next(rows, [])
-        return encoding, delimiter, header, max(map(len, rows), default=0)
+        header = next(csv.reader(text, delimiter=delimiter), [])
+    return [(path, encoding, delimiter, header, *cut) for cut in ranges]
+
 
+def csv_rows(path: str, encoding: str, delimiter: str, begin: int, end: int) -> Iterator[list[str]]:
+    """The records of one range of a CSV file, empty lines left out."""
+    with _open(path) as stream:
+        stream.seek(begin)
+        text = io.TextIOWrapper(io.BytesIO(stream.read(end - begin)), encoding, newline="")
+    csv.field_size_limit(2**31 - 1)
+    return filter(None, csv.reader(text, delimiter=delimiter))
 
-def sniff_exports(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """Per CSV file: encoding, delimiter and cleaned header and widest line, from the whole file."""
+
+def _in_parts(path: str, header: list, rows: Iterator[list], first: int) -> Iterator[pd.DataFrame]:
+    """Numbered rows of one file as frames of bounded length; row 0 stands for the header."""
+    part = []
+    for row_no, cells in enumerate(rows, first):
+        part.append((path, row_no, header, cells if row_no else None))
+        if len(part) == ROWS_AT_ONCE:
+            yield pd.DataFrame(part, columns=["source_file", "row_no", "header", "cells"])
+            part = []
+    if part:
+        yield pd.DataFrame(part, columns=["source_file", "row_no", "header", "cells"])
+
+
+def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     ship_package(spark)
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select(F.col("path").alias("source_file"))
-    )
-
-    def sniff(batches):
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(folder)
+    return files.select(F.col("path").alias("source_file"))
+
+
+def _lines(found: DataFrame, headers: bool) -> DataFrame:
+    found = found.withColumn("header", clean_headers(F.col("header")))
+    return found if headers else found.where("row_no > 0")
+
+
+def read_csv_exports(spark: SparkSession, folder: str, pattern: str = "*.csv", headers: bool = False) -> DataFrame:
+    """Every data line of every CSV export in ``folder`` as (source_file, row_no, header, cells)."""
+
+    def layouts(batches):
         for pdf in batches:
-            out = []
             for path in pdf["source_file"]:
-                out.append((path, *file_layout(lambda path=path: _open(path))))
-            yield pd.DataFrame(out, columns=["source_file", "encoding", "delimiter", "header", "width"])
+                yield pd.DataFrame(csv_layout(path), columns=[c.split()[0] for c in RANGE_SCHEMA.split(", ")])
 
-    sniffed = files.mapInPandas(sniff, SNIFF_SCHEMA)
-    return sniffed.withColumn("header", clean_headers(F.col("header")))
+    def parse(batches):
+        for pdf in batches:
+            for r in pdf.itertuples():
+                yield from _in_parts(r.source_file, r.header, csv_rows(r.source_file, r.encoding, r.delimiter, r.begin, r.end), r.first_row)
 
+    # Ranges of one large file are dealt out anew, or one task would parse them all.
+    ranges = _files(spark, folder, pattern).mapInPandas(layouts, RANGE_SCHEMA).repartition("source_file", "begin")
+    return _lines(ranges.mapInPandas(parse, LINES_SCHEMA), headers)
 
-def read_csv_exports(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """Every data line of every CSV export in ``folder`` as (source_file, row_no, header, cells)."""
-    layouts = (
-        sniff_exports(spark, folder, pattern)
-        .groupBy("encoding", "delimiter", "header")
-        .agg(F.collect_list("source_file").alias("files"), F.max("width").alias("width"))
-        .collect()
-    )
-    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    parts = []
-    for layout in layouts:
-        names = [f"c{i}" for i in range(max(len(layout.header), layout.width))]
-        reader = (
-            spark.read.schema(", ".join(f"{n} string" for n in names))
-            .option("header", "true")
-            .option("enforceSchema", "true")
-            .option("sep", layout.delimiter)
-            .option("encoding", layout.encoding.upper())
-            .option("multiLine", "true")
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("mode", "PERMISSIVE")
-        )
-        df = reader.csv(list(layout.files)).select(
-            F.col("_metadata.file_path").alias("source_file"),
-            F.array(*[F.col(n) for n in names]).alias("cells"),
-        )
-        # Cells past the header stay, up to the last one that the line has.
-        filled = F.array_max(F.transform("cells", lambda c, i: F.when(c.isNotNull(), i + 1).otherwise(0)))
-        df = df.withColumn("cells", F.slice("cells", F.lit(1), F.greatest(F.lit(len(layout.header)), filled)))
-        parts.append(df.withColumn("header", F.array(*[F.lit(h) for h in layout.header])))
-    if not parts:
-        return spark.createDataFrame([], LINES_SCHEMA)
-    lines = parts[0]
-    for p in parts[1:]:
-        lines = lines.unionByName(p)
-    # Line numbers follow the file's order: a multi-line CSV file is read
-    # whole by one task, so the position within that task is the line order,
-    # and numbering per file adds no shuffle beyond the file itself.
-    numbered = lines.withColumn("_seq", F.monotonically_increasing_id())
-    order = Window.partitionBy("source_file").orderBy("_seq")
-    return numbered.select(
-        "source_file", F.row_number().over(order).cast("int").alias("row_no"), "header", "cells"
-    )
-
-
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+
+_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
 
@@ -155,65 +173,64 @@ def _column_index(letters: str) -> int:
     return n - 1
 
 
-def workbook_rows(data: bytes) -> list:
-    """Rows of the first sheet of an .xlsx file as lists of text (numbers as written)."""
-    with zipfile.ZipFile(io.BytesIO(data)) as zf:
+def _text(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{_NS}t"))
+
+
+def first_sheet(zf: zipfile.ZipFile) -> str | None:
+    """The archive's member with the sheet that the workbook lists first."""
+    sheet = ElementTree.fromstring(zf.read("xl/workbook.xml")).find(f"{_NS}sheets/{_NS}sheet")
+    if sheet is None:
+        return None
+    for link in ElementTree.fromstring(zf.read("xl/_rels/workbook.xml.rels")):
+        if link.get("Id") == sheet.get(_REL):
+            return posixpath.normpath(posixpath.join("/xl", link.get("Target"))).lstrip("/")
+    return None
+
+
+def workbook_rows(file) -> Iterator[list]:
+    """Rows of the first sheet of an .xlsx file as lists of text (numbers as written), one at a time."""
+    with zipfile.ZipFile(file) as zf:
+        sheet = first_sheet(zf)
+        if sheet is None:
+            return
         shared = []
         if "xl/sharedStrings.xml" in zf.namelist():
-            root = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
-            for si in root.findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-        sheets = sorted(n for n in zf.namelist() if re.fullmatch(r"xl/worksheets/sheet\d+\.xml", n))
-        if not sheets:
-            return []
-        first = min(sheets, key=lambda n: int(re.search(r"(\d+)", n.rsplit("/", 1)[1]).group(1)))
-        root = ElementTree.fromstring(zf.read(first))
-    rows = []
-    for row in root.iter(f"{{{_NS['m']}}}row"):
-        values = {}
-        for cell in row.findall("m:c", _NS):
-            ref = _CELL_REF.match(cell.get("r", ""))
-            col = _column_index(ref.group(1)) if ref else len(values)
-            kind = cell.get("t")
-            if kind == "inlineStr":
-                text = "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
-            else:
-                v = cell.find("m:v", _NS)
-                text = None if v is None else v.text
-                if kind == "s" and text is not None:
-                    text = shared[int(text)]
-            values[col] = text
-        width = max(values) + 1 if values else 0
-        rows.append([values.get(i) for i in range(width)])
-    return rows
-
-
-def read_workbook_exports(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
+            shared = [_text(si) for si in ElementTree.fromstring(zf.read("xl/sharedStrings.xml")).findall(f"{_NS}si")]
+        with zf.open(sheet) as xml:
+            for _, row in ElementTree.iterparse(xml):
+                if row.tag != f"{_NS}row":
+                    continue
+                values = {}
+                for cell in row.findall(f"{_NS}c"):
+                    ref = _CELL_REF.match(cell.get("r", ""))
+                    v, kind = cell.find(f"{_NS}v"), cell.get("t")
+                    text = _text(cell) if kind == "inlineStr" else None if v is None else v.text
+                    values[_column_index(ref.group(1)) if ref else len(values)] = shared[int(text)] if kind == "s" and text else text
+                yield [values.get(i) for i in range(max(values, default=-1) + 1)]
+                row.clear()
+
+
+def read_workbook_exports(spark: SparkSession, folder: str, pattern: str = "*.xlsx", headers: bool = False) -> DataFrame:
     """Every data line of the first sheet of every workbook, first row as header.
 
     Cells are text as stored; date cells stay spreadsheet serials, which the
-    order-day parser reads. Each file is parsed in one task (a workbook is a
-    zip archive and cannot be split), so the work spreads over files.
+    order-day parser reads. The work spreads over files.
     """
-    ship_package(spark)
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select(F.col("path").alias("source_file"), "content")
-    )
 
     def parse(batches):
         for pdf in batches:
-            out = []
-            for path, content in zip(pdf["source_file"], pdf["content"]):
-                rows = workbook_rows(bytes(content))
-                if not rows:
-                    continue
-                header = ["" if h is None else str(h) for h in rows[0]]
-                for i, cells in enumerate(rows[1:], start=1):
-                    out.append((path, i, header, cells))
-            yield pd.DataFrame(out, columns=["source_file", "row_no", "header", "cells"])
+            for path in pdf["source_file"]:
+                with _open(path) as file:
+                    rows = workbook_rows(file)
+                    header = next(rows, None)
+                    if header is not None:
+                        yield from _in_parts(path, ["" if h is None else h for h in header], chain([header], rows), 0)
+
+    return _lines(_files(spark, folder, pattern).mapInPandas(parse, LINES_SCHEMA), headers)
+
 
-    return files.mapInPandas(parse, LINES_SCHEMA).withColumn("header", clean_headers(F.col("header")))
+def read_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV files and workbooks together, each with its row 0, and ``file_name`` without the folder."""
+    found = read_csv_exports(spark, folder, headers=True).unionByName(read_workbook_exports(spark, folder, headers=True))
+    return found.withColumn("file_name", F.regexp_extract("source_file", "[^/]*$", 0))

@@ -11,6 +11,8 @@ a replayed micro-batch rewrites the same partitions with the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +35,12 @@ def start_upload_stream(
     checkpoint: str,
     files_per_batch: int = 64,
     available_now: bool = True,
+    then: Callable[[DataFrame, int], None] | None = None,
 ):
     """Start the stream; returns the StreamingQuery.
 
+    ``then`` is called with the arrived manifests and the micro-batch's number once these are stored.
+
     ``lines`` is a Parquet folder of export lines (upload_id, row_no, cells).
     Each micro-batch lists it anew, so lines may land while the stream runs, but
     an upload's lines have to be there before its manifest. Only the lines of
@@ -53,6 +58,8 @@ def start_upload_stream(
             return
         own_lines = read_table(spark, lines, SCHEMAS[ORDER_EXPORT_ROWS]).where(F.col("upload_id").isin(ids))
         process_uploads(spark, arrived, own_lines, shops, warehouse)
+        if then:
+            then(arrived, epoch_id)
 
     writer = manifests.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
