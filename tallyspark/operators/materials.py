@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import MATERIAL_MEASURES, MATERIAL_TEXT_COLUMNS
@@ -56,32 +56,23 @@ def material_batch_list(rows: DataFrame) -> DataFrame:
     return global_row_number(batches, [F.col("upload_time").desc(), F.col("batch_id").desc()], "rank")
 
 
-def resolve_batch_pair(rows: DataFrame, target: str | None = None):
-    """(latest_batch, prev_batch) by (upload_time, batch_id); None when the target is unknown.
+def batch_choice(rows: DataFrame, target: str | None = None) -> tuple[Column, Column]:
+    """The target batch, newest by default, and the newest batch before it, as structs of upload_time and batch_id.
 
-    Only the two chosen ids come back to the driver, from one aggregate over
-    the per-batch times.
+    Both are scalar subqueries of the plan that uses them. An unknown target gives nulls, as does a first batch's predecessor.
     """
+    place = F.struct("upload_time", "batch_id")
     batches = rows.groupBy("batch_id").agg(F.max("upload_time").alias("upload_time"))
-    order = F.struct("upload_time", "batch_id")
-    if target is None:
-        latest = batches.agg(F.max(order).alias("k")).first()["k"]
-    else:
-        hit = batches.where(F.col("batch_id") == target).agg(F.max(order).alias("k")).first()["k"]
-        latest = hit
-    if latest is None:
-        return None
-    before = (F.col("upload_time") < F.lit(latest["upload_time"])) | (
-        (F.col("upload_time") == F.lit(latest["upload_time"])) & (F.col("batch_id") < F.lit(latest["batch_id"]))
-    )
-    prev = batches.where(before).agg(F.max(order).alias("k")).first()["k"]
-    return latest["batch_id"], (prev["batch_id"] if prev is not None else None), latest["upload_time"]
+    named = batches if target is None else batches.where(F.col("batch_id") == target)
+    latest = named.agg(F.max(place)).scalar()
+    return latest, batches.where(place < latest).agg(F.max(place)).scalar()
 
 
-def resolve_batches(spark: SparkSession, rows: DataFrame, target: str | None = None) -> DataFrame:
-    pair = resolve_batch_pair(rows, target)
-    data = [] if pair is None else [(pair[0], pair[1])]
-    return spark.createDataFrame(data, "latest_batch string, prev_batch string")
+def resolve_batches(rows: DataFrame, target: str | None = None) -> DataFrame:
+    """``latest_batch, prev_batch`` in one row; none for an unknown target."""
+    latest, before = batch_choice(rows, target)
+    one = rows.sparkSession.range(1)
+    return one.select(latest["batch_id"].alias("latest_batch"), before["batch_id"].alias("prev_batch")).where("latest_batch is not null")
 
 
 def _diff_select(matched: Column, baseline_prefix: str) -> list[Column]:
@@ -94,7 +85,7 @@ def _diff_select(matched: Column, baseline_prefix: str) -> list[Column]:
     return cols
 
 
-def material_diff(materials: DataFrame, target: str, baseline: str) -> DataFrame:
+def material_diff(materials: DataFrame, target: str | Column, baseline: str | Column) -> DataFrame:
     """Left join of the target batch to the baseline batch on creative id.
 
     Unmatched creatives get zero deltas; repeats in either batch fan out;
@@ -103,7 +94,7 @@ def material_diff(materials: DataFrame, target: str, baseline: str) -> DataFrame
     return _diff_pairs(materials, target, baseline).select(*DIFF_COLUMNS)
 
 
-def _diff_pairs(materials: DataFrame, target: str, baseline: str) -> DataFrame:
+def _diff_pairs(materials: DataFrame, target: str | Column, baseline: str | Column) -> DataFrame:
     cur = materials.where(F.col("batch_id") == target)
     base = materials.where(F.col("batch_id") == baseline).select(
         F.col("material_id").alias("_b_id"), *[F.col(m).alias(f"_b_{m}") for m in MATERIAL_MEASURES]
@@ -129,7 +120,7 @@ def one_per_batch(materials: DataFrame) -> DataFrame:
     ).select(*MATERIAL_COLUMNS)
 
 
-def material_diff_previous(materials: DataFrame, target: str, target_time) -> DataFrame:
+def material_diff_previous(materials: DataFrame, target: str | Column, target_time) -> DataFrame:
     """Each creative of the target batch against its own latest earlier observation.
 
     The baseline of a creative is found by one aggregate over the earlier
@@ -283,29 +274,19 @@ REPORT_COLUMNS = (
 
 
 def material_diff_report(
-    spark: SparkSession,
     materials: DataFrame,
     target: str | None = None,
     baseline: str | None = None,
     keywords: str | None = None,
 ) -> DataFrame:
     """Pick batches, diff each creative, filter by search terms, rank by current total cost."""
-    pair = resolve_batch_pair(materials, target)
-    if pair is None:
-        schema = ", ".join(
-            f"{c} {'timestamp_ntz' if c == 'upload_time' else 'int' if c == 'rank' else 'double' if c.startswith(('current_', 'diff_')) else 'string'}"
-            for c in REPORT_COLUMNS
-        )
-        return spark.createDataFrame([], schema)
-    latest, prev, latest_time = pair
+    latest, before = batch_choice(materials, target)
     if baseline is None:
-        rows = material_diff_previous(materials, latest, latest_time)
+        rows = material_diff_previous(materials, latest["batch_id"], latest["upload_time"])
     else:
-        d = _diff_pairs(materials, latest, baseline)
-        rows = d.withColumn(
-            "baseline_batch_id", F.when(F.col("_b_id").isNotNull(), F.lit(baseline)).otherwise(F.lit(None).cast("string"))
-        ).drop("_b_id")
-    rows = search_materials(rows, keywords).withColumn("prev_batch", F.lit(prev).cast("string"))
+        d = _diff_pairs(materials, latest["batch_id"], baseline)
+        rows = d.withColumn("baseline_batch_id", F.when(F.col("_b_id").isNotNull(), F.lit(baseline))).drop("_b_id")
+    rows = search_materials(rows, keywords).withColumn("prev_batch", before["batch_id"])
     tie_breaks = [F.col(c).asc_nulls_first() for c in REPORT_COLUMNS if c not in ("rank", "current_total_cost", "material_id")]
     ranked = global_row_number(
         rows, [F.col("current_total_cost").desc(), F.col("material_id").asc(), *tie_breaks], "rank"

@@ -15,19 +15,20 @@ def requested_keys(requests: DataFrame) -> DataFrame:
     )
 
 
-def sync_outbox(requests: DataFrame, receipts: DataFrame, library: DataFrame) -> DataFrame:
+def sync_outbox(requests: DataFrame, receipts: DataFrame, library: DataFrame, all_requests: DataFrame | None = None) -> DataFrame:
     """Per request and distinct asked key: 'send', 'already_synced' or 'unknown'.
 
     A key is already synced when an earlier request (by requested_at, then
     request_id) delivered it successfully. The earliest successful request per
-    key is one aggregate, joined back by key.
+    key is one aggregate, joined back by key. ``all_requests`` gives the times of
+    the receipts' requests where these are more than ``requests``.
     """
     asked = requested_keys(requests)
     order = F.struct("requested_at", "request_id")
     first_ok = (
         receipts.where(F.col("ok"))
         .select("request_id", "ukey")
-        .join(requests.select("request_id", "requested_at"), "request_id")
+        .join((requests if all_requests is None else all_requests).select("request_id", "requested_at"), "request_id")
         .groupBy("ukey")
         .agg(F.min(order).alias("_first_ok"))
     )

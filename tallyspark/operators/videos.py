@@ -54,7 +54,7 @@ BARE_NUMBER = (
 )
 
 
-def read_video_payloads(payloads: DataFrame) -> DataFrame:
+def read_video_payloads(payloads: DataFrame, keep_body: bool = False) -> DataFrame:
     """Accept or reject each pushed body, keeping its items as text.
 
     Accepted: a JSON object (single-quoted strings allowed) whose raw_data is
@@ -70,6 +70,7 @@ def read_video_payloads(payloads: DataFrame) -> DataFrame:
     parsed = payloads.select(
         "arrival_seq",
         "received_at",
+        "body",
         as_object.alias("_obj"),
         as_array.alias("_arr"),
         items.alias("_items"),
@@ -88,6 +89,7 @@ def read_video_payloads(payloads: DataFrame) -> DataFrame:
         reason.isNull().alias("accepted"),
         F.when(reason.isNull(), F.col("_items")).alias("items"),
         reason.alias("reason"),
+        *(["body"] if keep_body else []),
     )
 
 

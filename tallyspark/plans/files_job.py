@@ -59,4 +59,4 @@ def material_report_from_files(spark: SparkSession, manifest: DataFrame, folder:
     write_partitions(rejects, table_path(warehouse, REJECTED_MATERIALS))
     cell = {c: F.get("cells", F.array_position("header", F.lit(h)).cast("int") - 1) for c, h in MATERIAL_HEADERS.items()}
     rows = files.where("row_no > 0 and size(missing) = 0").select("batch_id", "row_no", "upload_time", "original_filename", *[v.alias(c) for c, v in cell.items()])
-    return M.material_diff_report(spark, ingest_material_reports(spark, rows, warehouse))
+    return M.material_diff_report(ingest_material_reports(spark, rows, warehouse))

@@ -36,6 +36,8 @@ VIDEO_LIBRARY = (
 )
 VIDEO_TAGS = "ukey string, arrival_seq bigint, attr_type string, pos int, attr_value string, key_bucket int"
 VIDEO_REJECTS = "arrival_seq bigint, received_at timestamp_ntz, body string, reason string, load_id string"
+SYNC_OUTBOX = "request_id bigint, requested_at timestamp_ntz, ukey string, status string, share_url string, load_id string"
+SYNCED_VIDEOS = "ukey string, synced_at timestamp_ntz"
 DELIVERY_RECEIPTS = (
     "receipt_id bigint, request_id bigint, ukey string, attempted_at timestamp_ntz, ok boolean, error string, "
     "load_id string"

@@ -1,10 +1,9 @@
-"""The delivery job: build each request's outbox, deliver, store receipts, report counts.
+"""The delivery job: build each request's outbox, deliver, store receipts, mark videos synced, report counts.
 
 Delivery goes through a caller-supplied ``sender(ukey, share_url) -> (ok, error)``
-run inside ``mapInPandas`` tasks, so sends are spread over executors and one
-failure never stops the rest. Task retries make delivery at-least-once; the
-sender receives the video key as its idempotency key, so the outside table
-can refuse a second copy.
+run inside tasks, so sends are spread over executors and one failure never stops
+the rest. Task retries make delivery at-least-once; the sender receives the video
+key as its idempotency key, so the outside table can refuse a second copy.
 """
 
 from __future__ import annotations
@@ -16,17 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import sync as S
-from ..operators import videos as V
 from ..session import shared_dir, ship_package
 from . import schemas
-from .store import content_name, read_table, table_path, write_partitions
+from .store import content_name, read_table, replace_table, table_path, write_partitions
 
 OUTBOX = "sync_outbox"
 RECEIPTS = "delivery_receipts"
+SYNCED = "synced_videos"
 
 ATTEMPT_SCHEMA = "request_id bigint, ukey string, attempted_at timestamp_ntz, ok boolean, error string"
 
-Sender = Callable[[str, str], tuple]
+Sender = Callable[[str, str | None], tuple]
+# Turns the rows to send into receipts, one for each attempt.
+Delivery = Callable[[DataFrame], DataFrame]
 
 
 def accept_all(ukey: str, share_url: str) -> tuple:
@@ -35,70 +36,80 @@ def accept_all(ukey: str, share_url: str) -> tuple:
 
 
 def deliver_outbox(outbox: DataFrame, sender: Sender = accept_all) -> DataFrame:
-    """Send each 'send' row's link (an empty link is sent with no fields); one receipt per attempt."""
+    """Send each 'send' row's link (an empty link is sent with no fields); one receipt per attempt.
+
+    All requests for a video meet in one task, in order of time: once the video is
+    delivered, later requests do not send it again; after a failure they try anew.
+    """
 
     def attempts(batches):
+        done = None
         for pdf in batches:
-            oks, errors, times = [], [], []
-            for ukey, link in zip(pdf["ukey"], pdf["share_url"]):
+            made = []
+            for request_id, ukey, link in zip(pdf["request_id"], pdf["ukey"], pdf["share_url"]):
+                if ukey == done:
+                    continue
                 try:
                     ok, error = sender(ukey, link if isinstance(link, str) and link else None)
                 except Exception as exc:
                     ok, error = False, f"{type(exc).__name__}: {exc}"
-                oks.append(bool(ok))
-                errors.append(None if ok else str(error))
-                times.append(pd.Timestamp.now())
-            yield pd.DataFrame(
-                {
-                    "request_id": pdf["request_id"].astype("int64"),
-                    "ukey": pdf["ukey"],
-                    "attempted_at": pd.to_datetime(times),
-                    "ok": oks,
-                    "error": errors,
-                }
-            )
+                done = ukey if ok else done
+                made.append((request_id, ukey, pd.Timestamp.now(), bool(ok), None if ok else str(error)))
+            yield pd.DataFrame(made, columns=["request_id", "ukey", "attempted_at", "ok", "error"])
 
     ship_package(outbox.sparkSession)
-    sends = outbox.where(F.col("status") == "send").select("request_id", "ukey", "share_url")
-    return sends.mapInPandas(attempts, ATTEMPT_SCHEMA)
+    sends = outbox.where(F.col("status") == "send").select("ukey", "requested_at", "request_id", "share_url")
+    return sends.repartition("ukey").sortWithinPartitions("ukey", "requested_at", "request_id").mapInPandas(attempts, ATTEMPT_SCHEMA)
+
+
+def outbox_with_links(requests: DataFrame, receipts: DataFrame, library: DataFrame, all_requests: DataFrame | None = None) -> DataFrame:
+    decided = S.sync_outbox(requests, receipts, library, all_requests)
+    return decided.join(library.select("ukey", "share_url"), "ukey", "left").join(requests.select("request_id", "requested_at"), "request_id")
 
 
-def outbox_with_links(requests: DataFrame, receipts: DataFrame, library: DataFrame) -> DataFrame:
-    decided = S.sync_outbox(requests, receipts, library)
-    return decided.join(library.select("ukey", "share_url"), "ukey", "left")
+def recorded_answers(receipts: DataFrame) -> Delivery:
+    """A delivery whose answers are known already: the receipts of the rows to send."""
+    return lambda sends: receipts.join(sends.where("status = 'send'").select("request_id", "ukey"), ["request_id", "ukey"], "left_semi")
+
+
+def record_receipts(spark: SparkSession, receipts: DataFrame, warehouse: str) -> None:
+    """Store receipts that are not stored yet, by ``receipt_id``; earlier ones are never touched."""
+    shared_dir(spark)
+    known = stored_receipts(spark, warehouse).select("receipt_id")
+    new = receipts.dropDuplicates(["receipt_id"]).join(known, "receipt_id", "left_anti").checkpoint()
+    named = new.select("receipt_id", *[c.split()[0] for c in ATTEMPT_SCHEMA.split(", ")], F.lit(content_name(new, "receipt_id")).alias("load_id"))
+    write_partitions(named, table_path(warehouse, RECEIPTS), key="load_id")
 
 
-def sync_videos(
-    spark: SparkSession,
-    requests: DataFrame,
-    answers: DataFrame,
-    library: DataFrame,
-    warehouse: str,
-) -> DataFrame:
-    """Record outbox and delivery answers, then report per-request counts.
+def sync_videos(spark: SparkSession, requests: DataFrame, library: DataFrame, warehouse: str, deliver: Delivery = deliver_outbox) -> DataFrame:
+    """Deliver what the requests ask for and what no request has delivered before; return the counts per request.
 
-    ``answers`` are the sender's receipts (receipt_id, request_id, ukey,
-    attempted_at, ok, error); they are stored once, keyed by receipt_id, so a
-    rerun stores nothing twice. The library's synced state is derived from the
-    stored receipts.
+    Stores a receipt for every attempt, the outbox with each request's decisions,
+    and which videos are synced since when. The outbox of other requests stays. Running the same requests again
+    sends only what failed. ``deliver`` is :func:`deliver_outbox`, with the caller's sender.
     """
-    outbox = outbox_with_links(requests, answers, library).join(
-        requests.select("request_id", F.to_date("requested_at").cast("string").alias("request_day")), "request_id"
-    )
-    write_partitions(outbox, table_path(warehouse, OUTBOX), key="request_day")
     shared_dir(spark)
-    earlier = stored_receipts(spark, warehouse).select("receipt_id")
-    new = answers.dropDuplicates(["receipt_id"]).join(earlier, "receipt_id", "left_anti")
-    stored = new.withColumn("load_id", F.lit(content_name(answers, "receipt_id"))).checkpoint()
-    write_partitions(stored, table_path(warehouse, RECEIPTS), key="load_id")
-    return S.sync_summary(requests, stored_receipts(spark, warehouse))
+    earlier = read_table(spark, table_path(warehouse, OUTBOX), schemas.struct(spark, schemas.SYNC_OUTBOX)).select("request_id", "requested_at")
+    times = earlier.unionByName(requests.select("request_id", "requested_at")).distinct().checkpoint()
+    before = stored_receipts(spark, warehouse)
+    outbox = outbox_with_links(requests, before, library, times)
+    # The checkpoint runs the delivery, once; all that follows reads its receipts.
+    receipts = deliver(outbox.join(before.where("ok"), ["request_id", "ukey"], "left_anti")).checkpoint()
+    if "receipt_id" not in receipts.columns:
+        receipts = receipts.withColumn("receipt_id", F.xxhash64("request_id", "ukey", "attempted_at"))
+    record_receipts(spark, receipts, warehouse)
+    stored = stored_receipts(spark, warehouse)
+    decided = outbox_with_links(requests, stored, library, times).withColumn("load_id", F.lit(content_name(requests, "request_id")))
+    write_partitions(decided.select(*schemas.struct(spark, schemas.SYNC_OUTBOX).names), table_path(warehouse, OUTBOX), key="load_id")
+    replace_table(stored.where("ok").groupBy("ukey").agg(F.min("attempted_at").alias("synced_at")), table_path(warehouse, SYNCED))
+    return S.sync_summary(requests, stored)
 
 
 def stored_receipts(spark: SparkSession, warehouse: str) -> DataFrame:
     return read_table(spark, table_path(warehouse, RECEIPTS), schemas.struct(spark, schemas.DELIVERY_RECEIPTS))
 
 
-def synced_library(library: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The library with its delivery state from the stored receipts."""
-    synced = V.apply_receipts(library, receipts)
-    return library.join(synced, "ukey", "left")
+def synced_library(spark: SparkSession, library: DataFrame, warehouse: str) -> DataFrame:
+    """The library with ``synced`` and ``synced_at`` from the last delivery run."""
+    state = read_table(spark, table_path(warehouse, SYNCED), schemas.struct(spark, schemas.SYNCED_VIDEOS))
+    return library.join(state, "ukey", "left").withColumn("synced", F.col("synced_at").isNotNull())

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from ..operators import videos as V
 from ..session import shared_dir
 from . import schemas
-from .store import content_name, drop_partitions, read_table, table_path, write_partitions
+from .store import content_name, drop_partitions, read_table, replace_table, table_path, write_partitions
 
 LIBRARY = "video_library"
 TAGS = "video_tags"
 REJECTS = "video_rejects"
+VERDICTS = "video_verdicts"
 
 LIBRARY_DDL = (
     "ukey string, first_arrival_seq bigint, video_source string, title string, play_count bigint, "
@@ -43,11 +44,20 @@ def stored_rejects(spark: SparkSession, warehouse: str) -> DataFrame:
     return read_table(spark, table_path(warehouse, REJECTS), schemas.struct(spark, schemas.VIDEO_REJECTS))
 
 
+def store_verdicts(spark: SparkSession, payloads: DataFrame, warehouse: str) -> DataFrame:
+    """Store the verdict on every pushed record, and the rejected bodies apart with their reason; return the verdicts."""
+    kept_body = F.when(~F.col("accepted"), F.col("body"))
+    judged = V.read_video_payloads(payloads, keep_body=True).withColumn("body", kept_body)
+    stored = replace_table(judged, table_path(warehouse, VERDICTS))
+    replace_table(stored.where("not accepted").select("arrival_seq", "received_at", "body", "reason"), table_path(warehouse, REJECTS))
+    return stored.drop("body")
+
+
 def process_payloads(spark: SparkSession, payloads: DataFrame, warehouse: str, load_id: str) -> None:
     """Parse, key and store one load of pushed records."""
     shared_dir(spark)
-    parsed = V.read_video_payloads(payloads)
-    rejects = parsed.where(~F.col("accepted")).join(payloads.select("arrival_seq", "body"), "arrival_seq")
+    parsed = V.read_video_payloads(payloads, keep_body=True)
+    rejects = parsed.where(~F.col("accepted"))
     write_partitions(
         rejects.select("arrival_seq", "received_at", "body", "reason", F.lit(load_id).alias("load_id")),
         table_path(warehouse, REJECTS),

@@ -181,9 +181,9 @@ def converge_weeks(spark: SparkSession, source: str) -> DataFrame:
     return R.converge_weeks(OrderData(spark, source).report_rows)
 
 
-def global_refund_report(spark: SparkSession, source: str) -> DataFrame:
-    """The report rows in reading order: shop, SKU, then period."""
-    return OrderData(spark, source).global_report.orderBy(*R.SECTION_KEYS, "period_start")
+def global_refund_report(spark: SparkSession, source: str, shop: str | None = None) -> DataFrame:
+    """The report rows of one shop or all, in reading order: shop, SKU, then period."""
+    return R.global_refund_report(OrderData(spark, source).report_rows, shop).orderBy(*R.SECTION_KEYS, "period_start")
 
 
 def fold_half_month(spark: SparkSession, source: str) -> DataFrame:
@@ -198,21 +198,21 @@ def order_batch_list(spark: SparkSession, source: str) -> DataFrame:
     return R.order_batch_list(OrderData(spark, source).snapshots).orderBy("rank")
 
 
-def rollback_preview(spark: SparkSession, source: str) -> DataFrame:
-    """Latest snapshots as they would be without the newest batch."""
+def rollback_preview(spark: SparkSession, source: str, batches: str | None = None) -> DataFrame:
+    """Latest snapshots as they would be without the named batches (ids with commas between), by default the newest."""
     data = OrderData(spark, source)
-    return R.rollback_preview(data.snapshots, data.newest_batch())
+    return R.rollback_preview(data.snapshots, batches.split(",") if batches else data.newest_batch())
 
 
-def daily_scorecard(spark: SparkSession, source: str) -> DataFrame:
-    """Scorecard of the latest order day that has snapshots, by platform, shop and SKU."""
+def daily_scorecard(spark: SparkSession, source: str, day: str | None = None) -> DataFrame:
+    """Scorecard of one order day, by default the latest that has snapshots, by platform, shop and SKU."""
     data = OrderData(spark, source)
-    return R.daily_scorecard(data.latest, data.classified, data.newest_order_day()).orderBy(*R.SECTION_KEYS)
+    return R.daily_scorecard(data.latest, data.classified, day or data.newest_order_day()).orderBy(*R.SECTION_KEYS)
 
 
-def abnormal_orders(spark: SparkSession, source: str) -> DataFrame:
+def abnormal_orders(spark: SparkSession, source: str, day: str | None = None) -> DataFrame:
     data = OrderData(spark, source)
-    return R.abnormal_orders(data.latest, data.classified)
+    return R.abnormal_orders(data.latest, data.classified, day)
 
 
 def refund_alerts(spark: SparkSession, source: str) -> DataFrame:
@@ -279,48 +279,43 @@ def material_batch_list(spark: SparkSession, source: str) -> DataFrame:
     return M.material_batch_list(Inputs(spark, source).ad_material_rows).orderBy("rank")
 
 
-def resolve_batches(spark: SparkSession, source: str) -> DataFrame:
-    return M.resolve_batches(spark, Inputs(spark, source).ad_material_rows)
+def resolve_batches(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    return M.resolve_batches(Inputs(spark, source).ad_material_rows, target)
 
 
-def material_diff(spark: SparkSession, source: str) -> DataFrame:
-    """The newest batch against the batch just before it."""
+def material_diff(spark: SparkSession, source: str, target: str | None = None, baseline: str | None = None) -> DataFrame:
+    """The target batch, newest by default, against the baseline, by default the batch just before it."""
     mats = _materials(spark, source)
-    pair = M.resolve_batch_pair(mats)
-    target, baseline = (pair[0], pair[1]) if pair else ("", "")
-    return M.material_diff(mats, target, baseline or "")
+    latest, before = M.batch_choice(mats, target)
+    return M.material_diff(mats, latest["batch_id"], baseline or before["batch_id"])
 
 
-def _diff_previous(spark: SparkSession, source: str) -> DataFrame:
+def material_diff_previous(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     mats = _materials(spark, source)
-    pair = M.resolve_batch_pair(mats)
-    if pair is None:
-        return M.material_diff_previous(mats, "", None).limit(0)
-    return M.material_diff_previous(mats, pair[0], pair[2])
-
-
-def material_diff_previous(spark: SparkSession, source: str) -> DataFrame:
-    return _diff_previous(spark, source)
+    latest, _ = M.batch_choice(mats, target)
+    return M.material_diff_previous(mats, latest["batch_id"], latest["upload_time"])
 
 
 def material_timeline(spark: SparkSession, source: str) -> DataFrame:
     return M.material_timeline(_materials(spark, source))
 
 
-def search_materials(spark: SparkSession, source: str, keywords: str | None = None) -> DataFrame:
-    return M.search_materials(_diff_previous(spark, source), keywords)
+def search_materials(spark: SparkSession, source: str, keywords: str | None = None, target: str | None = None) -> DataFrame:
+    return M.search_materials(material_diff_previous(spark, source, target), keywords)
 
 
-def material_trends(spark: SparkSession, source: str) -> DataFrame:
-    return M.material_trends(_diff_previous(spark, source))
+def material_trends(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    return M.material_trends(material_diff_previous(spark, source, target))
 
 
-def rank_materials(spark: SparkSession, source: str) -> DataFrame:
-    return M.rank_materials(_diff_previous(spark, source)).orderBy("rank")
+def rank_materials(spark: SparkSession, source: str, target: str | None = None, by: str = "total_cost") -> DataFrame:
+    return M.rank_materials(material_diff_previous(spark, source, target), by).orderBy("rank")
 
 
-def material_diff_report(spark: SparkSession, source: str) -> DataFrame:
-    return M.material_diff_report(spark, _materials(spark, source)).orderBy("rank")
+def material_diff_report(
+    spark: SparkSession, source: str, target: str | None = None, baseline: str | None = None, keywords: str | None = None
+) -> DataFrame:
+    return M.material_diff_report(_materials(spark, source), target, baseline, keywords).orderBy("rank")
 
 
 def material_batch_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -363,7 +358,8 @@ class VideoData:
 
 
 def read_video_payloads(spark: SparkSession, source: str) -> DataFrame:
-    return VideoData(spark, source).parsed
+    """Every record's verdict; rejected bodies are stored with their reason."""
+    return VJ.store_verdicts(spark, Inputs(spark, source).video_payloads, job_warehouse(spark, source, "video-verdicts"))
 
 
 def key_videos(spark: SparkSession, source: str) -> DataFrame:
@@ -457,8 +453,8 @@ def rollback_material_batch(spark: SparkSession, source: str) -> DataFrame:
     rows = Inputs(spark, source).ad_material_rows
     warehouse = job_warehouse(spark, source, "materials-rollback")
     stored = MJ.ingest_material_reports(spark, rows, warehouse)
-    pair = M.resolve_batch_pair(stored)
-    return MJ.rollback_material_batch(spark, warehouse, pair[0] if pair else "<none>")
+    newest = M.resolve_batches(stored).first()
+    return MJ.rollback_material_batch(spark, warehouse, newest.latest_batch if newest else "<none>")
 
 
 def ingest_video_payloads(spark: SparkSession, source: str) -> DataFrame:
@@ -475,6 +471,7 @@ def deliver_outbox(spark: SparkSession, source: str) -> DataFrame:
 def sync_videos(spark: SparkSession, source: str) -> DataFrame:
     """The delivery job, with the recorded receipts standing for the sender's answers."""
     v = VideoData(spark, source)
-    return SJ.sync_videos(
-        spark, v.inputs.sync_requests, v.inputs.delivery_receipts, v.library, job_warehouse(spark, source, "sync")
-    )
+    warehouse, receipts = job_warehouse(spark, source, "sync"), v.inputs.delivery_receipts
+    # The records hold deliveries of videos that the job itself would not send; they count for their requests too.
+    SJ.record_receipts(spark, receipts, warehouse)
+    return SJ.sync_videos(spark, v.inputs.sync_requests, v.library, warehouse, SJ.recorded_answers(receipts))

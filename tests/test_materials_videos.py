@@ -41,14 +41,15 @@ def test_diff_against_chosen_and_previous_batch(spark):
         ],
     )
     mats = M.conform_materials(raw)
-    latest, prev, when = M.resolve_batch_pair(mats)
+    latest, prev = M.resolve_batches(mats).first()
+    when = dt.datetime(2026, 3, 3)
     assert (latest, prev) == ("m3", "m2")
     j1 = {r.material_id: r.diff_total_cost for r in M.material_diff(mats, "m3", "m2").collect()}
     assert j1 == {"a": -3.0, "b": 0.0, "c": 0.0}
     j2 = {r.material_id: (r.diff_total_cost, r.baseline_batch_id) for r in M.material_diff_previous(mats, latest, when).collect()}
     assert j2 == {"a": (-3.0, "m2"), "b": (4.0, "m1"), "c": (0.0, None)}
-    assert M.resolve_batch_pair(mats, "nope") is None
-    assert M.resolve_batch_pair(mats, "m1")[1] is None
+    assert M.resolve_batches(mats, "nope").collect() == []
+    assert M.resolve_batches(mats, "m1").first().prev_batch is None
 
 
 def test_self_diff_is_zero_and_repeats_fan_out(spark):

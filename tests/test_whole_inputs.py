@@ -55,7 +55,8 @@ def test_a_second_sync_keeps_earlier_receipts(spark, scratch):
     requests = spark.createDataFrame([(1, NOW, ["aa"])], "request_id long, requested_at timestamp_ntz, video_keys array<string>")
     schema = "receipt_id long, request_id long, ukey string, attempted_at timestamp_ntz, ok boolean, error string"
     for receipt in (10, 11, 11):
-        sync_job.sync_videos(spark, requests, spark.createDataFrame([(receipt, 1, "aa", NOW, True, None)], schema), library, scratch).collect()
+        sync_job.record_receipts(spark, spark.createDataFrame([(receipt, 1, "aa", NOW, True, None)], schema), scratch)
+        sync_job.sync_videos(spark, requests, library, scratch).collect()
     assert sorted(r.receipt_id for r in sync_job.stored_receipts(spark, scratch).collect()) == [10, 11]
 
 
