@@ -7,11 +7,11 @@ then calibrated by one temperature.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ from tallyspark.llm.tables import corpus_table, held_out
 from tallyspark.session import ship_package
 
 BUCKETS = 1 << 15
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 UNKNOWN = "und"
 # Multipliers that spread n-grams of one to three characters over the buckets.
 _SPREAD = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
@@ -63,13 +63,13 @@ def document_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
 
 
 def train_languages(documents: DataFrame, may_learn: Column, rows_per_language: int = 400, epochs: int = 4) -> dict | None:
-    """Fit the classifier on ``text, lang`` rows where ``may_learn`` holds; None if no such row has a text and a language.
+    """Fit the classifier on ``doc_id, text, lang`` rows where ``may_learn`` holds; None if no such row has a text and a language.
 
     Document frequencies cover all those rows. The regression itself sees a
     sample of about ``rows_per_language`` rows of each language, chosen by a
-    hash of the text; a fifth of it only sets the temperature.
+    hash of the doc_id; a fifth of it only sets the temperature.
     """
-    rows = documents.filter(may_learn & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
+    rows = documents.filter(may_learn & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
     languages = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not languages:
         return None
@@ -78,7 +78,7 @@ def train_languages(documents: DataFrame, may_learn: Column, rows_per_language:
     share = F.lit(1.0)
     for lang, n in languages.items():
         share = F.when(F.col("lang") == lang, min(1.0, rows_per_language / n)).otherwise(share)
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

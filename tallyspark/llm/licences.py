@@ -1,7 +1,8 @@
 """Find which licence each file of a source tree is under.
 
 Each stretch of a notice line is compared with known wordings of its length, by
-the cosine of their weighted sets of words; an SPDX header names its licence
+the cosine of their weighted sets of words. Versions and words such as "lesser"
+tell near licences apart, so these have to be the same. An SPDX header names its licence
 itself. A notice in a file holds for that file. A licence file holds for its
 directory and all below it, unless a nearer directory has one of its own.
 """
@@ -13,9 +14,14 @@ from pyspark.sql import functions as F
 
 # Known wordings of notices: licence identifier and text.
 NOTICES = [
+    ("AGPL-3.0", "Released under the GNU Affero General Public License v3.0"),
+    ("AGPL-3.0", "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version."),
+    ("Apache-1.1", "Released under the Apache License 1.1"),
+    ("Apache-1.1", "Licensed under the Apache Software License, Version 1.1"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."),
     ("Apache-2.0", "Released under the Apache License 2.0"),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
@@ -23,24 +29,38 @@ NOTICES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("GPL-2.0", "Released under the GNU General Public License v2.0"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or any later version."),
     ("GPL-3.0", "Released under the GNU General Public License v3.0"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version."),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("LGPL-2.1", "Released under the GNU Lesser General Public License v2.1"),
+    ("LGPL-2.1", "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or any later version."),
+    ("LGPL-3.0", "Released under the GNU Lesser General Public License v3.0"),
+    ("LGPL-3.0", "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("MPL-2.0", "Released under the Mozilla Public License 2.0"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
-_NOTICE_LINE = r"(?i)licen[sc]e|SPDX|redistribut|permission is hereby"
+_NOTICE_LINE = r"(?i)licen[sc]e|SPDX|redistribut|permission (is hereby|to use)"
+# Words that tell licences of one family apart, and versions.
+_TELLING = r"^(affero|lesser|library|(by-|attribution-)*(sa|sharealike|nc|noncommercial|nd|noderivatives)(-.*)?|\d-clause|\d(\.\d+)?)$"
 # An identifier, or several joined as in ``(MIT OR Apache-2.0)``.
 _SPDX = r"(?i:SPDX-License-Identifier):\s*(\(*[\w.:+-]*\w\+?\)*(?:\s+(?i:AND|OR|WITH)\s+\(*[\w.:+-]*\w\+?\)*)*)"
 _LICENCE_FILE = r"(?i)(^|/)([^/]*\.)?(licen[sc]e|copying|notice)(\.[a-z]+)?$"
 
 
 def terms(text: Column) -> Column:
-    """Lower-case words and numbers; ``2.0`` and ``by-nc`` stay whole."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), 0)
+    """Lower-case words and numbers; ``by-nc`` stays whole, and ``v2.0`` is ``2``."""
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), 0)
+    return F.transform(words, lambda t: F.regexp_replace(t, r"^v?(\d)(\.0|(\.\d))?$", "$1$3"))
 
 
 def _total(words: Column) -> Column:
@@ -54,7 +74,8 @@ def match_notices(notices: DataFrame, known: DataFrame, least: float = 0.6) -> D
     known wordings have it; words that none has weigh most. So a notice's
     similarity depends neither on the other notices nor on the text around it.
     Similarities below ``least`` do not count; ties go to the licence that is
-    first by name. An SPDX header gives what it names, known or not, with
+    first by name. Telling words have to be the wording's, and a stretch after
+    "not" does not count. An SPDX header gives what it names, known or not, with
     similarity 1; ``GPL-3.0-only`` and ``GPL-3.0-or-later`` are ``GPL-3.0``.
     """
     lines = notices.select("notice", F.regexp_extract("notice", _SPDX, 1).alias("header")).distinct()
@@ -65,7 +86,11 @@ def match_notices(notices: DataFrame, known: DataFrame, least: float = 0.6) -> D
     weights = seen.agg(F.map_from_entries(F.collect_list(F.struct("t", F.pow(1 + F.log("df"), F.lit(-2.0))))).alias("weights"))
 
     def weighed(words: str) -> Column:
-        return F.transform(words, lambda t: F.struct(t.alias("t"), F.coalesce(F.col("weights")[t], F.lit(1.0)).alias("w")))
+        tells = lambda t: F.when(t.rlike(_TELLING), t).alias("tells")
+        return F.transform(words, lambda t: F.struct(t.alias("t"), F.coalesce(F.col("weights")[t], F.lit(1.0)).alias("w"), tells(t)))
+
+    def telling(words: Column) -> Column:
+        return F.array_sort(F.array_distinct(F.array_compact(F.transform(words, lambda x: x.tells))))
 
     theirs = wordings.crossJoin(F.broadcast(weights)).select("licence", F.size("all").alias("n"), F.array_distinct(weighed("all")).alias("wording"))
     ours = lines.filter("header = ''").withColumn("all", terms(F.col("notice"))).crossJoin(F.broadcast(weights)).select("notice", weighed("all").alias("words"))
@@ -75,11 +100,17 @@ def match_notices(notices: DataFrame, known: DataFrame, least: float = 0.6) -> D
 
     def similarity(stretch: Column) -> Column:
         shared = F.filter(stretch, lambda x: F.array_contains(F.col("wording.t"), x.t))
-        return _total(shared) / F.sqrt(_total(stretch) * _total(F.col("wording")))
+        same = telling(stretch) == telling(F.col("wording"))
+        return F.when(same, _total(shared) / F.sqrt(_total(stretch) * _total(F.col("wording")))).otherwise(0.0)
+
+    def at_place(at: Column) -> Column:
+        # The word before the stretch; an empty one stands before the first.
+        denied = F.element_at(F.concat(F.array(F.lit("")), "words.t"), at) == "not"
+        found = F.transform(F.array(F.array_distinct(F.slice("words", at, F.col("n")))), similarity)[0]
+        return F.when(denied, 0.0).otherwise(found)
 
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - F.col("n") + 1))
-    each = F.transform(starts, lambda at: F.transform(F.array(F.array_distinct(F.slice("words", at, F.col("n")))), similarity)[0])
-    near = pairs.select("notice", "licence", F.round(F.array_max(each), 9).alias("similarity")).filter(F.col("similarity") >= least)
+    near = pairs.select("notice", "licence", F.round(F.array_max(F.transform(starts, at_place)), 9).alias("similarity")).filter(F.col("similarity") >= least)
     best = near.groupBy("notice").agg(F.min(F.struct((-F.col("similarity")).alias("s"), "licence")).alias("m"))
     return best.select("notice", "m.licence", (-F.col("m.s")).alias("similarity")).unionByName(headed)
 

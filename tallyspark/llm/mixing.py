@@ -20,6 +20,7 @@ from tallyspark.llm.tables import corpus_table, cut
 from tallyspark.session import ship_package
 
 WORD = r"[^\x20\x09-\x0D]+"
+SALTS = 64
 
 
 def apportion(votes: np.ndarray, seats: int) -> np.ndarray:
@@ -84,7 +85,10 @@ def mix_sources(sized: DataFrame, weights: DataFrame, most: int = 3, block: int
 
     plan = cut(weighed.groupBy().applyInPandas(deal_to_sources, "source string, source_size long, target double, quota long, shards long"))
     order = F.xxhash64(F.lit(seed), "doc_id")
-    dealt = sized.join(plan, "source").withColumn("order", order).withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), "shards"))
+    # A source may have most of all rows: its rows meet copies of its plan in many tasks.
+    copies = plan.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = sized.withColumn("salt", F.pmod(order, F.lit(SALTS)).cast("int"))
+    dealt = salted.join(copies, ["source", "salt"]).drop("salt").withColumn("order", order).withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), "shards"))
 
     def deal_to_shards(shards: pd.DataFrame) -> pd.DataFrame:
         shards = shards.sort_values("shard")

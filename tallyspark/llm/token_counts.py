@@ -24,6 +24,20 @@ from tallyspark.session import ship_package
 
 # Words whose count a worker remembers before it starts afresh; a limit on memory only.
 REMEMBERED = 600_000
+# Letters of newer Unicode versions than the one that tokenizer libraries split by; these take them for symbols.
+NEWER_LETTERS = """
+558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3
+187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+# Capitals that Python's Unicode version does not know yet, as first, last and distance to the small letter.
+NEWER_CAPITALS = [
+    (0x1C89, 0x1C89, 1), (0xA7CB, 0xA7CB, 0x264 - 0xA7CB), (0xA7CC, 0xA7CC, 1), (0xA7CE, 0xA7CE, 1), (0xA7D2, 0xA7D2, 1), (0xA7D4, 0xA7D4, 1),
+    (0xA7DA, 0xA7DA, 1), (0xA7DC, 0xA7DC, 0x19B - 0xA7DC), (0x10D50, 0x10D65, 0x20), (0x16EA0, 0x16EB8, 0x1B),
+]
+_LOWER = {c: c + to for first, last, to in NEWER_CAPITALS for c in range(first, last + 1)} | {ord("Σ"): "σ"}
 _SPLIT_ONLY_BY_PYTHON = regex.compile("[\x1c-\x1f]")
 
 
@@ -48,7 +62,9 @@ class WordCounts(dict):
         self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): i for i, m in enumerate(model["merges"])}
         steps = spec["pre_tokenizer"]
         steps = steps.get("pretokenizers", [steps])
-        self.pattern = regex.compile(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split"))
+        newer = "".join(regex.sub("[0-9A-F]+", lambda m: rf"\U{int(m[0], 16):08X}", NEWER_LETTERS).split())
+        split = next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split")
+        self.pattern = regex.compile("(?V1)" + split.replace(r"\p{L}", rf"[\p{{L}}--[{newer}]]"))
         self.symbols = byte_symbols()
         special = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
@@ -98,7 +114,7 @@ class WordCounts(dict):
     def plain(self, text: str) -> int:
         if not text.isascii():
             # Lower-casing here is by single character: a capital sigma has no special form at word ends.
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+            text = unicodedata.normalize("NFC", text).translate(_LOWER)
         text = text.lower()
         if _SPLIT_ONLY_BY_PYTHON.search(text):
             return sum(map(self.word, self.pattern.findall(text)))

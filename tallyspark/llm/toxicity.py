@@ -99,11 +99,12 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, may_learn: Column, m
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null is not used). The fit
     sees a sample of about ``most_rows`` marked rows where ``may_learn`` holds,
-    chosen by a hash of the text. The mark itself is one more voter.
+    chosen by a hash of the doc_id. ``most_voters`` bounds the words found in
+    the sample that vote beside the word list; more of them add weaker evidence. The mark itself is one more voter.
     """
     ship_package(documents.sparkSession)
     marks = labels.filter("toxic is not null").select("doc_id", "toxic")
-    marked = documents.select("doc_id", "text").filter(may_learn & F.col("text").isNotNull()).join(marks, "doc_id").select("text", "toxic")
+    marked = documents.select("doc_id", "text").filter(may_learn & F.col("text").isNotNull()).join(marks, "doc_id")
     share = min(1.0, most_rows / max(1, marks.count()))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,14 +114,14 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, may_learn: Column, m
             counts = pa.array([f[1].astype(np.int32) for f in found], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), at, counts], ["toxic", "at", "counts"])
 
-    drawn = marked.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    drawn = marked.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     sample = drawn.withColumn("toxic", F.col("toxic").cast("int")).mapInArrow(features, "toxic int, at array<int>, counts array<int>").toPandas()
     return fit_votes(
         sample["toxic"].to_numpy(), [np.asarray(a) for a in sample["at"]], [np.asarray(c, float) for c in sample["counts"]], most_voters, epochs
     )
 
 
-def fit_votes(toxic: np.ndarray, at: list[np.ndarray], counts: list[np.ndarray], most_voters: int, epochs: int, l1: float = 4.0) -> dict | None:
+def fit_votes(toxic: np.ndarray, at: list[np.ndarray], counts: list[np.ndarray], most_voters: int, epochs: int, l1: float = 8.0) -> dict | None:
     """Voters, label model and classifier from rows of features and their marks."""
     if not len(toxic) or toxic.min() == toxic.max():
         return None

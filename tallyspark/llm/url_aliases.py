@@ -70,19 +70,14 @@ def resolve(link: Column, page: Column) -> Column:
 
 
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Alias edges ``source, target`` between addresses.
-
-    They come from canonical links and refresh redirects in the page, and from
-    the custom that ``www.`` and ``m.`` hosts redirect to the plain host.
-    """
+    """Alias edges ``source, target`` between addresses, from the canonical links and refresh redirects in the pages."""
     own = address(F.col(url))
     named = F.array(F.regexp_extract(html, _CANONICAL, 1), F.regexp_extract(html, _REFRESH, 1))
     named = F.transform(named, lambda link: F.regexp_replace(link, "(?i)&(amp|#38|#x26);", "&"))
     base = resolve(F.regexp_extract(html, _BASE, 1), F.col(url))
     linked = pages.select(own.alias("source"), base.alias("base"), F.explode(named).alias("link")).filter("link <> ''")
     linked = linked.select("source", address(resolve(F.col("link"), F.col("base"))).alias("target"))
-    plain = pages.select(own.alias("source"), F.regexp_replace(own, r"^(www|m)\.", "").alias("target"))
-    return linked.unionByName(plain).filter("source <> target").distinct()
+    return linked.filter("source <> target").distinct()
 
 
 def match_rules(urls: DataFrame, rules: DataFrame, key: str = "address_key") -> DataFrame:
