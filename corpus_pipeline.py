@@ -19,7 +19,7 @@ from tallyspark.llm.ngram_join import near_duplicates
 from tallyspark.llm.piece_codec import encode_texts
 from tallyspark.llm.tables import corpus_table, cut, held_out
 from tallyspark.llm.toxicity import score_toxicity, train_toxicity
-from tallyspark.session import ship_package, shared_dir
+from tallyspark.session import remove_folder, shared_dir, ship_package
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -56,9 +56,12 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
-def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without a passage of any benchmark item; items under 8 words are common phrases and prove no leak."""
-    leaks = find_leaks(docs, corpus_table(spark, folder, "benchmark")).filter("n_words >= 8").select("doc_id").distinct()
+def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str, least_words: int = 8) -> DataFrame:
+    """Documents without a passage of any benchmark item of ``least_words`` or more.
+
+    Shorter items are common phrases, which clean documents have too; 1 counts every item.
+    """
+    leaks = find_leaks(docs, corpus_table(spark, folder, "benchmark")).filter(F.col("n_words") >= least_words).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
@@ -77,9 +80,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents of the folder; returns the encoded documents."""
+    """All stages over the documents of the folder; returns the encoded documents.
+
+    A stage's output goes once the next stage is written, so one copy of the corpus stays.
+    """
     docs, target = corpus_table(spark, folder, "documents"), f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
     for n, (_, stage) in enumerate(STAGES):
         stage(spark, docs, folder).write.parquet(f"{target}/{n}")
         docs = spark.read.parquet(f"{target}/{n}")
+        if n:
+            remove_folder(spark, f"{target}/{n - 1}")
     return docs
