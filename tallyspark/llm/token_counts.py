@@ -37,7 +37,7 @@ NEWER_CAPITALS = [
     (0x1C89, 0x1C89, 1), (0xA7CB, 0xA7CB, 0x264 - 0xA7CB), (0xA7CC, 0xA7CC, 1), (0xA7CE, 0xA7CE, 1), (0xA7D2, 0xA7D2, 1), (0xA7D4, 0xA7D4, 1),
     (0xA7DA, 0xA7DA, 1), (0xA7DC, 0xA7DC, 0x19B - 0xA7DC), (0x10D50, 0x10D65, 0x20), (0x16EA0, 0x16EB8, 0x1B),
 ]
-_LOWER = {c: c + to for first, last, to in NEWER_CAPITALS for c in range(first, last + 1)} | {ord("Σ"): "σ"}
+_LOWER = {c: c + to for first, last, to in NEWER_CAPITALS for c in range(first, last + 1)}
 _SPLIT_ONLY_BY_PYTHON = regex.compile("[\x1c-\x1f]")
 
 
@@ -72,7 +72,8 @@ class WordCounts(dict):
     def __missing__(self, stretch: str) -> int:
         if len(self) > REMEMBERED:
             self.clear()
-        self[stretch] = n = sum(self.word(w) for w in self.pattern.findall(stretch))
+        known = stretch if stretch.isascii() else stretch.translate(_LOWER)
+        self[stretch] = n = sum(self.word(w) for w in self.pattern.findall(known))
         return n
 
     def word(self, word: str) -> int:
@@ -114,10 +115,10 @@ class WordCounts(dict):
     def plain(self, text: str) -> int:
         if not text.isascii():
             # Lower-casing here is by single character: a capital sigma has no special form at word ends.
-            text = unicodedata.normalize("NFC", text).translate(_LOWER)
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         text = text.lower()
         if _SPLIT_ONLY_BY_PYTHON.search(text):
-            return sum(map(self.word, self.pattern.findall(text)))
+            return sum(map(self.word, self.pattern.findall(text.translate(_LOWER))))
         return sum(map(self.__getitem__, text.split()))
 
 
