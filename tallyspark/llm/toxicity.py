@@ -33,6 +33,8 @@ BUCKETS = 1 << 20
 # Word beginnings of these lengths are features beside the word itself.
 BEGINNINGS = (5, 7)
 REMEMBERED = 600_000
+# The part of the marks that is taken to be right.
+MARKS_RIGHT = 0.999
 
 
 def bucket(feature: str) -> int:
@@ -53,19 +55,23 @@ def text_features(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.array(found, np.int64), return_counts=True)
 
 
-def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 20) -> np.ndarray:
+def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 20, trust: float | None = None) -> np.ndarray:
     """Probability that each row is toxic, from ``votes`` (rows by voters, 1 or 0), found by expectation-maximisation.
 
     ``start`` holds a first guess per row. Each round estimates how often every
     voter fires on toxic and on clean rows, then how the voters' errors are
     correlated within each of the two; a voter that others repeat counts for
-    less, by the size of its correlations.
+    less, by the size of its correlations. With ``trust``, the last voter is known
+    to be right on that part of the toxic and of the clean rows; without it, many
+    like voters for one kind of toxic text could outvote the marks of all others.
     """
     belief = start.astype(float)
     for _ in range(rounds):
         weight = np.stack([belief, 1 - belief])
         mass = weight.sum(axis=1, keepdims=True)
         fires = (weight @ votes + 0.1) / (mass + 1.0)
+        if trust:
+            fires[:, -1] = trust, 1 - trust
         repeated = np.zeros((votes.shape[1],) * 2)
         for k in range(2):
             apart = (votes - fires[k]) * np.sqrt(weight[k])[:, None]
@@ -74,6 +80,8 @@ def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 20) -> np.nd
             repeated += mass[k] / mass.sum() * np.abs(spread / np.outer(size, size))
         np.fill_diagonal(repeated, 1.0)
         share = 1 / np.where(repeated > 0.3, repeated, 0).sum(axis=1).clip(1)
+        if trust:
+            share[-1] = 1.0
         fired, silent = np.log(fires[0] / fires[1]), np.log((1 - fires[0]) / (1 - fires[1]))
         odds = np.log((mass[0] + 1) / (mass[1] + 1)) + votes @ (share * fired) + (1 - votes) @ (share * silent)
         new = 1 / (1 + np.exp(-odds.clip(-30, 30)))
@@ -127,7 +135,7 @@ def fit_votes(toxic: np.ndarray, at: list[np.ndarray], counts: list[np.ndarray],
         return None
     voters = choose_voters(at, toxic, most_voters)
     votes = np.array([np.isin(voters, a) for a in at], float)
-    belief = label_model(np.column_stack([votes, toxic]), np.where(toxic == 1, 0.9, 0.1))
+    belief = label_model(np.column_stack([votes, toxic]), np.where(toxic == 1, 0.9, 0.1), trust=MARKS_RIGHT)
     # Few rows are toxic, so each of those counts for more.
     model, order = FollowTheLeader(BUCKETS + 1, 2, l1=l1), np.random.default_rng(7).permutation(len(at))
     for _ in range(epochs):

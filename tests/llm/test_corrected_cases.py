@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.llm import languages, licences, token_counts, url_aliases
+from tallyspark.llm import languages, licences, token_counts, toxicity, url_aliases
 
 
 def test_near_licences_are_told_apart(spark):
@@ -57,3 +58,12 @@ def test_hosts_without_links_are_no_aliases(spark):
     rules = spark.createDataFrame([("block", "m.org", "/a")], "action string, host string, path string")
     got = {r.page_id: r.verdict for r in url_aliases.judge_urls(pages, rules, url_aliases.page_links(pages)).collect()}
     assert got == {1: "block", 2: "allow", 3: "block"}
+
+
+def test_marks_of_one_kind_outlive_many_voters_for_another():
+    # Made-up votes: 30 voters know one kind of toxic row, none knows the other.
+    rng = np.random.default_rng(3)
+    toxic = np.repeat([1, 1, 0], [40, 60, 900])
+    votes = (rng.random((1000, 30)) < np.repeat([0.4, 0.0, 0.001], [40, 60, 900])[:, None]).astype(float)
+    belief = toxicity.label_model(np.column_stack([votes, toxic]), np.where(toxic == 1, 0.9, 0.1), trust=0.999)
+    assert (belief[toxic == 1] > 0.5).all() and (belief[toxic == 0] < 0.5).all()
