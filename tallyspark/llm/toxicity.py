@@ -34,7 +34,7 @@ BUCKETS = 1 << 20
 BEGINNINGS = (5, 7)
 REMEMBERED = 600_000
 # The part of the marks that is taken to be right.
-MARKS_RIGHT = 0.999
+MARKS_RIGHT = 0.99999
 
 
 def bucket(feature: str) -> int:

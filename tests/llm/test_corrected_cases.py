@@ -65,5 +65,5 @@ def test_marks_of_one_kind_outlive_many_voters_for_another():
     rng = np.random.default_rng(3)
     toxic = np.repeat([1, 1, 0], [40, 60, 900])
     votes = (rng.random((1000, 30)) < np.repeat([0.4, 0.0, 0.001], [40, 60, 900])[:, None]).astype(float)
-    belief = toxicity.label_model(np.column_stack([votes, toxic]), np.where(toxic == 1, 0.9, 0.1), trust=0.999)
+    belief = toxicity.label_model(np.column_stack([votes, toxic]), np.where(toxic == 1, 0.9, 0.1), trust=toxicity.MARKS_RIGHT)
     assert (belief[toxic == 1] > 0.5).all() and (belief[toxic == 0] < 0.5).all()
