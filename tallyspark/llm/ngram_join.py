@@ -23,8 +23,8 @@ from tallyspark.session import ship_package
 WORDS = 5
 # Two sets link when 100 * intersection >= PERCENT * union.
 PERCENT = 75
-# At least so many n-grams of a set are drawn to see whether anything resembles it (all, if it has fewer).
-DRAWN = 48
+# One in so many of a set's n-grams must be found elsewhere, among the first of both, for the set to be looked at further.
+MET = 8
 # Up to so many set keys (16 MB) are broadcast to pick their texts; more are joined by a shuffle.
 BROADCAST_KEYS = 1_000_000
 REMEMBERED = 600_000
@@ -56,18 +56,15 @@ def shingles(text: str | None) -> np.ndarray:
     mixed = np.zeros(n, np.uint64)
     for k in range(min(WORDS, len(h))):
         mixed += h[k : k + n] * _MULTIPLIERS[k]
-    # A last mixing makes the low bits, by which n-grams are drawn, depend on all words.
+    # A last mixing makes the order of the hashes depend on all words alike.
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return np.unique((mixed ^ (mixed >> np.uint64(32))).view(np.int64))
 
 
-def _level(size: int) -> int:
-    """How many low bits must be 0 in a drawn n-gram, so that at least about DRAWN of them are."""
-    return max(0, (size // DRAWN).bit_length() - 1)
-
-
-def _drawn(grams: np.ndarray, level: int) -> np.ndarray:
-    return grams[(grams & ((1 << level) - 1)) == 0]
+def _first(grams: np.ndarray) -> np.ndarray:
+    """The n-grams, in the order of their hashes, by which partners of any size may find the set."""
+    n, largest = len(grams), len(grams) * 100 // PERCENT
+    return grams[: n - -(-n * PERCENT // 100) + -(-largest // MET)]
 
 
 def _fingerprint(grams: np.ndarray) -> bytes:
@@ -75,18 +72,13 @@ def _fingerprint(grams: np.ndarray) -> bytes:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, fingerprint and drawn n-grams of every set; ``level`` tells which of them it is judged by.
-
-    A set also offers what a partner a quarter smaller is judged by.
-    """
+    """Size, fingerprint and first n-grams of every set."""
     for batch in batches:
         sets = [shingles(t.as_py()) for t in batch.column("text")]
-        sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-        offered = pa.array([_drawn(s, _level(len(s) * PERCENT // 100)) for s in sets], pa.list_(pa.int64()))
-        levels = pa.array([_level(len(s)) for s in sets], pa.int32())
+        firsts = pa.array(map(_first, sets), pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes), pa.array(map(_fingerprint, sets), pa.binary()), levels, offered],
-            ["doc_id", "n", "fingerprint", "level", "drawn"],
+            [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(map(_fingerprint, sets), pa.binary()), firsts],
+            ["doc_id", "n", "fingerprint", "first"],
         )
 
 
@@ -107,21 +99,18 @@ def _needed(n: Column) -> Column:
 
 
 def with_company(sets: DataFrame) -> DataFrame:
-    """The sets that some other set may resemble, as ``id``.
+    """The sets that some other set may resemble, as ``id``; most texts of a corpus stop here.
 
-    A set with a partner shares at least three quarters of its n-grams. Where
-    all are drawn, that is asked for; where a hash-random part is, six and a
-    half standard deviations less (a miss has odds under one in a billion).
-    Most texts of a corpus stop here.
+    Of n n-grams a set lacks at most n - needed in any partner. So in one common
+    order, here that of the hashes, the first m n-grams that both have are among
+    the first n - needed + m of each. With m an eighth of n, that is three
+    eighths of a set, and no linked pair is lost.
     """
-    drawn = sets.select("id", "level", F.explode("drawn").alias("gram"))
-    shared = drawn.groupBy("gram").count().filter("count > 1").select("gram")
-    judged = F.expr("(gram & (shiftleft(1L, level) - 1)) = 0")
-    own = F.size(F.filter("drawn", lambda g: g.bitwiseAND(F.expr("shiftleft(1L, level) - 1")) == 0))
-    counted = drawn.filter(judged).join(shared, "gram", "left_semi").groupBy("id").agg(F.count("*").alias("met"))
-    share = PERCENT / 100
-    slack = F.when(F.col("level") > 0, 6.5 * F.sqrt(F.col("own") * share * (1 - share))).otherwise(0.0)
-    return sets.select("id", "level", own.alias("own")).join(counted, "id").filter(F.col("met") >= F.col("own") * share - slack).select("id")
+    first = sets.select("id", "n", F.posexplode("first").alias("place", "gram"))
+    shared = first.groupBy("gram").count().filter("count > 1").select("gram")
+    least = F.ceil(F.col("n") / MET)
+    judged = first.filter(F.col("place") < F.col("n") - _needed(F.col("n")) + least)
+    return judged.join(shared, "gram", "left_semi").groupBy("id", "n").agg(F.count("*").alias("met")).filter(F.col("met") >= least).select("id")
 
 
 def rare_grams(sets: DataFrame) -> DataFrame:
@@ -192,17 +181,39 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return shared.select("a", "b", F.expr(f"100L * i >= {PERCENT}L * (total - i)").alias("linked"), F.expr("1 - i / (total - i)").alias("distance"))
 
 
+def pairs_across(listed: DataFrame, checked: DataFrame) -> DataFrame:
+    """``a, b``: sets of different groups that meet in a list and may link, without the pairs in ``checked``.
+
+    ``listed`` has ``key, id, n, most, large``, the set's group as ``part``, and
+    itself and the list's pivot as ``a, b``. What a set can share
+    here limits the size of its partners. Sets too large or too small for every
+    other one leave the list before any pair is formed, and so do those without
+    room for a partner of their own size from the smaller side. Pages that have
+    most of a template in common, but not enough to link, thus never meet.
+    """
+    listed = listed.withColumn("room", F.expr(f"{100 + PERCENT}L * most div {PERCENT} - n"))
+    bounds = listed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min("n").alias("smallest"), F.max("room").alias("widest"))
+    open_lists = bounds.filter("low <> high").select("key", "smallest", "widest")
+    fitting = listed.join(open_lists, "key").filter("n <= widest and room >= smallest")
+    placed = cut(fitting.join(checked, ["a", "b"], "left").select("key", "id", "n", "most", "large", "part", "room", "distance"))
+    x, y = placed.alias("x"), placed.filter("room >= n").alias("y")
+    near = (F.col("x.part") != F.col("y.part")) & (F.struct("x.n", "x.id") > F.struct("y.n", "y.id")) & (F.col("x.large") | F.col("y.large")) & _may_link("x.", "y.")
+    near &= F.coalesce(F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - PERCENT / 100 + 1e-9, F.lit(True))
+    met = x.join(y, (F.col("x.key") == F.col("y.key")) & near).select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"))
+    return met.distinct().join(checked, ["a", "b"], "left_anti")
+
+
 def link_sets(sets: DataFrame) -> DataFrame:
     """``node, component`` of all linked sets, without listing the pairs inside a group of copies.
 
-    First every set is compared with one pivot per list, which joins large
-    groups of near copies at once. Then only sets of different groups in one
+    First every set is compared with one pivot per list, its smallest set, which joins
+    large groups of near copies at once. Then only sets of different groups in one
     list are compared, and of those only pairs whose distances to the pivot
     differ by no more than two linked sets may (Jaccard distance is a metric).
     """
     rare = cut(rare_grams(sets))
     lists = cut(posting_lists(rare, size_boundary(rare)))
-    pivots = lists.filter("large").groupBy("key").agg(F.min(F.struct("id", "n", "most")).alias("p"))
+    pivots = lists.filter("large").groupBy("key").agg(F.min(F.struct("n", "id", "most")).alias("p"))
     listed = lists.join(pivots, "key").select(
         "key", "id", "n", "most", "large", F.greatest("id", "p.id").alias("a"), F.least("id", "p.id").alias("b"), F.col("p.n").alias("pivot_n"), F.col("p.most").alias("pivot_most")
     )
@@ -211,15 +222,7 @@ def link_sets(sets: DataFrame) -> DataFrame:
     links = checked.filter("linked").select("a", "b")
     groups = connected_components(links, "a", "b")
     parted = listed.join(groups, listed.id == groups.node, "left").withColumn("part", F.coalesce("component", "id"))
-    mixed = parted.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low <> high").select("key")
-    placed = parted.join(mixed, "key", "left_semi").join(checked, ["a", "b"], "left").select("key", "id", "n", "most", "large", "part", "distance")
-    placed = cut(placed)
-    x, y = placed.alias("x"), placed.alias("y")
-    near = (F.col("x.part") != F.col("y.part")) & (F.col("x.id") > F.col("y.id")) & (F.col("x.large") | F.col("y.large")) & _may_link("x.", "y.")
-    near &= F.coalesce(F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - PERCENT / 100 + 1e-9, F.lit(True))
-    across = x.join(y, (F.col("x.key") == F.col("y.key")) & near).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    across = across.join(checked, ["a", "b"], "left_anti")
-    more = compare(across, sets).filter("linked").select("a", "b")
+    more = compare(pairs_across(parted, checked), sets).filter("linked").select("a", "b")
     return connected_components(links.unionByName(more), "a", "b")
 
 
@@ -235,9 +238,9 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     ship_package(documents.sparkSession)
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = dict(texts.dtypes)["doc_id"]
-    sketched = cut(texts.mapInArrow(_sketch, f"doc_id {kind}, n long, fingerprint binary, level int, drawn array<long>"))
+    sketched = cut(texts.mapInArrow(_sketch, f"doc_id {kind}, n long, fingerprint binary, first array<long>"))
     filled = sketched.filter("n > 0 and doc_id is not null")
-    sets = cut(filled.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "level", "drawn")).alias("s")).select("fingerprint", F.col("s.doc_id").alias("id"), "s.level", "s.drawn"))
+    sets = cut(filled.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "n", "first")).alias("s")).select("fingerprint", F.col("s.doc_id").alias("id"), "s.n", "s.first"))
     # Texts that only share lines with texts now dropped go in a second round.
     some = cut(sets.join(with_company(sets), "id"))
     chosen = cut(some.join(with_company(some), "id").select("id", "fingerprint"))
