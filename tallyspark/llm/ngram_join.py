@@ -9,6 +9,7 @@ size where one way gives over to the other comes from the cost of both.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,10 @@ from tallyspark.session import ship_package
 WORDS = 5
 # Two sets link when 100 * intersection >= PERCENT * union.
 PERCENT = 75
-# One in so many of a set's n-grams must be found elsewhere, among the first of both, for the set to be looked at further.
-MET = 8
+# At least so many n-grams of a set are drawn to see whether anything resembles it (all, if it has fewer).
+DRAWN = 48
+# The odds that a linked pair goes unseen among drawn n-grams; two n-grams have equal hashes about as often.
+MISSED = 1e-18
 # Up to so many set keys (16 MB) are broadcast to pick their texts; more are joined by a shuffle.
 BROADCAST_KEYS = 1_000_000
 REMEMBERED = 600_000
@@ -56,15 +59,18 @@ def shingles(text: str | None) -> np.ndarray:
     mixed = np.zeros(n, np.uint64)
     for k in range(min(WORDS, len(h))):
         mixed += h[k : k + n] * _MULTIPLIERS[k]
-    # A last mixing makes the order of the hashes depend on all words alike.
+    # A last mixing makes the low bits, by which n-grams are drawn, depend on all words.
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return np.unique((mixed ^ (mixed >> np.uint64(32))).view(np.int64))
 
 
-def _first(grams: np.ndarray) -> np.ndarray:
-    """The n-grams, in the order of their hashes, by which partners of any size may find the set."""
-    n, largest = len(grams), len(grams) * 100 // PERCENT
-    return grams[: n - -(-n * PERCENT // 100) + -(-largest // MET)]
+def _level(size: int) -> int:
+    """How many low bits must be 0 in a drawn n-gram, so that at least about DRAWN of them are."""
+    return max(0, (size // DRAWN).bit_length() - 1)
+
+
+def _drawn(grams: np.ndarray, level: int) -> np.ndarray:
+    return grams[(grams & ((1 << level) - 1)) == 0]
 
 
 def _fingerprint(grams: np.ndarray) -> bytes:
@@ -72,13 +78,18 @@ def _fingerprint(grams: np.ndarray) -> bytes:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, fingerprint and first n-grams of every set."""
+    """Size, fingerprint and drawn n-grams of every set; ``level`` tells which of them it is judged by.
+
+    A set also offers what a partner a quarter smaller is judged by.
+    """
     for batch in batches:
         sets = [shingles(t.as_py()) for t in batch.column("text")]
-        firsts = pa.array(map(_first, sets), pa.list_(pa.int64()))
+        sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+        offered = pa.array([_drawn(s, _level(len(s) * PERCENT // 100)) for s in sets], pa.list_(pa.int64()))
+        levels = pa.array([_level(len(s)) for s in sets], pa.int32())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(map(_fingerprint, sets), pa.binary()), firsts],
-            ["doc_id", "n", "fingerprint", "first"],
+            [batch.column("doc_id"), pa.array(sizes), pa.array(map(_fingerprint, sets), pa.binary()), levels, offered],
+            ["doc_id", "n", "fingerprint", "level", "drawn"],
         )
 
 
@@ -99,18 +110,21 @@ def _needed(n: Column) -> Column:
 
 
 def with_company(sets: DataFrame) -> DataFrame:
-    """The sets that some other set may resemble, as ``id``; most texts of a corpus stop here.
+    """The sets that some other set may resemble, as ``id``.
 
-    Of n n-grams a set lacks at most n - needed in any partner. So in one common
-    order, here that of the hashes, the first m n-grams that both have are among
-    the first n - needed + m of each. With m an eighth of n, that is three
-    eighths of a set, and no linked pair is lost.
+    A set with a partner shares at least three quarters of its n-grams. Where
+    all are drawn, that is asked for; where a hash-random part is, so much less
+    that by Hoeffding's bound a linked pair is missed with odds under MISSED.
+    Most texts of a corpus stop here.
     """
-    first = sets.select("id", "n", F.posexplode("first").alias("place", "gram"))
-    shared = first.groupBy("gram").count().filter("count > 1").select("gram")
-    least = F.ceil(F.col("n") / MET)
-    judged = first.filter(F.col("place") < F.col("n") - _needed(F.col("n")) + least)
-    return judged.join(shared, "gram", "left_semi").groupBy("id", "n").agg(F.count("*").alias("met")).filter(F.col("met") >= least).select("id")
+    drawn = sets.select("id", "level", F.explode("drawn").alias("gram"))
+    shared = drawn.groupBy("gram").count().filter("count > 1").select("gram")
+    judged = F.expr("(gram & (shiftleft(1L, level) - 1)) = 0")
+    own = F.size(F.filter("drawn", lambda g: g.bitwiseAND(F.expr("shiftleft(1L, level) - 1")) == 0))
+    counted = drawn.filter(judged).join(shared, "gram", "left_semi").groupBy("id").agg(F.count("*").alias("met"))
+    share = PERCENT / 100
+    slack = F.when(F.col("level") > 0, F.sqrt(F.col("own") * (-log(MISSED) / 2))).otherwise(0.0)
+    return sets.select("id", "level", own.alias("own")).join(counted, "id", "left").filter(F.coalesce("met", F.lit(0)) >= F.col("own") * share - slack).select("id")
 
 
 def rare_grams(sets: DataFrame) -> DataFrame:
@@ -238,9 +252,9 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     ship_package(documents.sparkSession)
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = dict(texts.dtypes)["doc_id"]
-    sketched = cut(texts.mapInArrow(_sketch, f"doc_id {kind}, n long, fingerprint binary, first array<long>"))
+    sketched = cut(texts.mapInArrow(_sketch, f"doc_id {kind}, n long, fingerprint binary, level int, drawn array<long>"))
     filled = sketched.filter("n > 0 and doc_id is not null")
-    sets = cut(filled.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "n", "first")).alias("s")).select("fingerprint", F.col("s.doc_id").alias("id"), "s.n", "s.first"))
+    sets = cut(filled.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "level", "drawn")).alias("s")).select("fingerprint", F.col("s.doc_id").alias("id"), "s.level", "s.drawn"))
     # Texts that only share lines with texts now dropped go in a second round.
     some = cut(sets.join(with_company(sets), "id"))
     chosen = cut(some.join(with_company(some), "id").select("id", "fingerprint"))
