@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import connected_components
-from tallyspark.llm.tables import corpus_table, cut
+from tallyspark.llm.tables import corpus_table, cut, release
 from tallyspark.session import ship_package
 
 WORDS = 5
@@ -227,6 +227,7 @@ def link_sets(sets: DataFrame) -> DataFrame:
     """
     rare = cut(rare_grams(sets))
     lists = cut(posting_lists(rare, size_boundary(rare)))
+    release(rare)
     pivots = lists.filter("large").groupBy("key").agg(F.min(F.struct("n", "id", "most")).alias("p"))
     listed = lists.join(pivots, "key").select(
         "key", "id", "n", "most", "large", F.greatest("id", "p.id").alias("a"), F.least("id", "p.id").alias("b"), F.col("p.n").alias("pivot_n"), F.col("p.most").alias("pivot_most")
@@ -237,7 +238,9 @@ def link_sets(sets: DataFrame) -> DataFrame:
     groups = connected_components(links, "a", "b")
     parted = listed.join(groups, listed.id == groups.node, "left").withColumn("part", F.coalesce("component", "id"))
     more = compare(pairs_across(parted, checked), sets).filter("linked").select("a", "b")
-    return connected_components(links.unionByName(more), "a", "b")
+    linked = connected_components(links.unionByName(more), "a", "b")
+    release(lists, checked)
+    return linked
 
 
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -261,9 +264,13 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     picked = F.broadcast(chosen) if chosen.count() <= BROADCAST_KEYS else chosen
     grams = texts.join(picked, texts.doc_id == picked.id).select("id", "fingerprint", "text")
     grams = cut(grams.mapInArrow(_whole, f"id {kind}, n int, grams array<long>").dropDuplicates(["id"]))
+    # Drawn n-grams have done their part; what stays is small.
+    ids, sizes = cut(sets.select("fingerprint", "id")), cut(sketched.select("doc_id", "n", "fingerprint"))
+    release(some, chosen, sets, sketched)
     groups = link_sets(grams)
-    parts = sets.join(groups, sets.id == groups.node, "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return sketched.select("doc_id", F.col("n").alias("n_shingles"), "fingerprint").join(parts, "fingerprint", "left").select(
+    release(grams)
+    parts = ids.join(groups, ids.id == groups.node, "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
+    return sizes.select("doc_id", F.col("n").alias("n_shingles"), "fingerprint").join(parts, "fingerprint", "left").select(
         "doc_id", "n_shingles", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
     )
 

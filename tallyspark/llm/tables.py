@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.session import shared_dir
+from tallyspark.session import remove_folder, shared_dir
 from tallyspark.sources.tables import table_path
 
 
@@ -23,3 +23,9 @@ def cut(df: DataFrame) -> DataFrame:
     """The same rows with their lineage cut by a reliable checkpoint in the shared folder."""
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def release(*frames: DataFrame) -> None:
+    """Delete the checkpoint files of frames that ``cut`` returned and nothing reads any more."""
+    for df in frames:
+        remove_folder(df.sparkSession, df._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
