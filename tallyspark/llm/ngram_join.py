@@ -24,8 +24,8 @@ from tallyspark.session import ship_package
 WORDS = 5
 # Two sets link when 100 * intersection >= PERCENT * union.
 PERCENT = 75
-# At least so many n-grams of a set are drawn to see whether anything resembles it (all, if it has fewer).
-DRAWN = 48
+# So many n-grams of a set, those with the smallest hashes, show whether anything resembles it (all, if it has fewer).
+DRAWN = 64
 # The odds that a linked pair goes unseen among drawn n-grams; two n-grams have equal hashes about as often.
 MISSED = 1e-18
 # Up to so many set keys (16 MB) are broadcast to pick their texts; more are joined by a shuffle.
@@ -64,32 +64,18 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique((mixed ^ (mixed >> np.uint64(32))).view(np.int64))
 
 
-def _level(size: int) -> int:
-    """How many low bits must be 0 in a drawn n-gram, so that at least about DRAWN of them are."""
-    return max(0, (size // DRAWN).bit_length() - 1)
-
-
-def _drawn(grams: np.ndarray, level: int) -> np.ndarray:
-    return grams[(grams & ((1 << level) - 1)) == 0]
-
-
 def _fingerprint(grams: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(grams.tobytes())
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, fingerprint and drawn n-grams of every set; ``level`` tells which of them it is judged by.
-
-    A set also offers what a partner a quarter smaller is judged by.
-    """
+    """Size, fingerprint and drawn n-grams of every set."""
     for batch in batches:
         sets = [shingles(t.as_py()) for t in batch.column("text")]
         sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-        offered = pa.array([_drawn(s, _level(len(s) * PERCENT // 100)) for s in sets], pa.list_(pa.int64()))
-        levels = pa.array([_level(len(s)) for s in sets], pa.int32())
+        drawn = pa.array([s[:DRAWN] for s in sets], pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes), pa.array(map(_fingerprint, sets), pa.binary()), levels, offered],
-            ["doc_id", "n", "fingerprint", "level", "drawn"],
+            [batch.column("doc_id"), pa.array(sizes), pa.array(map(_fingerprint, sets), pa.binary()), drawn], ["doc_id", "n", "fingerprint", "drawn"]
         )
 
 
@@ -109,22 +95,32 @@ def _needed(n: Column) -> Column:
     return F.ceil(n * PERCENT / 100)
 
 
+def least_met(drawn: int) -> int:
+    """How many of its drawn n-grams a set shares with any partner, but for odds under MISSED.
+
+    The smallest hashes of two sets together are a random part of their union,
+    and at least PERCENT of those lie in both sets. By Chernoff's bound, fewer than
+    the result do so with odds of at most exp(-drawn * divergence).
+    """
+    share = PERCENT / 100
+
+    def divergence(p: float) -> float:
+        return (p * log(p / share) if p else 0.0) + (1 - p) * log((1 - p) / (1 - share))
+
+    return max((t for t in range(1, int(drawn * share)) if drawn * divergence((t - 1) / drawn) >= -log(MISSED)), default=0)
+
+
 def with_company(sets: DataFrame) -> DataFrame:
     """The sets that some other set may resemble, as ``id``.
 
-    A set with a partner shares at least three quarters of its n-grams. Where
-    all are drawn, that is asked for; where a hash-random part is, so much less
-    that by Hoeffding's bound a linked pair is missed with odds under MISSED.
+    A small set shows all its n-grams, as does any partner, so three quarters of them
+    must be shared. A larger one must share ``least_met`` of those drawn.
     Most texts of a corpus stop here.
     """
-    drawn = sets.select("id", "level", F.explode("drawn").alias("gram"))
+    drawn = sets.select("id", "n", F.explode("drawn").alias("gram"))
     shared = drawn.groupBy("gram").count().filter("count > 1").select("gram")
-    judged = F.expr("(gram & (shiftleft(1L, level) - 1)) = 0")
-    own = F.size(F.filter("drawn", lambda g: g.bitwiseAND(F.expr("shiftleft(1L, level) - 1")) == 0))
-    counted = drawn.filter(judged).join(shared, "gram", "left_semi").groupBy("id").agg(F.count("*").alias("met"))
-    share = PERCENT / 100
-    slack = F.when(F.col("level") > 0, F.sqrt(F.col("own") * (-log(MISSED) / 2))).otherwise(0.0)
-    return sets.select("id", "level", own.alias("own")).join(counted, "id", "left").filter(F.coalesce("met", F.lit(0)) >= F.col("own") * share - slack).select("id")
+    met = drawn.join(shared, "gram", "left_semi").groupBy("id", "n").agg(F.count("*").alias("met"))
+    return met.filter(F.col("met") >= F.when(F.col("n") * 100 <= DRAWN * PERCENT, _needed(F.col("n"))).otherwise(least_met(DRAWN))).select("id")
 
 
 def rare_grams(sets: DataFrame) -> DataFrame:
@@ -255,18 +251,18 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     ship_package(documents.sparkSession)
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = dict(texts.dtypes)["doc_id"]
-    sketched = cut(texts.mapInArrow(_sketch, f"doc_id {kind}, n long, fingerprint binary, level int, drawn array<long>"))
+    sketched = cut(texts.mapInArrow(_sketch, f"doc_id {kind}, n long, fingerprint binary, drawn array<long>"))
+    sizes = cut(sketched.select("doc_id", "n", "fingerprint"))
     filled = sketched.filter("n > 0 and doc_id is not null")
-    sets = cut(filled.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "level", "drawn")).alias("s")).select("fingerprint", F.col("s.doc_id").alias("id"), "s.level", "s.drawn"))
-    # Texts that only share lines with texts now dropped go in a second round.
-    some = cut(sets.join(with_company(sets), "id"))
-    chosen = cut(some.join(with_company(some), "id").select("id", "fingerprint"))
+    sets = cut(filled.groupBy("fingerprint", "n").agg(F.min(F.struct("doc_id", "drawn")).alias("s")).select("fingerprint", "n", F.col("s.doc_id").alias("id"), "s.drawn"))
+    release(sketched)
+    chosen = cut(sets.join(with_company(sets), "id").select("id", "fingerprint"))
+    ids = cut(sets.select("fingerprint", "id"))
+    release(sets)
     picked = F.broadcast(chosen) if chosen.count() <= BROADCAST_KEYS else chosen
     grams = texts.join(picked, texts.doc_id == picked.id).select("id", "fingerprint", "text")
     grams = cut(grams.mapInArrow(_whole, f"id {kind}, n int, grams array<long>").dropDuplicates(["id"]))
-    # Drawn n-grams have done their part; what stays is small.
-    ids, sizes = cut(sets.select("fingerprint", "id")), cut(sketched.select("doc_id", "n", "fingerprint"))
-    release(some, chosen, sets, sketched)
+    release(chosen)
     groups = link_sets(grams)
     release(grams)
     parts = ids.join(groups, ids.id == groups.node, "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
