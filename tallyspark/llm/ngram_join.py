@@ -124,11 +124,11 @@ def with_company(sets: DataFrame) -> DataFrame:
 
 
 def rare_grams(sets: DataFrame) -> DataFrame:
-    """``id, n, gram, place, lists``: the shared n-grams among the rarest of each set.
+    """``id, n, alone, gram, place, lists``: the shared n-grams among the rarest of each set.
 
     Two linked sets always share one of their rarest n - needed + 1 n-grams, and two
     of their rarest n - needed + 2. N-grams of one set only come first in that order
-    and lead nowhere. ``lists`` is the number of sets with the n-gram.
+    and lead nowhere; ``alone`` counts them. ``lists`` is the number of sets with the n-gram.
     """
     grams = sets.select("id", "n", F.explode("grams").alias("gram"))
     lists = grams.groupBy("gram").agg(F.count("*").alias("lists")).filter("lists > 1")
@@ -137,7 +137,7 @@ def rare_grams(sets: DataFrame) -> DataFrame:
     room = (F.col("n") - _needed(F.col("n")) + 2 - alone).cast("int")
     placed = shared.withColumn("alone", alone).withColumn("room", room).filter("room > 0")
     return placed.select("id", "n", "alone", F.posexplode(F.slice("shared", F.lit(1), F.col("room"))).alias("at", "s")).select(
-        "id", "n", "s.gram", (F.col("alone") + F.col("at") + 1).alias("place"), "s.lists"
+        "id", "n", "alone", "s.gram", (F.col("alone") + F.col("at") + 1).alias("place"), "s.lists"
     )
 
 
@@ -156,14 +156,14 @@ def size_boundary(rare: DataFrame) -> int:
 
 
 def posting_lists(rare: DataFrame, boundary: int) -> DataFrame:
-    """``key, id, n, most, large``: sets below the boundary under each pair of their rare n-grams, and all sets under single ones.
+    """``key, id, n, alone, most, large``: sets below the boundary under each pair of their rare n-grams, and all sets under single ones.
 
     ``most`` bounds what a set can share with one it first meets here: the
     n-grams of the key, and those that come later in its order.
     """
     single = rare.filter(F.col("place") <= F.col("n") - _needed(F.col("n")) + 1)
-    lists = single.select("gram", "id", "n", (F.col("n") - F.col("place") + 1).alias("most"), (F.col("n") >= boundary).alias("large"), F.lit(False).alias("paired"))
-    small = rare.filter(F.col("n") < boundary).groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("place", "gram"))).alias("g"))
+    lists = single.select("gram", "id", "n", "alone", (F.col("n") - F.col("place") + 1).alias("most"), (F.col("n") >= boundary).alias("large"), F.lit(False).alias("paired"))
+    small = rare.filter(F.col("n") < boundary).groupBy("id", "n", "alone").agg(F.sort_array(F.collect_list(F.struct("place", "gram"))).alias("g"))
     pairs = F.flatten(
         F.transform(
             "g",
@@ -173,8 +173,8 @@ def posting_lists(rare: DataFrame, boundary: int) -> DataFrame:
             ),
         )
     )
-    subsets = small.select("id", "n", F.inline(pairs)).select("gram", "id", "n", (F.col("n") - F.col("place") + 2).alias("most"), F.lit(True).alias("large"), F.lit(True).alias("paired"))
-    return lists.unionByName(subsets).select(F.struct("gram", "paired").alias("key"), "id", "n", "most", "large")
+    subsets = small.select("id", "n", "alone", F.inline(pairs)).select("gram", "id", "n", "alone", (F.col("n") - F.col("place") + 2).alias("most"), F.lit(True).alias("large"), F.lit(True).alias("paired"))
+    return lists.unionByName(subsets).select(F.struct("gram", "paired").alias("key"), "id", "n", "alone", "most", "large")
 
 
 def _may_link(x: str, y: str) -> Column:
@@ -216,15 +216,16 @@ def pairs_across(listed: DataFrame, checked: DataFrame) -> DataFrame:
 def link_sets(sets: DataFrame) -> DataFrame:
     """``node, component`` of all linked sets, without listing the pairs inside a group of copies.
 
-    First every set is compared with one pivot per list, its smallest set, which joins
-    large groups of near copies at once. Then only sets of different groups in one
+    First every set is compared with one pivot per list, which joins large groups
+    of near copies at once. The pivot is the set with the fewest n-grams of its own: edited
+    copies have some, the text they come from has none. Then only sets of different groups in one
     list are compared, and of those only pairs whose distances to the pivot
     differ by no more than two linked sets may (Jaccard distance is a metric).
     """
     rare = cut(rare_grams(sets))
     lists = cut(posting_lists(rare, size_boundary(rare)))
     release(rare)
-    pivots = lists.filter("large").groupBy("key").agg(F.min(F.struct("n", "id", "most")).alias("p"))
+    pivots = lists.filter("large").groupBy("key").agg(F.min(F.struct("alone", "n", "id", "most")).alias("p"))
     listed = lists.join(pivots, "key").select(
         "key", "id", "n", "most", "large", F.greatest("id", "p.id").alias("a"), F.least("id", "p.id").alias("b"), F.col("p.n").alias("pivot_n"), F.col("p.most").alias("pivot_most")
     )

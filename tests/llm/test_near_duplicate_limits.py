@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from math import comb
 
 from tallyspark.llm import ngram_join
 
@@ -35,3 +36,25 @@ def test_pages_of_one_template_below_the_limit_never_meet(spark):
     none = spark.createDataFrame([], "a long, b long, linked boolean, distance double")
     assert ngram_join.pairs_across(lists, none).count() == 0
     assert ngram_join.link_sets(sets).count() == 0
+
+
+def test_edited_copies_are_joined_at_their_original(spark, monkeypatch):
+    rng = random.Random(13)
+    original, rows = words(rng, 300), []
+    for i in range(80):
+        copy = original[:]
+        for place in rng.sample(range(5, 295), 7):
+            copy[place : place + 1] = words(rng, 1)
+        rows.append((i, " ".join(copy[:-1])))
+    rows.append((80, " ".join(original)))
+    compared, compare = [], ngram_join.compare
+    monkeypatch.setattr(ngram_join, "compare", lambda pairs, sets: compared.append(pairs.count()) or compare(pairs, sets))
+    got = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in got} == {0}
+    assert sum(compared) <= 2 * len(rows)
+
+
+def test_odds_of_an_unseen_link_stay_below_the_limit():
+    drawn, least = ngram_join.DRAWN, ngram_join.least_met(ngram_join.DRAWN)
+    assert least > drawn // 5
+    assert sum(comb(drawn, k) * 0.75**k * 0.25 ** (drawn - k) for k in range(least)) < ngram_join.MISSED
