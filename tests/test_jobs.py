@@ -161,3 +161,13 @@ def test_video_stream_keeps_first_arrival(spark, scratch):
     assert sorted((t.arrival_seq, t.attr_type, t.attr_value) for t in tags) == [(1, "BIZ", "x"), (1, "TOPIC", "a")]
     rejects = VJ.stored_rejects(spark, f"{scratch}/wh").collect()
     assert [(r.arrival_seq, r.reason) for r in rejects] == [(3, "bad_json")]
+
+
+def test_store_for_reports_has_no_folder_per_batch(spark, tmp_path):
+    uploads, rows, shops = _tables(spark)
+    by_batch, whole = str(tmp_path / "by-batch"), str(tmp_path / "whole")
+    OJ.process_uploads(spark, uploads, rows, shops, by_batch)
+    OJ.order_store(spark, uploads, rows, shops, whole)
+    assert _sorted(OJ.stored_detail(spark, whole)) == _sorted(OJ.stored_detail(spark, by_batch))
+    assert _sorted(OJ.stored_snapshots(spark, whole)) == _sorted(OJ.stored_snapshots(spark, by_batch))
+    assert not [p for table in (OJ.DETAIL, OJ.SNAPSHOTS) for p in (tmp_path / "whole" / table).iterdir() if p.is_dir()]
