@@ -156,8 +156,10 @@ def read_csv_exports(spark: SparkSession, folder: str, pattern: str = "*.csv", h
             for r in pdf.itertuples():
                 yield from _in_parts(r.source_file, r.header, csv_rows(r.source_file, r.encoding, r.delimiter, r.begin, r.end), r.first_row)
 
-    # Ranges of one large file are dealt out anew, or one task would parse them all.
-    ranges = _files(spark, folder, pattern).mapInPandas(layouts, RANGE_SCHEMA).repartition("source_file", "begin")
+    # Ranges of one large file are dealt out anew, or one task would parse them all. The number of
+    # tasks is given, since Spark would merge them by the size of the ranges' few columns, not of the files.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    ranges = _files(spark, folder, pattern).mapInPandas(layouts, RANGE_SCHEMA).repartition(tasks, "source_file", "begin")
     return _lines(ranges.mapInPandas(parse, LINES_SCHEMA), headers)
 
 

@@ -166,3 +166,11 @@ def test_refund_risk_learns_from_earlier_orders_only(spark):
     earlier = {r.order_id: r for r in K.refund_risk(before, as_of).collect()}
     assert earlier.keys() == {r.order_id for r in got} and all(earlier[r.order_id].refund_risk == pytest.approx(r.refund_risk) and earlier[r.order_id].outcome is None for r in got)
     assert K.refund_risk(O.reportable_orders(detail.limit(0)), None).collect() == []
+
+
+def test_small_csv_files_are_parsed_by_several_tasks(spark, tmp_path):
+    for i in range(40):
+        (tmp_path / f"{i}.csv").write_bytes(csv_file([["a"], [i]]))
+    found = E.read_csv_exports(spark, str(tmp_path)).select("cells", F.spark_partition_id().alias("task")).collect()
+    assert sorted(int(r.cells[0]) for r in found) == list(range(40))
+    assert len({r.task for r in found}) > 4
