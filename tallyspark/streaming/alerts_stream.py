@@ -40,8 +40,10 @@ def stored_alerts(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def raise_alerts(spark: SparkSession, uploads: DataFrame, warehouse: str, load_id: str, alias_shop: str = DEFAULT_ALIAS_SHOP) -> None:
     """Store the alerts that the given uploads' batches raise first; the batches have to be stored before."""
-    arrivals = stored_arrivals(spark, warehouse).join(uploads.select("batch_id").distinct(), "batch_id", "left_semi")
-    rows = R.snapshot_report(stored_snapshots(spark, warehouse).join(arrivals, "batch_id", "left_semi"))
+    # Named one by one, so that only these batches' folders are read.
+    arrived = F.col("batch_id").isin([r.batch_id for r in uploads.select("batch_id").distinct().collect()])
+    arrivals = stored_arrivals(spark, warehouse).where(arrived)
+    rows = R.snapshot_report(stored_snapshots(spark, warehouse).where(arrived))
     threshold, is_alert = R.alert_rule(*map(F.col, ("platform", "shop_name", "sku_code", "total_pct")), alias_shop)
     raised = _first_alerts(rows.withColumn("threshold", threshold).where(is_alert).join(arrivals, "batch_id"))
     earlier = _first_alerts(_alert_rows(spark, warehouse).where(F.col("load_id") != load_id))
