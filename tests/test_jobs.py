@@ -193,3 +193,13 @@ def test_new_uploads_do_not_read_earlier_detail(spark, tmp_path):
         file.write_bytes(b"not a table")
     OJ.process_uploads(spark, uploads.where("upload_id = 2"), rows, shops, str(tmp_path))
     assert {r.batch_id for r in OJ.stored_snapshots(spark, str(tmp_path)).collect()} == {"b1", "b2"}
+
+
+def test_lines_are_not_shuffled_to_meet_a_small_batch_plan(spark, tmp_path, monkeypatch, capsys):
+    conform, seen = OJ.O.conform_lines, []
+    monkeypatch.setattr(OJ.O, "conform_lines", lambda *args: seen.append(conform(*args)) or seen[-1])
+    OJ.process_uploads(spark, *_tables(spark), str(tmp_path), by_batch=False)
+    capsys.readouterr()
+    seen[0].explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
