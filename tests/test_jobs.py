@@ -13,6 +13,7 @@ from tallyspark.plans import export as X
 from tallyspark.plans import materials_job as MJ
 from tallyspark.plans import orders_job as OJ
 from tallyspark.plans import videos_job as VJ
+from tallyspark.plans.store import drop_partitions, write_partitions
 from tallyspark.streaming.uploads_stream import start_upload_stream, stream_order_uploads
 from tallyspark.streaming.videos_stream import stream_video_payloads
 
@@ -203,3 +204,17 @@ def test_lines_are_not_shuffled_to_meet_a_small_batch_plan(spark, tmp_path, monk
     seen[0].explain()
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_rollback_reads_only_the_partitions_it_removes(spark, tmp_path):
+    path, schema = str(tmp_path / "t"), spark.createDataFrame([], "n int, k string").schema
+    odd = "a:b=c%d [1]"
+    rows = spark.createDataFrame([(1, odd), (2, odd), (3, "other"), (4, None)], schema)
+    write_partitions(rows, path, key="k")
+    # A folder that no table can have, made up for this test: listing the whole table fails on it.
+    (tmp_path / "t" / "stray=1").mkdir()
+    (tmp_path / "t" / "stray=1" / "x.parquet").write_bytes(b"not a table")
+    assert drop_partitions(spark, path, schema, "k", [odd, "unknown", "__HIVE_DEFAULT_PARTITION__"]) == 2
+    assert drop_partitions(spark, path, schema, "k", [odd]) == 0
+    left = spark.read.schema(schema).option("basePath", path).parquet(f"{path}/k=*")
+    assert {r.n for r in left.collect()} == {3, 4}
