@@ -22,9 +22,9 @@ from .store import table_path, write_partitions
 REJECTED_MATERIALS = "material_rejects"
 
 
-def _parsed(spark: SparkSession, folder: str) -> DataFrame:
+def _parsed(spark: SparkSession, folder: str, headers: bool | str = True) -> DataFrame:
     shared_dir(spark)
-    return read_exports(spark, folder).drop("source_file").checkpoint()
+    return read_exports(spark, folder, headers).drop("source_file").checkpoint()
 
 
 def refund_report_from_files(
@@ -36,7 +36,7 @@ def refund_report_from_files(
     measured_at``. Every file gets a stored verdict; a file that the manifest
     names but the folder lacks has no columns and is rejected.
     """
-    found = _parsed(spark, folder)
+    found = _parsed(spark, folder, headers="only")
     headers = found.where("row_no = 0").select("file_name", "header")
     uploads = manifest.join(headers, "file_name", "left").withColumn("header", F.coalesce("header", F.array().cast("array<string>")))
     if "received_at" not in uploads.columns:

@@ -5,7 +5,8 @@ The readers return one row per data line: ``source_file, row_no, header (cleaned
 cells``, the same shape as the order_export_rows table with its upload's header, so
 the conforming jobs bind cells by header name per file and never by position
 across files. With ``headers=True`` each file also gives a row 0 without cells, so
-that files without any line are seen too.
+that files without any line are seen too. With ``headers="only"`` the header stands
+in row 0 alone, which spares large files a copy of it on every line.
 
 A CSV file is first scanned for its encoding and for places between two records,
 and is then parsed in ranges of bytes, each in a task of its own. A workbook is a
@@ -120,11 +121,11 @@ def csv_rows(path: str, encoding: str, delimiter: str, begin: int, end: int) ->
     return filter(None, csv.reader(text, delimiter=delimiter))
 
 
-def _in_parts(path: str, header: list, rows: Iterator[list], first: int) -> Iterator[pd.DataFrame]:
-    """Numbered rows of one file as frames of bounded length; row 0 stands for the header."""
+def _in_parts(path: str, header: list, rows: Iterator[list], first: int, once: bool) -> Iterator[pd.DataFrame]:
+    """Numbered rows of one file as frames of bounded length; row 0 stands for the header, and has it alone if ``once``."""
     part = []
     for row_no, cells in enumerate(rows, first):
-        part.append((path, row_no, header, cells if row_no else None))
+        part.append((path, row_no, None if once and row_no else header, cells if row_no else None))
         if len(part) == ROWS_AT_ONCE:
             yield pd.DataFrame(part, columns=["source_file", "row_no", "header", "cells"])
             part = []
@@ -138,12 +139,11 @@ def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return files.select(F.col("path").alias("source_file"))
 
 
-def _lines(found: DataFrame, headers: bool) -> DataFrame:
-    found = found.withColumn("header", clean_headers(F.col("header")))
+def _lines(found: DataFrame, headers: bool | str) -> DataFrame:
     return found if headers else found.where("row_no > 0")
 
 
-def read_csv_exports(spark: SparkSession, folder: str, pattern: str = "*.csv", headers: bool = False) -> DataFrame:
+def read_csv_exports(spark: SparkSession, folder: str, pattern: str = "*.csv", headers: bool | str = False) -> DataFrame:
     """Every data line of every CSV export in ``folder`` as (source_file, row_no, header, cells)."""
 
     def layouts(batches):
@@ -154,12 +154,13 @@ def read_csv_exports(spark: SparkSession, folder: str, pattern: str = "*.csv", h
     def parse(batches):
         for pdf in batches:
             for r in pdf.itertuples():
-                yield from _in_parts(r.source_file, r.header, csv_rows(r.source_file, r.encoding, r.delimiter, r.begin, r.end), r.first_row)
+                yield from _in_parts(r.source_file, r.header, csv_rows(r.source_file, r.encoding, r.delimiter, r.begin, r.end), r.first_row, headers == "only")
 
     # Ranges of one large file are dealt out anew, or one task would parse them all. The number of
     # tasks is given, since Spark would merge them by the size of the ranges' few columns, not of the files.
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    ranges = _files(spark, folder, pattern).mapInPandas(layouts, RANGE_SCHEMA).repartition(tasks, "source_file", "begin")
+    ranges = _files(spark, folder, pattern).mapInPandas(layouts, RANGE_SCHEMA).withColumn("header", clean_headers(F.col("header")))
+    ranges = ranges.repartition(tasks, "source_file", "begin")
     return _lines(ranges.mapInPandas(parse, LINES_SCHEMA), headers)
 
 
@@ -213,7 +214,7 @@ def workbook_rows(file) -> Iterator[list]:
                 row.clear()
 
 
-def read_workbook_exports(spark: SparkSession, folder: str, pattern: str = "*.xlsx", headers: bool = False) -> DataFrame:
+def read_workbook_exports(spark: SparkSession, folder: str, pattern: str = "*.xlsx", headers: bool | str = False) -> DataFrame:
     """Every data line of the first sheet of every workbook, first row as header.
 
     Cells are text as stored; date cells stay spreadsheet serials, which the
@@ -227,12 +228,13 @@ def read_workbook_exports(spark: SparkSession, folder: str, pattern: str = "*.xl
                     rows = workbook_rows(file)
                     header = next(rows, None)
                     if header is not None:
-                        yield from _in_parts(path, ["" if h is None else h for h in header], chain([header], rows), 0)
+                        yield from _in_parts(path, ["" if h is None else h for h in header], chain([header], rows), 0, headers == "only")
 
-    return _lines(_files(spark, folder, pattern).mapInPandas(parse, LINES_SCHEMA), headers)
+    found = _files(spark, folder, pattern).mapInPandas(parse, LINES_SCHEMA)
+    return _lines(found.withColumn("header", clean_headers(F.col("header"))), headers)
 
 
-def read_exports(spark: SparkSession, folder: str) -> DataFrame:
+def read_exports(spark: SparkSession, folder: str, headers: bool | str = True) -> DataFrame:
     """CSV files and workbooks together, each with its row 0, and ``file_name`` without the folder."""
-    found = read_csv_exports(spark, folder, headers=True).unionByName(read_workbook_exports(spark, folder, headers=True))
+    found = read_csv_exports(spark, folder, headers=headers).unionByName(read_workbook_exports(spark, folder, headers=headers))
     return found.withColumn("file_name", F.regexp_extract("source_file", "[^/]*$", 0))

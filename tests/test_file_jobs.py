@@ -174,3 +174,11 @@ def test_small_csv_files_are_parsed_by_several_tasks(spark, tmp_path):
     found = E.read_csv_exports(spark, str(tmp_path)).select("cells", F.spark_partition_id().alias("task")).collect()
     assert sorted(int(r.cells[0]) for r in found) == list(range(40))
     assert len({r.task for r in found}) > 4
+
+
+def test_headers_can_stand_in_row_0_alone(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(csv_file([["\ufeffx ", "y"], [1, 2], [3, 4]]))
+    (tmp_path / "b.xlsx").write_bytes(workbook({"s": [[" x", "y"], [5, 6]]}))
+    found = E.read_exports(spark, str(tmp_path), headers="only").select("row_no", "header", "cells").collect()
+    assert [r.header for r in found if r.row_no == 0] == [["x", "y"]] * 2
+    assert sorted((r.header, r.cells) for r in found if r.row_no) == [(None, ["1", "2"]), (None, ["3", "4"]), (None, ["5", "6"])]
