@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import blank
+from ..session import shared_dir
 from .orders import order_flags
 
 ORDER = ["platform", "shop_name", "order_id", "sku_code"]
@@ -61,6 +62,9 @@ def refund_risk(reportable: DataFrame, as_of: dt.datetime | None) -> DataFrame:
         F.max(F.when(known, listing)).alias("now"),
         F.max(F.when(~known, listing)).alias("later"),
     )
+    # Counting the ends, learning and scoring each read the orders; stored, they are gathered from the lines once.
+    shared_dir(reportable.sparkSession)
+    orders = orders.checkpoint()
     ended = orders.where("early.open and not now.open").withColumn("end", outcome(F.col("now"))).where("end <> 'open'")
     ended = ended.select("early.*", (F.col("end") == "refunded").cast("double").alias("label"))
     under_way = orders.where("now.open").select(*ORDER, outcome(F.col("later")).alias("outcome"), F.struct(*[f"now.{t}" for t in TRAITS]).alias("traits"))

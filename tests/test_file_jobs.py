@@ -144,7 +144,7 @@ def test_alerts_come_once_across_restarts(spark, scratch, monkeypatch):
         assert len(got) == 2 and {(r.order_date.day, r.batch_id, r.total_pct, r.threshold, r.alerted_at) for r in got} == want
 
 
-def test_refund_risk_learns_from_earlier_orders_only(spark):
+def test_refund_risk_learns_from_earlier_orders_only(spark, capsys):
     rng, rows = random.Random(8), []
     day = dt.datetime(2026, 1, 1)
     for n in range(900):
@@ -156,7 +156,11 @@ def test_refund_risk_learns_from_earlier_orders_only(spark):
     columns = "batch_id string, row_no int, order_id string, platform string, shop_name string, sku_code string, order_status string, refund_status string, pay_time string, ship_time string, order_date date, update_at timestamp_ntz"
     detail = spark.createDataFrame(rows, columns)
     as_of = K.halfway(detail)
-    got = K.refund_risk(O.reportable_orders(detail), as_of).collect()
+    scored = K.refund_risk(O.reportable_orders(detail), as_of)
+    capsys.readouterr()
+    scored.explain()
+    assert "Aggregate" not in capsys.readouterr().out, "scoring gathers the orders from their lines again"
+    got = scored.collect()
     refunded, completed = ([r.refund_risk for r in got if r.outcome == o] for o in ("refunded", "completed"))
     assert len(refunded) > 50 and len(refunded) + len(completed) == len(got) and all(0 <= r.refund_risk <= 1 for r in got)
     above = sum((a > b) + (a == b) / 2 for a in refunded for b in completed) / len(refunded) / len(completed)
