@@ -218,3 +218,11 @@ def test_rollback_reads_only_the_partitions_it_removes(spark, tmp_path):
     assert drop_partitions(spark, path, schema, "k", [odd]) == 0
     left = spark.read.schema(schema).option("basePath", path).parquet(f"{path}/k=*")
     assert {r.n for r in left.collect()} == {3, 4}
+
+
+def test_headers_of_one_manifest_file_are_bound_by_all_cores(spark, tmp_path, monkeypatch):
+    gate, seen = OJ.U.gated_uploads, []
+    monkeypatch.setattr(OJ.U, "gated_uploads", lambda uploads, rows: seen.append(uploads) or gate(uploads, rows))
+    uploads, rows, shops = _tables(spark)
+    OJ.process_uploads(spark, uploads.coalesce(1), rows, shops, str(tmp_path), by_batch=False)
+    assert seen[0].rdd.getNumPartitions() == spark.sparkContext.defaultParallelism > 1
